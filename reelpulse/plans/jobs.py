@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelpulse.operators import engagement, lateness, leaderboards, quality, ratings, reports
-from reelpulse.plans import tables
-from reelpulse.session import run_dir
+from reelpulse.operators import (engagement, heavy_hitters, lateness, leaderboards, quality,
+                                 ratings, reports)
+from reelpulse.plans import refresh, tables
+from reelpulse.session import run_dir, work_dir
 from reelpulse.sources import catalog, sinks, topics
 
 # ---------------------------------------------------------------- sources
@@ -210,3 +211,43 @@ def window_range_fetch(spark: SparkSession, tables_dir: str, id_text: str | None
         lo = span["lo"] if lo is None else lo
         hi = span["hi"] if hi is None else hi
     return reports.window_range_fetch(views, id_text, size_seconds, lo, hi)
+
+
+def approx_best_by_views(spark: SparkSession, tables_dir: str, k: int = 10,
+                         epsilon: float = 0.001) -> DataFrame:
+    """Most-viewed titles from bounded-memory summaries, counts within epsilon * N."""
+    work_dir(spark)
+    return heavy_hitters.approx_best_by_views(tables.views(spark, tables_dir), k, epsilon)
+
+
+# ---------------------------------------------------------------- exports
+
+
+def results_json_export(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Reports and the four boards as JSON documents written to a folder, read back."""
+    views = tables.views(spark, tables_dir)
+    likes = tables.likes(spark, tables_dir)
+    per_title = leaderboards.views_per_title(views)
+    scores = ratings.mean_score_per_title(ratings.views_likes_interval_join(views, likes))
+    boards = {
+        "best/score": (leaderboards.best_by_score(scores, k), "score"),
+        "best/views": (leaderboards.best_by_views(per_title, k), "views"),
+        "worst/score": (leaderboards.worst_by_score(scores, k), "score"),
+        "worst/views": (leaderboards.worst_by_views(per_title, k), "views"),
+    }
+    out = run_dir(spark, "documents")
+    sinks.write_documents(sinks.json_documents(reports.movie_report(views), boards), out)
+    return spark.read.schema("name string, doc string").json(out)
+
+
+def batch_audience_refresh(spark: SparkSession, tables_dir: str, k: int = 10,
+                           out_dir: str | None = None) -> DataFrame:
+    """The whole batch job; returns one row per written table with its row count.
+
+    Raw topics and catalog in; typed views and likes (rejects aside), window
+    stats, title results, reports, leaderboards and JSON documents out.  The
+    typed tables are written first and read back, so every later result
+    starts from them instead of re-decoding and re-deduplicating the raw
+    records.
+    """
+    return refresh.run(spark, tables_dir, out_dir or run_dir(spark, "audience"), k)

@@ -302,6 +302,113 @@ SELECT _id, title, p_start_only + p_half + p_full AS view_count,
        f_start_only, f_half, f_full FROM report"""
 
 
+def _digits_sql() -> tuple[str, str]:
+    from reelpulse.functions.ids import _decimal_digits
+    src, dst = _decimal_digits()
+    return src.replace("'", "''"), dst
+
+
+_SRC, _DST = _digits_sql()
+
+REQUESTS_CTE = f"""
+req AS (
+  SELECT request_id, timezone('UTC', received_at) AS t, path,
+         regexp_matches(path, '^/movies/[^/]+$') AS is_movie,
+         regexp_extract(path, '^/movies/([^/]+)$', 1) AS segment
+  FROM api_requests
+),
+parsed AS (
+  SELECT *, regexp_matches(translate(segment, '{_SRC}', '{_DST}'), '^[0-9]+$') AS is_digits,
+         CASE WHEN regexp_matches(translate(segment, '{_SRC}', '{_DST}'), '^[0-9]+$')
+              THEN TRY_CAST(translate(segment, '{_SRC}', '{_DST}') AS BIGINT) END AS id
+  FROM req
+)"""
+
+REQUEST_STATUS_SQL = f"""WITH {VIEWS_CTE}, {REQUESTS_CTE},
+first_seen AS (SELECT _id, min(ts) AS first_ts FROM accepted GROUP BY _id)
+SELECT p.request_id,
+       CASE WHEN p.is_movie THEN 'movie'
+            WHEN p.path IN ('/stats/ten/best/score', '/stats/ten/best/views',
+                            '/stats/ten/worst/score', '/stats/ten/worst/views') THEN 'leaderboard'
+            ELSE 'none' END AS route,
+       CAST(CASE WHEN p.is_movie THEN
+              CASE WHEN NOT p.is_digits THEN 404
+                   WHEN p.id IS NULL THEN 500
+                   WHEN f.first_ts <= p.t THEN 200 ELSE 500 END
+            WHEN p.path IN ('/stats/ten/best/score', '/stats/ten/best/views',
+                            '/stats/ten/worst/score', '/stats/ten/worst/views') THEN 200
+            ELSE 404 END AS INTEGER) AS status
+FROM parsed p LEFT JOIN first_seen f ON p.is_digits AND p.id = f._id"""
+
+ANSWER_MOVIE_REQUESTS_FLAT_SQL = f"""WITH {VIEWS_CTE}, {REQUESTS_CTE},
+movie_req AS (SELECT * FROM parsed WHERE is_movie),
+hits AS (
+  SELECT r.request_id, v.*,
+         make_timestamp(epoch_us(v.ts) - epoch_us(v.ts) % 60000000) AS w1,
+         make_timestamp(epoch_us(v.ts) - epoch_us(v.ts) % 300000000) AS w5, r.t
+  FROM movie_req r JOIN accepted v ON r.is_digits AND v._id = r.id AND v.ts <= r.t
+),
+firstwin AS (SELECT request_id, min(w1) AS w0 FROM hits GROUP BY request_id),
+titled AS (
+  SELECT h.request_id, h.title,
+         row_number() OVER (PARTITION BY h.request_id ORDER BY h.ts DESC, h.partition DESC, h.seq DESC) AS rn
+  FROM hits h JOIN firstwin f ON h.request_id = f.request_id AND h.w1 = f.w0
+),
+agg AS (
+  SELECT request_id,
+    count(*) FILTER (WHERE view_category = 'start_only') AS p_s, count(*) FILTER (WHERE view_category = 'half') AS p_h,
+    count(*) FILTER (WHERE view_category = 'full') AS p_f,
+    count(*) FILTER (WHERE view_category = 'start_only' AND w1 >= t - INTERVAL 60 SECOND) AS m_s,
+    count(*) FILTER (WHERE view_category = 'half' AND w1 >= t - INTERVAL 60 SECOND) AS m_h,
+    count(*) FILTER (WHERE view_category = 'full' AND w1 >= t - INTERVAL 60 SECOND) AS m_f,
+    count(*) FILTER (WHERE view_category = 'start_only' AND w5 >= t - INTERVAL 300 SECOND) AS f_s,
+    count(*) FILTER (WHERE view_category = 'half' AND w5 >= t - INTERVAL 300 SECOND) AS f_h,
+    count(*) FILTER (WHERE view_category = 'full' AND w5 >= t - INTERVAL 300 SECOND) AS f_f
+  FROM hits GROUP BY request_id
+)
+SELECT r.request_id,
+       CAST(CASE WHEN NOT r.is_digits THEN 404 WHEN r.id IS NULL THEN 500
+                 WHEN a.request_id IS NULL THEN 500 ELSE 200 END AS INTEGER) AS status,
+       r.id AS _id, ti.title, CAST(a.p_s + a.p_h + a.p_f AS BIGINT) AS view_count,
+       CAST(a.p_s AS BIGINT), CAST(a.p_h AS BIGINT), CAST(a.p_f AS BIGINT),
+       CAST(a.m_s AS BIGINT), CAST(a.m_h AS BIGINT), CAST(a.m_f AS BIGINT),
+       CAST(a.f_s AS BIGINT), CAST(a.f_h AS BIGINT), CAST(a.f_f AS BIGINT)
+FROM movie_req r LEFT JOIN agg a ON r.request_id = a.request_id
+LEFT JOIN titled ti ON ti.request_id = r.request_id AND ti.rn = 1"""
+
+ANSWER_LEADERBOARD_REQUESTS_SQL = f"""WITH {PAIRS_CTE},
+req AS (
+  SELECT request_id, timezone('UTC', received_at) AS t, substr(path, 12) AS board
+  FROM api_requests
+  WHERE path IN ('/stats/ten/best/score', '/stats/ten/best/views',
+                 '/stats/ten/worst/score', '/stats/ten/worst/views')
+),
+view_values AS (
+  SELECT r.request_id, r.board, v.title, count(*) AS n, CAST(NULL AS DECIMAL(38, 12)) AS s
+  FROM req r JOIN views v ON v.ts <= r.t WHERE r.board LIKE '%views' GROUP BY ALL
+),
+score_values AS (
+  SELECT r.request_id, r.board, p.title, count(*) AS n, sum(CAST(p.score AS DECIMAL(30, 12))) AS s
+  FROM req r JOIN pairs p ON greatest(p.view_ts, p.like_ts) <= r.t
+  WHERE r.board LIKE '%score' GROUP BY ALL
+),
+vals AS (
+  SELECT *, CASE WHEN board LIKE '%views' THEN CAST(n AS DOUBLE)
+                 ELSE CAST(s AS DOUBLE) / n END AS value
+  FROM (SELECT * FROM view_values UNION ALL SELECT * FROM score_values)
+),
+ranked AS (
+  SELECT *, CASE WHEN board LIKE 'best%'
+                 THEN row_number() OVER (PARTITION BY request_id ORDER BY value DESC, title)
+                 ELSE row_number() OVER (PARTITION BY request_id ORDER BY value, title) END AS rank
+  FROM vals
+)
+SELECT request_id, board, CAST(rank AS INTEGER) AS rank, title,
+       CASE WHEN board LIKE '%score' THEN value END AS score,
+       CASE WHEN board LIKE '%views' THEN CAST(n AS BIGINT) END AS views
+FROM ranked WHERE rank <= 10"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL can state exactly."""
     return {
@@ -334,4 +441,6 @@ def reference_sql() -> dict[str, str]:
         "last_minute_stats": LAST_MINUTE_STATS_SQL,
         "last_five_minutes_stats": LAST_FIVE_MINUTES_STATS_SQL,
         "report_title": REPORT_TITLE_SQL,
+        "request_status": REQUEST_STATUS_SQL,
+        "answer_leaderboard_requests": ANSWER_LEADERBOARD_REQUESTS_SQL,
     }

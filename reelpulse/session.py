@@ -53,7 +53,10 @@ def work_dir(spark: SparkSession) -> str:
     machine-local folder is useless to executors on a cluster.
     """
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    base = configured or sc.getCheckpointDir()
     if base:
         return base.rstrip("/")
     if not sc.master.startswith("local"):

@@ -66,3 +66,22 @@ def to_kafka_rows(encoded: DataFrame) -> DataFrame:
 def write_documents(docs: DataFrame, path: str) -> None:
     """Write ``(name, doc)`` rows as JSON lines, replacing ``path``."""
     docs.write.mode("overwrite").json(path)
+
+
+def _board_document(board: DataFrame, value: str) -> DataFrame:
+    """One JSON array of ``{title, value}`` objects in rank order."""
+    entries = F.array_sort(F.collect_list(F.struct("rank", "title", value)))
+    return board.agg(F.to_json(F.transform(
+        entries, lambda e: F.struct(e["title"].alias("title"), e[value].alias(value)))).alias("doc"))
+
+
+def json_documents(report: DataFrame, boards: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Movie reports as JSON objects named ``movies/<_id>``, boards as arrays."""
+    docs = report.select(
+        F.concat(F.lit("movies/"), F.col("_id").cast("string")).alias("name"),
+        F.to_json(F.struct("_id", "title", "view_count", "past", "last_minute",
+                           "last_five_minutes")).alias("doc"))
+    for name, (board, value) in boards.items():
+        # A board holds at most k rows, so collecting it into one array is bounded.
+        docs = docs.unionByName(_board_document(board, value).select(F.lit(name).alias("name"), "doc"))
+    return docs

@@ -28,22 +28,29 @@ STATE_SCHEMA = "high_seq long, high_us long"
 NO_TIME = np.iinfo(np.int64).min
 
 
-def _order_records(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True)
-    high_seq, high_us = (state.get if state.exists else (None, None))
-    pdf = pdf.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
-    if high_seq is not None:
-        pdf = pdf[pdf["seq"] > high_seq]
-    if len(pdf) == 0:
-        return
-    accepted = pdf["reason"].isna().to_numpy()
-    ts_us = pdf["ts_us"].to_numpy(dtype=np.int64)
-    clock = np.maximum.accumulate(np.where(accepted, ts_us, NO_TIME))
-    if high_us is not None:
-        clock = np.maximum(clock, high_us)
-    new_high_us = int(clock[-1]) if clock[-1] != NO_TIME else high_us
-    state.update((int(pdf["seq"].iloc[-1]), new_high_us))
-    yield pdf.assign(stream_us=clock)
+def _order_records_fn():
+    """The per-partition state function, built as a closure so that Python
+    workers receive it by value and need no import of this package."""
+    no_time = int(NO_TIME)
+
+    def order_records(key, batches, state):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        high_seq, high_us = (state.get if state.exists else (None, None))
+        pdf = pdf.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
+        if high_seq is not None:
+            pdf = pdf[pdf["seq"] > high_seq]
+        if len(pdf) == 0:
+            return
+        accepted = pdf["reason"].isna().to_numpy()
+        ts_us = pdf["ts_us"].to_numpy(dtype=np.int64)
+        clock = np.maximum.accumulate(np.where(accepted, ts_us, no_time))
+        if high_us is not None:
+            clock = np.maximum(clock, high_us)
+        new_high_us = int(clock[-1]) if clock[-1] != no_time else high_us
+        state.update((int(pdf["seq"].iloc[-1]), new_high_us))
+        yield pdf.assign(stream_us=clock)
+
+    return order_records
 
 
 def in_arrival_order(decoded: DataFrame, value_columns: dict[str, str]) -> DataFrame:
@@ -60,7 +67,7 @@ def in_arrival_order(decoded: DataFrame, value_columns: dict[str, str]) -> DataF
                   + "".join(f"{c} {t}, " for c, t in value_columns.items())
                   + "reason string, value string, stream_us long")
     ordered = prepared.groupBy("partition").applyInPandasWithState(
-        _order_records, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _order_records_fn(), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return ordered.select(
         "key", F.timestamp_micros("ts_us").alias("ts"), "partition", "seq",
         *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in value_columns],

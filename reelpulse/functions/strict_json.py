@@ -13,7 +13,7 @@ integer and an integer beyond 64 bits (stored as a decimal) is not either.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Rejection reasons, in the order they are tested.
 MALFORMED, NOT_OBJECT, MISSING, TYPE = "malformed", "not_object", "missing", "type"
@@ -68,3 +68,44 @@ def decode_object(text: Column, fields: dict[str, str]) -> tuple[Column, dict[st
         for name, kind in fields.items()
     }
     return reason, values
+
+
+def with_decoded_object(df: DataFrame, text: str, fields: dict[str, str],
+                        reason_col: str = "reason") -> DataFrame:
+    """``df`` plus ``reason_col`` and one decoded column per field.
+
+    Same rules as ``decode_object``, staged over three projections so the
+    payload is parsed once per row and each field is located once, instead
+    of re-evaluating the parse inside every derived expression.
+    """
+    base = df.columns
+    parsed = df.select(
+        "*",
+        F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(",0]"))).alias("_json_wrapped"),
+        F.col(text).rlike(r"^[\t\n\r ]*\{").alias("_json_is_object"))
+    complete = (
+        F.col("_json_wrapped").isNotNull()
+        & (F.try_variant_get("_json_wrapped", "$[1]", "int") == 0)
+        & F.variant_get("_json_wrapped", "$[2]", "variant").isNull())
+    located = parsed.select(
+        *base, "_json_is_object",
+        F.coalesce(complete, F.lit(False)).alias("_json_complete"),
+        *[F.variant_get("_json_wrapped", f"$[0]['{name}']", "variant").alias(f"_json_f_{name}")
+          for name in fields])
+    missing = F.lit(False)
+    bad_type = F.lit(False)
+    for name, kind in fields.items():
+        sub = F.col(f"_json_f_{name}")
+        missing = missing | sub.isNull() | F.is_variant_null(sub)
+        bad_type = bad_type | ~_kind_ok(F.schema_of_variant(sub), kind)
+    reason = (
+        F.when(~F.col("_json_complete"), F.lit(MALFORMED))
+        .when(~F.col("_json_is_object"), F.lit(NOT_OBJECT))
+        .when(missing, F.lit(MISSING))
+        .when(bad_type, F.lit(TYPE)))
+    judged = located.select("*", reason.alias(reason_col))
+    return judged.select(
+        *base, reason_col,
+        *[F.when(F.col(reason_col).isNull(),
+                 F.try_variant_get(f"_json_f_{name}", "$", _SPARK_TYPES[kind])).alias(name)
+          for name, kind in fields.items()])

@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from reelpulse import schemas
-from reelpulse.functions.strict_json import decode_object
+from reelpulse.functions.strict_json import with_decoded_object
 
 
 def decode_catalog(lines: DataFrame) -> DataFrame:
     """Columns: line_no, line, _id, title, adult, reason."""
-    reason, values = decode_object(F.coalesce(F.col("line"), F.lit("")), schemas.CATALOG_FIELDS)
-    return lines.select(
+    text = lines.select("line_no", "line", F.coalesce(F.col("line"), F.lit("")).alias("text"))
+    decoded = with_decoded_object(text, "text", schemas.CATALOG_FIELDS)
+    return decoded.select(
         "line_no", "line",
-        values["id"].cast("bigint").alias("_id"),
-        values["original_title"].cast("string").alias("title"),
-        values["adult"].cast("boolean").alias("adult"),
-        reason.alias("reason"),
-    )
+        F.col("id").cast("bigint").alias("_id"),
+        F.col("original_title").cast("string").alias("title"),
+        F.col("adult").cast("boolean").alias("adult"),
+        "reason")
 
 
 def catalog_scan(lines: DataFrame) -> DataFrame:

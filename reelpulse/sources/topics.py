@@ -18,23 +18,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from reelpulse import schemas
-from reelpulse.functions.strict_json import decode_object
+from reelpulse.functions.strict_json import with_decoded_object
 
 ENVELOPE = ["key", "ts", "partition", "seq"]
 
 
 def _decode(records: DataFrame, fields: dict[str, str], types: dict[str, str]) -> DataFrame:
-    live = records.where(F.col("value").isNotNull())
-    reason, values = decode_object(F.col("value"), fields)
-    cols = [F.col(c) for c in ENVELOPE]
-    cols += [values[name].cast(types[name]).alias(name) for name in fields]
-    cols += [reason.alias("reason")]
-    decoded = live.select(*cols, F.col("value"))
+    live = spread_for_decoding(records.where(F.col("value").isNotNull()))
+    decoded = with_decoded_object(live, "value", fields)
     return decoded.select(
-        *[c for c in decoded.columns if c != "value"],
+        *ENVELOPE, *[F.col(name).cast(types[name]).alias(name) for name in fields], "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
 
 
+def spread_for_decoding(records: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster's cores before decoding.
+
+    Decoding is the CPU-heavy step.  A large input already arrives in many
+    splits and is left alone; an input read as fewer splits than the
+    default parallelism (one small file, one row group) is redistributed
+    round-robin first so the parse does not run in a single task.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def decode_views(records: DataFrame) -> DataFrame:
     """Every non-tombstone view record, decoded, one row per stored row.
 

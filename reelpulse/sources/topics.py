@@ -28,7 +28,8 @@ def _decode(records: DataFrame, fields: dict[str, str], types: dict[str, str]) -
     decoded = with_decoded_object(live, "value", fields)
     return decoded.select(
         *ENVELOPE, *[F.col(name).cast(types[name]).alias(name) for name in fields], "reason",
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        F.col("reason").isNull().alias("accepted"))
 
 
 def spread_for_decoding(records: DataFrame) -> DataFrame:
@@ -65,10 +66,15 @@ def decode_likes(records: DataFrame) -> DataFrame:
 def distinct_records(decoded: DataFrame) -> DataFrame:
     """One row per record: stored copies sharing ``(partition, seq)`` collapse.
 
-    Copies are equal in every column, so keeping any one of them is exact.
-    The partial aggregate removes copies map-side before the shuffle.
+    Stored copies are equal in every column, so grouping on all decoded
+    columns removes exactly them.  The only aggregate is the boolean
+    ``accepted`` flag, a fixed-width buffer, so this stays a hash aggregate
+    with a map-side partial step (copies dropped before the shuffle).  Later
+    filters on ``accepted`` stop at this aggregate instead of being pushed
+    under the decoding, where they would parse every payload a second time.
     """
-    return decoded.dropDuplicates(["partition", "seq"])
+    keys = [c for c in decoded.columns if c != "accepted"]
+    return decoded.groupBy(*keys).agg(F.max("accepted").alias("accepted"))
 
 
 def decoded_view_records(records: DataFrame) -> DataFrame:
@@ -85,11 +91,11 @@ REJECT_COLUMNS = [f.name for f in schemas.REJECT.fields]
 
 
 def accepted(decoded: DataFrame, columns: list[str]) -> DataFrame:
-    return decoded.where(F.col("reason").isNull()).select(*columns)
+    return decoded.where(F.col("accepted")).select(*columns)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return decoded.where(~F.col("accepted")).select(*REJECT_COLUMNS)
 
 
 def _fail_on_reject(decoded: DataFrame, topic: str) -> DataFrame:
@@ -98,7 +104,7 @@ def _fail_on_reject(decoded: DataFrame, topic: str) -> DataFrame:
         F.lit(f"rejected {topic} record at partition "), F.col("partition").cast("string"),
         F.lit(" seq "), F.col("seq").cast("string"), F.lit(": "), F.col("reason"))
     return decoded.where(
-        F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+        F.when(~F.col("accepted"), F.raise_error(message)).otherwise(F.lit(True)))
 
 
 def _source(decoded: DataFrame, columns: list[str], topic: str, mode: str,

@@ -66,15 +66,15 @@ def decode_likes(records: DataFrame) -> DataFrame:
 def distinct_records(decoded: DataFrame) -> DataFrame:
     """One row per record: stored copies sharing ``(partition, seq)`` collapse.
 
-    Stored copies are equal in every column, so grouping on all decoded
-    columns removes exactly them.  The only aggregate is the boolean
-    ``accepted`` flag, a fixed-width buffer, so this stays a hash aggregate
-    with a map-side partial step (copies dropped before the shuffle).  Later
-    filters on ``accepted`` stop at this aggregate instead of being pushed
-    under the decoding, where they would parse every payload a second time.
+    Copies are equal in every column, so keeping any one of them is exact.
+    The partial aggregate removes copies map-side before the shuffle, so even
+    a record copied very many times costs one row per map task.  Because the
+    decoded fields are aggregate outputs here, not grouping keys, later
+    filters on them (including the not-null filters inferred for joins) stop
+    at this aggregate instead of being pushed under the decoding, where they
+    would parse every payload a second time.
     """
-    keys = [c for c in decoded.columns if c != "accepted"]
-    return decoded.groupBy(*keys).agg(F.max("accepted").alias("accepted"))
+    return decoded.dropDuplicates(["partition", "seq"])
 
 
 def decoded_view_records(records: DataFrame) -> DataFrame:

@@ -231,16 +231,14 @@ def _value(s: Column, n: Column, metric: Column) -> Column:
     return F.when(metric == "views", n.cast("double")).otherwise(s.cast("double") / n)
 
 
-def answer_leaderboard_requests(requests: DataFrame, views: DataFrame, likes: DataFrame,
-                                k: int = 10, chunk_seconds: int = 3600,
-                                tolerance_seconds: float = 30) -> DataFrame:
+def answer_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: DataFrame,
+                                k: int = 10, chunk_seconds: int = 3600) -> DataFrame:
     """Per leaderboard request, the k board rows as of its arrival time.
 
-    Columns: request_id, board, rank, title, score, views (the value the board
-    does not rank by is null).
+    ``pairs`` are the view-like pairs of the interval join; a pair exists
+    from the later of its two timestamps.  Columns: request_id, board, rank,
+    title, score, views (the value the board does not rank by is null).
     """
-    from reelpulse.operators.ratings import views_likes_interval_join
-
     chunk_us = int(chunk_seconds) * 1_000_000
 
     def chunk_of(ts: Column) -> Column:
@@ -252,7 +250,6 @@ def answer_leaderboard_requests(requests: DataFrame, views: DataFrame, likes: Da
         .alias("metric"),
         F.col("board").startswith("best").alias("descending"),
         chunk_of(F.col("received_at")).alias("chunk"))
-    pairs = views_likes_interval_join(views, likes, tolerance_seconds)
     events = _board_events(views, pairs).withColumn("chunk", chunk_of(F.col("at")))
     asked_chunks = asks.select("metric", "chunk").distinct()
 

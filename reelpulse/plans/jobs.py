@@ -131,7 +131,7 @@ def mean_score_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def like_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    likes = tables.likes(spark, tables_dir)
+    likes = tables.written_likes(spark, tables_dir)
     pairs = ratings.views_likes_interval_join(tables.views(spark, tables_dir), likes)
     return ratings.like_match_counts(likes, pairs)
 
@@ -163,23 +163,23 @@ def worst_by_score(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 
 
 def past_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.past_rollup(tables.views(spark, tables_dir))
+    return reports.past_rollup(tables.written_views(spark, tables_dir))
 
 
 def last_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.last_minute_stats(tables.views(spark, tables_dir))
+    return reports.last_minute_stats(tables.written_views(spark, tables_dir))
 
 
 def last_five_minutes_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.last_five_minutes_stats(tables.views(spark, tables_dir))
+    return reports.last_five_minutes_stats(tables.written_views(spark, tables_dir))
 
 
 def report_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.report_title(tables.views(spark, tables_dir))
+    return reports.report_title(tables.written_views(spark, tables_dir))
 
 
 def movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.movie_report(tables.views(spark, tables_dir))
+    return reports.movie_report(tables.written_views(spark, tables_dir))
 
 
 def most_viewed_id(views: DataFrame) -> int | None:
@@ -191,7 +191,7 @@ def most_viewed_id(views: DataFrame) -> int | None:
 
 def movie_lookup(spark: SparkSession, tables_dir: str, id_text: str | None = None) -> DataFrame:
     """Window rows of one movie; by default the most-viewed one."""
-    views = tables.views(spark, tables_dir)
+    views = tables.written_views(spark, tables_dir)
     if id_text is None:
         found = most_viewed_id(views)
         id_text = "0" if found is None else str(found)
@@ -202,7 +202,7 @@ def window_range_fetch(spark: SparkSession, tables_dir: str, id_text: str | None
                        size_seconds: int = 60, lo=None, hi=None) -> DataFrame:
     """One movie's windows starting in ``[lo, hi]``; defaults to the most-viewed
     movie and the whole span of the views."""
-    views = tables.views(spark, tables_dir)
+    views = tables.written_views(spark, tables_dir)
     if id_text is None:
         found = most_viewed_id(views)
         id_text = "0" if found is None else str(found)
@@ -225,8 +225,8 @@ def approx_best_by_views(spark: SparkSession, tables_dir: str, k: int = 10,
 
 def results_json_export(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Reports and the four boards as JSON documents written to a folder, read back."""
-    views = tables.views(spark, tables_dir)
-    likes = tables.likes(spark, tables_dir)
+    views = tables.written_views(spark, tables_dir)
+    likes = tables.written_likes(spark, tables_dir)
     per_title = leaderboards.views_per_title(views)
     scores = ratings.mean_score_per_title(ratings.views_likes_interval_join(views, likes))
     boards = {

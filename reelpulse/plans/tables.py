@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.session import prepare
+from reelpulse.session import prepare, run_dir
 from reelpulse.sources import records as rec
 from reelpulse.sources import topics
 
@@ -43,3 +43,24 @@ def views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted, distinct likes."""
     return topics.likes_source(like_records(spark, tables_dir), mode="drop")
+
+
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the work folder and read it back.
+
+    Jobs that use the same decoded input in several branches read this
+    table instead of decoding and de-duplicating the raw topic once per
+    branch; the write also cuts the lineage, so a lost executor recomputes
+    from the table rather than from the raw records.
+    """
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def written_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return written(spark, views(spark, tables_dir), "typed_views")
+
+
+def written_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return written(spark, likes(spark, tables_dir), "typed_likes")

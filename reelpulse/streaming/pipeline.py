@@ -84,6 +84,9 @@ class AudienceStreams:
     tolerance_seconds: float = 30
     lateness_bound: str | None = None
     k: int = 10
+    # State lives in RocksDB on executor disk (with changelog checkpoints), so
+    # join and aggregation state larger than memory does not pressure the heap.
+    state_store: str = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -111,6 +114,11 @@ class AudienceStreams:
     # ----------------------------------------------------------- queries
 
     def _start(self, df: DataFrame, name: str, **sink) -> StreamingQuery:
+        spark = df.sparkSession
+        if self.state_store:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", self.state_store)
+            spark.conf.set(
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         writer = df.writeStream.queryName(f"{name}_{abs(hash(self.root)) % 10**8}") \
             .option("checkpointLocation", self.checkpoint(name)).trigger(**self.trigger)
         if "foreach_batch" in sink:

@@ -12,7 +12,7 @@ Reporting ``counter + D`` therefore gives ``c <= views <= c + D``; with
 exceeds the k-th largest count by more than ``eps * N`` is returned.
 
 Memory per task is ``m`` counters plus one Arrow batch, whatever the data
-size; the merge handles at most ``m`` rows per partition.
+size; the merge handles at most one row per distinct title.
 """
 
 from __future__ import annotations
@@ -45,23 +45,32 @@ def _summarize(m: int):
 
 
 def approx_best_by_views(views: DataFrame, k: int = 10, epsilon: float = 0.001) -> DataFrame:
-    """At most k rows: rank, title, views (an overestimate within epsilon * N)."""
+    """At most k rows: rank, title, views (an overestimate within epsilon * N).
+
+    One pass: per-partition summaries, merged per title.  The merged table
+    has at most one row per distinct title (and at most ``m`` per input
+    partition), so the two whole-table windows that find the total of the
+    partition cuts and the (m+1)-th largest counter work on a bounded table.
+    """
     m = max(1, math.ceil(2 / epsilon))
-    # Summaries are small (at most m rows per partition); checkpointing them
-    # lets the merge and its two scalar cuts read them without recomputing
-    # the scan.
-    parts = views.select("title").mapInPandas(_summarize(m), SUMMARY_SCHEMA).checkpoint()
-    partition_cuts = parts.select(F.coalesce(F.sum("cut"), F.lit(0))).scalar()
-    merged = parts.where(F.col("title").isNotNull()) \
-        .groupBy("title").agg(F.sum("counter").alias("counter"))
-    top = merged.orderBy(F.col("counter").desc()).limit(m + 1)
-    global_cut = top.agg(F.when(F.count(F.lit(1)) > m, F.min("counter"))
-                         .otherwise(F.lit(0))).scalar()
-    estimates = merged.select(
-        "title", (F.col("counter") - global_cut).alias("counter")).where(F.col("counter") > 0)
+    parts = views.select("title").mapInPandas(_summarize(m), SUMMARY_SCHEMA)
+    merged = parts.groupBy("title").agg(F.sum("counter").alias("counter"),
+                                        F.sum("cut").alias("cut"))
+    everything = Window.partitionBy(F.lit(0))
+    by_size = everything.orderBy(F.col("counter").desc(), F.col("title").asc_nulls_last())
+    ranked = merged.select(
+        "title", "counter",
+        F.sum("cut").over(everything).alias("partition_cuts"),
+        F.row_number().over(by_size).alias("position"))
+    cut_row = F.when(F.col("position") == m + 1, F.col("counter"))
+    with_cut = ranked.select(
+        "*", F.coalesce(F.max(cut_row).over(everything), F.lit(0)).alias("global_cut"))
+    estimates = with_cut.where(F.col("title").isNotNull()).select(
+        "title", (F.col("counter") - F.col("global_cut")).alias("counter"),
+        (F.col("partition_cuts") + F.col("global_cut")).alias("slack")
+    ).where(F.col("counter") > 0)
     order = [F.col("counter").desc(), F.col("title").asc()]
     best = estimates.orderBy(*order).limit(k)
     return best.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "title",
-        (F.col("counter") + partition_cuts + global_cut).cast("bigint").alias("views"))
+        "title", (F.col("counter") + F.col("slack")).cast("bigint").alias("views"))

@@ -409,6 +409,24 @@ SELECT request_id, board, CAST(rank AS INTEGER) AS rank, title,
 FROM ranked WHERE rank <= 10"""
 
 
+def _quality_sql(topic: str, table: str, cte: str) -> str:
+    return f"""(WITH {cte}
+SELECT '{topic}' AS topic,
+  (SELECT CAST(count(*) AS BIGINT) FROM {table}) AS stored_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT partition, seq FROM {table})) AS records,
+  (SELECT CAST(count(*) AS BIGINT) FROM {table})
+    - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT partition, seq FROM {table})) AS redelivered_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT partition, seq FROM {table} WHERE value IS NULL)) AS tombstones,
+  (SELECT CAST(count(*) AS BIGINT) FROM dec WHERE reason IS NULL) AS accepted,
+  (SELECT CAST(count(*) AS BIGINT) FROM dec WHERE reason IS NOT NULL) AS rejected,
+  (SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (
+     SELECT partition, key, value, ts, count(*) AS n FROM dec WHERE reason IS NULL GROUP BY ALL)) AS resent)"""
+
+
+INPUT_QUALITY_SUMMARY_SQL = (_quality_sql("views", "view_records", VIEWS_CTE) + "\nUNION ALL\n"
+                             + _quality_sql("likes", "like_records", LIKES_CTE))
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL can state exactly."""
     return {
@@ -442,5 +460,6 @@ def reference_sql() -> dict[str, str]:
         "last_five_minutes_stats": LAST_FIVE_MINUTES_STATS_SQL,
         "report_title": REPORT_TITLE_SQL,
         "request_status": REQUEST_STATUS_SQL,
+        "input_quality_summary": INPUT_QUALITY_SUMMARY_SQL,
         "answer_leaderboard_requests": ANSWER_LEADERBOARD_REQUESTS_SQL,
     }

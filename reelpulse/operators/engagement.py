@@ -75,3 +75,19 @@ def tumbling_5m_stats(views: DataFrame) -> DataFrame:
     """
     return tumbling_stats(views, 300)
 
+
+
+def completion_rates(views: DataFrame) -> DataFrame:
+    """Per movie, how far its audience watched, as shares of its counted views.
+
+    Columns: _id, title (latest), total, half_or_more (share of half and full
+    views), full_share (share of full views).  Views of other categories do
+    not count, as in the counters; a movie with none has null shares.
+    """
+    stats = views.groupBy("_id").agg(
+        F.max_by("title", arrival_order()).alias("title"), *counter_aggs())
+    total = F.col("start_only") + F.col("half") + F.col("full")
+    return stats.select(
+        "_id", "title", total.alias("total"),
+        F.when(total > 0, (F.col("half") + F.col("full")) / total).alias("half_or_more"),
+        F.when(total > 0, F.col("full") / total).alias("full_share"))

@@ -91,6 +91,11 @@ def latest_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement.latest_title(tables.views(spark, tables_dir))
 
 
+def completion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie, the share of its views watched halfway or fully."""
+    return engagement.completion_rates(tables.views(spark, tables_dir))
+
+
 def renamed_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.renamed_movies(tables.views(spark, tables_dir))
 

@@ -148,6 +148,24 @@ SELECT _id, title FROM (
   SELECT _id, title, row_number() OVER (PARTITION BY _id ORDER BY ts DESC, partition DESC, seq DESC) AS rn
   FROM accepted) WHERE rn = 1"""
 
+COMPLETION_RATES_SQL = f"""WITH {VIEWS_CTE},
+latest AS (
+  SELECT _id, title FROM (
+    SELECT _id, title,
+           row_number() OVER (PARTITION BY _id ORDER BY ts DESC, partition DESC, seq DESC) AS rn
+    FROM accepted) WHERE rn = 1
+),
+counts AS (
+  SELECT _id, count(*) FILTER (WHERE view_category = 'start_only') AS s,
+         count(*) FILTER (WHERE view_category = 'half') AS h,
+         count(*) FILTER (WHERE view_category = 'full') AS f
+  FROM accepted GROUP BY _id
+)
+SELECT c._id, l.title, CAST(s + h + f AS BIGINT) AS total,
+       CASE WHEN s + h + f > 0 THEN (h + f) / (s + h + f) END AS half_or_more,
+       CASE WHEN s + h + f > 0 THEN f / (s + h + f) END AS full_share
+FROM counts c JOIN latest l ON c._id = l._id"""
+
 VIEWS_PER_TITLE_SQL = f"""WITH {VIEWS_CTE}
 SELECT title, CAST(count(*) AS BIGINT) AS views FROM accepted GROUP BY title"""
 
@@ -441,6 +459,7 @@ def reference_sql() -> dict[str, str]:
         "tumbling_5m_stats": TUMBLING_5M_STATS_SQL,
         "view_category_counts": VIEW_CATEGORY_COUNTS_SQL,
         "latest_title": LATEST_TITLE_SQL,
+        "completion_rates": COMPLETION_RATES_SQL,
         "views_per_title": VIEWS_PER_TITLE_SQL,
         "best_by_views": BEST_BY_VIEWS_SQL,
         "worst_by_views": WORST_BY_VIEWS_SQL,

@@ -162,3 +162,10 @@ def test_redelivered_copies_count_once_and_resends_twice(spark):
 
     assert count(copies) == 2
     assert count(resend) == 3
+
+
+def test_completion_rates(views):
+    got = {r["_id"]: (r["title"], r["total"], r["half_or_more"], r["full_share"])
+           for r in engagement.completion_rates(views).collect()}
+    assert got[1] == ("Alpha II", 7, 5 / 7, 3 / 7)
+    assert got[4] == ("Gamma", 0, None, None)

@@ -25,7 +25,10 @@ Every query has its own checkpoint under the job folder, so stopping and
 starting again resumes from the committed offsets and state without loss or
 double counting.  With no ``lateness_bound`` the join keeps all rows in
 state (exact whatever the lateness); with one, both sides are watermarked and
-state older than the bound is dropped.
+state older than the bound is dropped.  ``window_state_bound`` does the same
+for open windows: zero-grace lateness is still decided exactly per
+partition, and the bound only expires window state (a view arriving for a
+window older than the bound would then be dropped too).
 """
 
 from __future__ import annotations
@@ -83,6 +86,9 @@ class AudienceStreams:
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
     tolerance_seconds: float = 30
     lateness_bound: str | None = None
+    # Optional bound on how long a window stays open in state after the newest
+    # window end seen; without it every window ever seen stays in state.
+    window_state_bound: str | None = None
     k: int = 10
     # State lives in RocksDB on executor disk (with changelog checkpoints), so
     # join and aggregation state larger than memory does not pressure the heap.
@@ -156,13 +162,17 @@ class AudienceStreams:
         on_time = sized.where(~F.col("s.late")).select(
             "*", F.col("s.size").cast("int").alias("size_seconds"),
             window_start(F.col("ts"), F.col("s.size")).alias("window_start"))
-        stats = on_time.groupBy(*WINDOW_KEYS).agg(
+        on_time = on_time.withColumn(
+            "window_end", F.timestamp_micros(F.unix_micros("window_start")
+                                             + F.col("size_seconds").cast("long") * 1_000_000))
+        if self.window_state_bound:
+            # Watermarking the window end itself lets Spark evict a window's
+            # state once the newest window end has moved past it by the bound.
+            on_time = on_time.withWatermark("window_end", self.window_state_bound)
+        stats = on_time.groupBy(*WINDOW_KEYS, "window_end").agg(
             F.max_by("title", arrival_order()).alias("title"), *counter_aggs())
         out = with_total(stats).select(
-            *WINDOW_KEYS,
-            F.timestamp_micros(F.unix_micros("window_start")
-                               + F.col("size_seconds").cast("long") * 1_000_000).alias("window_end"),
-            "title", "start_only", "half", "full", "total")
+            *WINDOW_KEYS, "window_end", "title", "start_only", "half", "full", "total")
         return self._start(out, "window_stats", foreach_batch=self.window_table.write_batch)
 
     def _refresh_boards(self, spark: SparkSession, table: DataFrame, value: str,

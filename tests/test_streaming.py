@@ -132,3 +132,15 @@ def test_restart_without_new_data_changes_nothing(spark, streamed):
     before = rows_of_spark(streamed.window_stats(spark))
     streamed.run_until_caught_up(spark)
     assert sorted(rows_of_spark(streamed.window_stats(spark))) == sorted(before)
+
+
+def test_window_state_bound_keeps_results_when_generous(spark, streamed, batch):
+    from pyspark.sql import functions as F
+    job = AudienceStreams(root=streamed.root + "_bounded", views_path=streamed.views_path,
+                          likes_path=streamed.likes_path, max_files_per_trigger=1,
+                          window_state_bound="30 days")
+    job.run_until_caught_up(spark, ("views", "windows"))
+    got = job.window_stats(spark)
+    for size in (60, 300):
+        want = lateness.exact_replay_stats(batch["views"], size)
+        same(got.where(F.col("size_seconds") == size).drop("size_seconds"), want)

@@ -160,3 +160,36 @@ def window_range_fetch(views: DataFrame, id_text: str, size_seconds: int,
                          & (F.col("ts") >= first) & (F.col("ts") < last_end))
     windows = tumbling_stats(chosen, size_seconds)
     return windows.where((F.col("window_start") >= lo_c) & (F.col("window_start") <= hi_c))
+
+
+def movie_report_from_windows(minute_windows: DataFrame, five_minute_windows: DataFrame,
+                              as_of: Column, retention_seconds: float | None = None,
+                              latest: Column | None = None) -> DataFrame:
+    """The movie report read from maintained window tables, as a live service would.
+
+    ``minute_windows`` and ``five_minute_windows`` are window stat rows (for
+    example the streaming job's result table).  Windows starting after
+    ``as_of`` are ignored; with a retention, one-minute windows must end
+    after ``latest - retention`` (``latest`` defaults to ``as_of``).  When
+    ``as_of`` is at or after the newest view this equals ``movie_report``
+    over the views that built the tables.
+    """
+    kept = minute_windows.where(F.col("window_start") <= as_of)
+    if retention_seconds is not None:
+        newest = as_of if latest is None else latest
+        kept = kept.where(F.col("window_end") > newest - _seconds(retention_seconds))
+    inside = (F.col("window_start") >= as_of - _seconds(60)) & (F.col("window_start") <= as_of)
+    per_movie = kept.groupBy("_id").agg(
+        F.min_by("title", "window_start").alias("title"),
+        *[F.sum(c).alias(f"p_{c}") for c in COUNTERS],
+        *[F.sum(F.when(inside, F.col(c)).otherwise(F.lit(0))).alias(f"m_{c}") for c in COUNTERS])
+    recent = five_minute_windows.where(
+        (F.col("window_start") >= as_of - _seconds(300)) & (F.col("window_start") <= as_of)) \
+        .groupBy("_id").agg(*[F.sum(c).alias(f"f_{c}") for c in COUNTERS])
+    joined = per_movie.join(recent, "_id", "left").fillna(0, [f"f_{c}" for c in COUNTERS])
+    return joined.select(
+        "_id", "title",
+        (F.col("p_start_only") + F.col("p_half") + F.col("p_full")).cast("bigint").alias("view_count"),
+        _counters("p_").alias("past"),
+        _counters("m_").alias("last_minute"),
+        _counters("f_").alias("last_five_minutes"))

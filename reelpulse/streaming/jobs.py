@@ -54,6 +54,13 @@ def stream_running_mean_score(spark: SparkSession, tables_dir: str) -> DataFrame
     return job.scores_per_title(spark)
 
 
+def stream_movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie reports served from the live zero-grace window tables, as of the newest view."""
+    job = streams_for(spark, tables_dir, "stream_movie_report")
+    job.run_until_caught_up(spark, ("views", "windows"))
+    return job.movie_report(spark)
+
+
 def stream_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four boards, refreshed after every micro-batch of the title results."""
     job = streams_for(spark, tables_dir, "stream_leaderboards")

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.functions.time_windows import window_start
-from reelpulse.operators import leaderboards
+from reelpulse.operators import leaderboards, reports
 from reelpulse.operators.engagement import arrival_order, counter_aggs, with_total
 from reelpulse.operators.ratings import PAIR_COLUMNS
 from reelpulse.sources import records as rec
@@ -276,6 +276,20 @@ class AudienceStreams:
     def views_per_title(self, spark: SparkSession) -> DataFrame:
         return self.views_table.read(spark).select("title", "views")
 
+    def movie_report(self, spark: SparkSession, as_of=None,
+                     retention_seconds: float | None = None) -> DataFrame:
+        """Reports served from the zero-grace window tables, by default as of
+        the newest accepted view the job has decoded."""
+        windows = self.window_stats(spark)
+        if as_of is None:
+            decoded = spark.read.schema(DECODED_VIEWS).parquet(self.path("decoded_views"))
+            at = decoded.where(F.col("reason").isNull()).select(F.max("ts")).scalar()
+        else:
+            at = F.lit(as_of).cast("timestamp")
+        return reports.movie_report_from_windows(
+            windows.where(F.col("size_seconds") == 60), windows.where(F.col("size_seconds") == 300),
+            at, retention_seconds)
+
     def pairs(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(PAIRS).parquet(self.path("pairs"))
 

@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from fixtures import LIKES, at, like_rows, records, view_rows
 from reelpulse.operators import engagement, lateness, leaderboards, ratings, reports
 from reelpulse.sources import topics
@@ -169,3 +171,13 @@ def test_completion_rates(views):
            for r in engagement.completion_rates(views).collect()}
     assert got[1] == ("Alpha II", 7, 5 / 7, 3 / 7)
     assert got[4] == ("Gamma", 0, None, None)
+
+
+def test_report_from_window_tables_equals_report_from_views(views):
+    windows_1m = engagement.tumbling_1m_stats(views)
+    windows_5m = engagement.tumbling_5m_stats(views)
+    for as_of in (370, 400):
+        got = reports.movie_report_from_windows(windows_1m, windows_5m,
+                                                F.lit(at(as_of)).cast("timestamp"))
+        want = reports.movie_report(views, at(as_of))
+        assert sorted(got.collect()) == sorted(want.collect())

@@ -144,3 +144,13 @@ def test_window_state_bound_keeps_results_when_generous(spark, streamed, batch):
     for size in (60, 300):
         want = lateness.exact_replay_stats(batch["views"], size)
         same(got.where(F.col("size_seconds") == size).drop("size_seconds"), want)
+
+
+def test_live_report_reads_window_tables(spark, streamed, batch):
+    from pyspark.sql import functions as F
+    from reelpulse.operators import reports
+    at = batch["views"].select(F.max("ts")).scalar()
+    want = reports.movie_report_from_windows(
+        lateness.exact_replay_stats(batch["views"], 60),
+        lateness.exact_replay_stats(batch["views"], 300), at)
+    same(streamed.movie_report(spark), want)

@@ -35,48 +35,16 @@ def _kind_ok(kind: Column, json_kind: str) -> Column:
     raise ValueError(f"unknown JSON kind {json_kind!r}")
 
 
-def decode_object(text: Column, fields: dict[str, str]) -> tuple[Column, dict[str, Column]]:
-    """Return ``(reason, values)`` for a JSON object payload.
-
-    ``reason`` is null for an accepted payload, else the first failing rule:
-    malformed, not_object, missing, type.  ``values`` maps each field to its
-    decoded value, null unless the payload is accepted.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    complete = (
-        wrapped.isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "int") == 0)
-        & F.variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    is_object = text.rlike(r"^[\t\n\r ]*\{")
-    subs = {name: F.variant_get(wrapped, f"$[0]['{name}']", "variant") for name in fields}
-    missing = F.lit(False)
-    bad_type = F.lit(False)
-    for name, kind in fields.items():
-        sub = subs[name]
-        missing = missing | sub.isNull() | F.is_variant_null(sub)
-        bad_type = bad_type | ~_kind_ok(F.schema_of_variant(sub), kind)
-    reason = (
-        F.when(~F.coalesce(complete, F.lit(False)), F.lit(MALFORMED))
-        .when(~is_object, F.lit(NOT_OBJECT))
-        .when(missing, F.lit(MISSING))
-        .when(bad_type, F.lit(TYPE))
-    )
-    values = {
-        name: F.when(reason.isNull(),
-                     F.try_variant_get(wrapped, f"$[0]['{name}']", _SPARK_TYPES[kind]))
-        for name, kind in fields.items()
-    }
-    return reason, values
-
-
 def with_decoded_object(df: DataFrame, text: str, fields: dict[str, str],
                         reason_col: str = "reason") -> DataFrame:
     """``df`` plus ``reason_col`` and one decoded column per field.
 
-    Same rules as ``decode_object``, staged over three projections so the
-    payload is parsed once per row and each field is located once, instead
-    of re-evaluating the parse inside every derived expression.
+    ``reason_col`` is null for an accepted payload, else the first failing
+    rule: malformed, not_object, missing, type; the field columns are null
+    unless the payload is accepted.  The work is staged over three
+    projections so the payload is parsed once per row and each field is
+    located once, instead of re-evaluating the parse inside every derived
+    expression.
     """
     base = df.columns
     parsed = df.select(

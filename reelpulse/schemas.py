@@ -56,12 +56,3 @@ REJECT = T.StructType([
     T.StructField("ts", T.TimestampType()),
     T.StructField("reason", T.StringType()),
 ])
-
-COUNTERS = T.StructType([
-    T.StructField("start_only", T.LongType()),
-    T.StructField("half", T.LongType()),
-    T.StructField("full", T.LongType()),
-])
-
-# The three view categories the producer sends, matched exactly.
-CATEGORIES = ("start_only", "half", "full")

@@ -42,27 +42,10 @@ def write_records(encoded: DataFrame, path: str, fmt: str = "parquet") -> None:
     encoded.write.mode("overwrite").format(fmt).save(path)
 
 
-def stream_records_to(encoded: DataFrame, path: str, checkpoint: str):
-    """Streaming form: one folder per micro-batch, overwritten on a retry.
-
-    Returns the started query.
-    """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return (encoded.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint).start())
-
-
 def read_written_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.schema(RECORD_OUT).format(fmt).load(path)
 
 
-def to_kafka_rows(encoded: DataFrame) -> DataFrame:
-    """The key/value columns a Kafka sink expects."""
-    return encoded.select("key", "value")
-
-
 def write_documents(docs: DataFrame, path: str) -> None:
     """Write ``(name, doc)`` rows as JSON lines, replacing ``path``."""
     docs.write.mode("overwrite").json(path)

@@ -19,8 +19,6 @@ Two layouts:
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -90,6 +88,3 @@ class Snapshot:
         newest = log.select(F.max("batch_id")).scalar()
         return log.where(F.col("batch_id") == newest).drop("batch_id")
 
-
-def foreach_upsert(table: UpsertLog) -> Callable[[DataFrame, int], None]:
-    return table.write_batch

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from reelpulse.functions.strict_json import decode_object
+from reelpulse.functions.strict_json import with_decoded_object
 from reelpulse.schemas import CATALOG_FIELDS, LIKE_FIELDS, VIEW_FIELDS
 
 
@@ -76,32 +76,29 @@ LIKE_PAYLOADS = [
 @pytest.mark.parametrize("payloads,fields", [(VIEW_PAYLOADS, VIEW_FIELDS),
                                              (LIKE_PAYLOADS, LIKE_FIELDS)])
 def test_reasons_match_python_decoder(spark, payloads, fields):
-    df = spark.createDataFrame([(p,) for p in payloads], "v string")
-    reason, values = decode_object(F.col("v"), fields)
-    got = [r["reason"] for r in df.select(reason.alias("reason")).collect()]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, v string")
+    decoded = with_decoded_object(df, "v", fields).orderBy("i")
+    got = [r["reason"] for r in decoded.collect()]
     want = [python_reason(p, fields) for p in payloads]
     assert got == want
 
 
 def test_decoded_values_keep_text_exactly(spark):
-    df = spark.createDataFrame([(VIEW_PAYLOADS[17],), (LIKE_PAYLOADS[8],)], "v string")
-    reason, values = decode_object(F.col("v"), VIEW_FIELDS)
-    row = df.select(*[values[n].alias(n) for n in VIEW_FIELDS]).first()
-    assert row["_id"] == 2 and row["title"] == "Été ​" and row["view_category"] == " full"
-    reason, values = decode_object(F.col("v"), LIKE_FIELDS)
-    rows = df.select(values["score"].alias("score")).collect()
-    assert rows[1]["score"] == 3.14159265
+    df = spark.createDataFrame([(VIEW_PAYLOADS[17],)], "v string")
+    row = with_decoded_object(df, "v", VIEW_FIELDS).first()
+    assert row["_id"] == 2 and row["title"] == "Été \u200b" and row["view_category"] == " full"
+    df = spark.createDataFrame([(LIKE_PAYLOADS[8],)], "v string")
+    assert with_decoded_object(df, "v", LIKE_FIELDS).first()["score"] == 3.14159265
 
 
 def test_catalog_rules(spark):
     lines = ['{"id":1,"original_title":"  Spaced  ","adult":false,"video":false}',
              '{"id":"2","original_title":"X","adult":false}', '{"id":3,"adult":null,"original_title":"Y"}',
              '', '{"id":4,"original_title":"Z","adult":true']
-    df = spark.createDataFrame([(s,) for s in lines], "v string")
-    reason, values = decode_object(F.col("v"), CATALOG_FIELDS)
-    got = [r[0] for r in df.select(reason).collect()]
-    assert got == [python_reason(s, CATALOG_FIELDS) for s in lines]
-    assert df.select(values["original_title"]).first()[0] == "  Spaced  "
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, v string")
+    decoded = with_decoded_object(df, "v", CATALOG_FIELDS).orderBy("i").collect()
+    assert [r["reason"] for r in decoded] == [python_reason(s, CATALOG_FIELDS) for s in lines]
+    assert decoded[0]["original_title"] == "  Spaced  "
 
 
 def test_real_payloads_match_python_decoder(spark, data_root):
@@ -109,8 +106,7 @@ def test_real_payloads_match_python_decoder(spark, data_root):
     for table, fields in (("view_records", VIEW_FIELDS), ("like_records", LIKE_FIELDS)):
         df = spark.read.parquet(f"{data_root}/odd/{table}.parquet").select("value") \
             .where(F.col("value").isNotNull()).distinct()
-        reason, _ = decode_object(F.col("value"), fields)
-        rows = df.select("value", reason.alias("reason")).collect()
+        rows = with_decoded_object(df, "value", fields).select("value", "reason").collect()
         mismatches = [(r["value"], r["reason"]) for r in rows
                       if r["reason"] != python_reason(r["value"], fields)]
         assert not mismatches[:5]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.operators import (engagement, heavy_hitters, lateness, leaderboards, quality,
                                  ratings, reports)
+from reelpulse import schemas
 from reelpulse.plans import refresh, tables
 from reelpulse.session import run_dir
 from reelpulse.sources import catalog, sinks, topics
@@ -68,8 +69,8 @@ def events_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def input_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     view_rec = tables.view_records(spark, tables_dir)
     like_rec = tables.like_records(spark, tables_dir)
-    return quality.topic_quality("views", view_rec, topics.decoded_view_records(view_rec)) \
-        .unionByName(quality.topic_quality("likes", like_rec, topics.decoded_like_records(like_rec)))
+    return quality.topic_quality("views", view_rec, schemas.VIEW_FIELDS) \
+        .unionByName(quality.topic_quality("likes", like_rec, schemas.LIKE_FIELDS))
 
 
 # ------------------------------------------------------------- engagement
@@ -108,19 +109,19 @@ def shared_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_event_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.late_event_drop(tables.views(spark, tables_dir))
+    return lateness.late_event_drop(tables.written_views(spark, tables_dir))
 
 
 def exact_replay_1m_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.exact_replay_stats(tables.views(spark, tables_dir), 60)
+    return lateness.exact_replay_stats(tables.written_views(spark, tables_dir), 60)
 
 
 def exact_replay_5m_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.exact_replay_stats(tables.views(spark, tables_dir), 300)
+    return lateness.exact_replay_stats(tables.written_views(spark, tables_dir), 300)
 
 
 def late_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.late_view_counts(tables.views(spark, tables_dir))
+    return lateness.late_view_counts(tables.written_views(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- ratings

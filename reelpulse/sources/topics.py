@@ -15,10 +15,11 @@ records alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from reelpulse import schemas
 from reelpulse.functions.strict_json import with_decoded_object
+from reelpulse.session import run_dir
 
 ENVELOPE = ["key", "ts", "partition", "seq"]
 
@@ -90,12 +91,17 @@ LIKE_COLUMNS = [f.name for f in schemas.LIKE.fields]
 REJECT_COLUMNS = [f.name for f in schemas.REJECT.fields]
 
 
+def _is_accepted() -> Column:
+    # A partition column read back from files holds the flag as text.
+    return F.col("accepted").cast("boolean")
+
+
 def accepted(decoded: DataFrame, columns: list[str]) -> DataFrame:
-    return decoded.where(F.col("accepted")).select(*columns)
+    return decoded.where(_is_accepted()).select(*columns)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    return decoded.where(~F.col("accepted")).select(*REJECT_COLUMNS)
+    return decoded.where(~_is_accepted()).select(*REJECT_COLUMNS)
 
 
 def _fail_on_reject(decoded: DataFrame, topic: str) -> DataFrame:
@@ -114,8 +120,15 @@ def _source(decoded: DataFrame, columns: list[str], topic: str, mode: str,
     if mode == "quarantine":
         if rejects_path is None:
             raise ValueError("quarantine mode needs rejects_path")
-        rejected(decoded).write.mode("overwrite").parquet(rejects_path)
-        return accepted(decoded, columns)
+        # Decode once: the typed records go to a table under the work folder,
+        # split by outcome; rejects are copied to their own table from there
+        # and the accepted part is returned from the written table.
+        spark = decoded.sparkSession
+        staged = run_dir(spark, f"{topic}_records")
+        decoded.write.partitionBy("accepted").parquet(staged)
+        typed = spark.read.parquet(staged)
+        rejected(typed).write.mode("overwrite").parquet(rejects_path)
+        return accepted(typed, columns)
     if mode == "drop":
         return accepted(decoded, columns)
     raise ValueError(f"unknown mode {mode!r}; use failfast, quarantine or drop")

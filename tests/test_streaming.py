@@ -154,3 +154,32 @@ def test_live_report_reads_window_tables(spark, streamed, batch):
         lateness.exact_replay_stats(batch["views"], 60),
         lateness.exact_replay_stats(batch["views"], 300), at)
     same(streamed.movie_report(spark), want)
+
+
+def test_late_views_one_record_per_micro_batch(spark, scratch):
+    """Views at 10, 70, 20, 30, 65 s arriving in that order, one per micro-batch."""
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from fixtures import at, view_rows
+    rows = view_rows([(i + 1, s, 7, "Late", "half") for i, s in enumerate([10, 70, 20, 30, 65])])
+    folder = f"{scratch}/views"
+    arrow_schema = pa.schema([("key", pa.string()), ("value", pa.string()),
+                              ("ts", pa.timestamp("us", tz="UTC")), ("partition", pa.int32()),
+                              ("seq", pa.int64())])
+    os.makedirs(folder + "_staging", exist_ok=True)
+    for i, row in enumerate(rows):
+        key, value, ts, partition, seq = row
+        table = pa.table([[key], [value], [ts.replace(tzinfo=dt.timezone.utc)], [partition], [seq]],
+                         schema=arrow_schema)
+        pq.write_table(table, f"{folder}_staging/part-{i:04d}.parquet")
+    paths = [f"{folder}/part-{i:04d}.parquet" for i in range(len(rows))]
+    os.makedirs(folder, exist_ok=True)
+    release(paths, len(paths))
+    job = AudienceStreams(root=f"{scratch}/job", views_path=folder, likes_path=folder,
+                          max_files_per_trigger=1)
+    job.run_until_caught_up(spark, ("views", "windows"))
+    got = {(r["size_seconds"], r["window_start"]): r["half"]
+           for r in job.window_stats(spark).collect()}
+    assert got == {(60, at(0)): 1, (60, at(60)): 2, (300, at(0)): 5}
+    decoded = spark.read.parquet(job.path("decoded_views"))
+    assert decoded.select(F.max("seq")).first()[0] == 5

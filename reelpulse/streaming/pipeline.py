@@ -43,6 +43,7 @@ from reelpulse.operators import leaderboards, reports
 from reelpulse.operators.engagement import arrival_order, counter_aggs, with_total
 from reelpulse.operators.ratings import PAIR_COLUMNS
 from reelpulse.sources import records as rec
+from reelpulse.sources import sinks
 from reelpulse.streaming import arrival
 from reelpulse.streaming.result_tables import Snapshot, UpsertLog
 
@@ -152,6 +153,15 @@ class AudienceStreams:
         return spark.readStream.schema(DECODED_LIKES).parquet(self.path("decoded_likes")) \
             .where(F.col("reason").isNull())
 
+    def start_events_sink(self, spark: SparkSession, out_path: str) -> StreamingQuery:
+        """Accepted views re-encoded as keyed JSON records into a file sink.
+
+        The sink's commit log makes the output exactly-once across retries and
+        restarts; a Kafka sink takes the same ``key`` and ``value`` columns.
+        """
+        encoded = sinks.encode_views(self.decoded_views(spark))
+        return self._start(encoded, "events_sink", path=out_path)
+
     def start_window_stats(self, spark: SparkSession) -> StreamingQuery:
         """One aggregation for both sizes: each on-time view counts once per size."""
         views = self.decoded_views(spark)

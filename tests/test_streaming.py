@@ -183,3 +183,12 @@ def test_late_views_one_record_per_micro_batch(spark, scratch):
     assert got == {(60, at(0)): 1, (60, at(60)): 2, (300, at(0)): 5}
     decoded = spark.read.parquet(job.path("decoded_views"))
     assert decoded.select(F.max("seq")).first()[0] == 5
+
+
+def test_streamed_events_sink_equals_batch_encoding(spark, streamed, batch):
+    from reelpulse.sources import sinks
+    out = streamed.root + "_events"
+    query = streamed.start_events_sink(spark, out)
+    query.awaitTermination()
+    got = sinks.read_written_records(spark, out)
+    same(got, sinks.encode_views(batch["views"]))

@@ -181,3 +181,26 @@ def test_report_from_window_tables_equals_report_from_views(views):
                                                 F.lit(at(as_of)).cast("timestamp"))
         want = reports.movie_report(views, at(as_of))
         assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stream_time_matches_brute_force_on_shuffled_offsets(spark):
+    """Random made-up arrival orders over two partitions, tiny and large blocks."""
+    import random
+    rng = random.Random(11)
+    rows, expected = [], {}
+    for partition in (0, 1):
+        times = [rng.randrange(0, 900) for _ in range(60)]
+        high = None
+        for offset, seconds in enumerate(times):
+            seq = 1000 * partition + offset
+            rows.append((seq, seconds, 3 + partition, "T", "half", partition))
+            high = seconds if high is None else max(high, seconds)
+            expected[(partition, seq)] = at(high)
+    records_rows = []
+    for seq, seconds, movie, title, cat, partition in rows:
+        records_rows += view_rows([(seq, seconds, movie, title, cat)], partition=partition)
+    views = topics.views_source(records(spark, records_rows))
+    for block in (1, 7, 1 << 16):
+        got = {(r["partition"], r["seq"]): r["stream_time"]
+               for r in lateness.with_stream_time(views, block).collect()}
+        assert got == expected

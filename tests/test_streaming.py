@@ -192,3 +192,10 @@ def test_streamed_events_sink_equals_batch_encoding(spark, streamed, batch):
     query.awaitTermination()
     got = sinks.read_written_records(spark, out)
     same(got, sinks.encode_views(batch["views"]))
+
+
+def test_upsert_log_compaction_keeps_latest_rows(spark, streamed):
+    out = streamed.root + "_compacted"
+    streamed.window_table.compact(spark, out)
+    same(spark.read.parquet(out).select(*streamed.window_table.read(spark).columns),
+         streamed.window_table.read(spark))

@@ -14,7 +14,7 @@ def _reject_constant(token):
 
 
 def python_reason(text, fields):
-    """Brute-force reference: Python's json module in strict mode."""
+    """Brute-force decoder: Python's json module in strict mode."""
     if text is None:
         return None
     try:

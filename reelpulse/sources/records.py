@@ -28,14 +28,14 @@ def stream_records(spark: SparkSession, path: str, fmt: str = "parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of captured topic records, file by file in arrival order.
 
-    ``path`` is a folder of record files, or one file (then its folder is
-    watched for that file name only).
+    ``path`` is a folder of record files, or one local file (then its folder
+    is watched for that file name only).
     """
     reader = spark.readStream.schema(schemas.RECORD).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     local = path.removeprefix("file:")
-    if os.path.isfile(local) or path.endswith(f".{fmt}"):
+    if os.path.isfile(local):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)

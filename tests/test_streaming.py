@@ -199,3 +199,12 @@ def test_upsert_log_compaction_keeps_latest_rows(spark, streamed):
     streamed.window_table.compact(spark, out)
     same(spark.read.parquet(out).select(*streamed.window_table.read(spark).columns),
          streamed.window_table.read(spark))
+
+
+def test_stream_and_batch_sources_give_the_same_rows(spark, streamed, batch):
+    from reelpulse.sources import topics
+    from reelpulse.streaming.pipeline import DECODED_LIKES, DECODED_VIEWS
+    views = spark.read.schema(DECODED_VIEWS).parquet(streamed.path("decoded_views"))
+    likes = spark.read.schema(DECODED_LIKES).parquet(streamed.path("decoded_likes"))
+    same(views.where("reason IS NULL").select(*topics.VIEW_COLUMNS), batch["views"])
+    same(likes.where("reason IS NULL").select(*topics.LIKE_COLUMNS), batch["likes"])

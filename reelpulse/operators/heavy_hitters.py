@@ -6,10 +6,13 @@ counters: per Arrow batch the exact counts are added, and whenever more than
 them and non-positive ones are dropped (that amount, the partition's *cut*,
 is recorded).  Summaries merge by adding counters and cutting once more
 globally.  A title's merged counter underestimates its true count ``c`` by at
-most ``D``, the sum of all cuts, and ``D <= 2N/(m+1)`` for ``N`` views.
+most ``D``, the sum of all cuts.  Every cut of size x removes at least
+``(m+1) x`` from the counted mass, so ``D <= N/(m+1)`` for ``N`` views.
 Reporting ``counter + D`` therefore gives ``c <= views <= c + D``; with
-``m = ceil(2/eps)`` that is within ``eps * N``, and any title whose count
-exceeds the k-th largest count by more than ``eps * N`` is returned.
+``m = ceil(2/eps)`` that is within ``eps * N`` with room to spare, and any
+title whose count exceeds the k-th largest count by more than ``eps * N`` is
+returned.  The same merge folds a micro-batch's summaries into a running
+summary, so an unbounded stream keeps at most ``m`` counters.
 
 Memory per task is ``m`` counters plus one Arrow batch, whatever the data
 size; the merge handles at most one row per distinct title.
@@ -44,33 +47,65 @@ def _summarize(m: int):
     return fold
 
 
-def approx_best_by_views(views: DataFrame, k: int = 10, epsilon: float = 0.001) -> DataFrame:
-    """At most k rows: rank, title, views (an overestimate within epsilon * N).
+def summary_size(epsilon: float) -> int:
+    """Counters per summary for an error of at most ``epsilon * N``."""
+    if not 0 < epsilon < 1:
+        raise ValueError("epsilon must lie between 0 and 1")
+    return max(1, math.ceil(2 / epsilon))
+
+
+def partition_summaries(titles: DataFrame, m: int) -> DataFrame:
+    """One Misra-Gries summary per Spark partition: rows (title, counter, cut).
+
+    The partition's total cut rides on one of its rows (a null title when
+    the summary is empty).
+    """
+    return titles.select("title").mapInPandas(_summarize(m), SUMMARY_SCHEMA)
+
 
-    One pass: per-partition summaries, merged per title.  The merged table
-    has at most one row per distinct title (and at most ``m`` per input
-    partition), so the two whole-table windows that find the total of the
-    partition cuts and the (m+1)-th largest counter work on a bounded table.
+def merge_summaries(rows: DataFrame, m: int) -> DataFrame:
+    """Merge summary rows into one summary of at most ``m`` counters.
+
+    Counters add per title; when more than ``m`` remain, the (m+1)-th
+    largest is subtracted from all and non-positive ones are dropped.  The
+    result holds one row per kept title (cut 0) and one row with a null
+    title whose ``cut`` is the total of all cuts so far.  The merged table
+    has at most one row per distinct title, so the two whole-table windows
+    that find the total cut and the (m+1)-th largest counter stay bounded.
     """
-    m = max(1, math.ceil(2 / epsilon))
-    parts = views.select("title").mapInPandas(_summarize(m), SUMMARY_SCHEMA)
-    merged = parts.groupBy("title").agg(F.sum("counter").alias("counter"),
-                                        F.sum("cut").alias("cut"))
+    merged = rows.groupBy("title").agg(F.sum("counter").alias("counter"),
+                                       F.sum("cut").alias("cut"))
     everything = Window.partitionBy(F.lit(0))
     by_size = everything.orderBy(F.col("counter").desc(), F.col("title").asc_nulls_last())
     ranked = merged.select(
         "title", "counter",
-        F.sum("cut").over(everything).alias("partition_cuts"),
+        F.sum("cut").over(everything).alias("cuts"),
         F.row_number().over(by_size).alias("position"))
-    cut_row = F.when(F.col("position") == m + 1, F.col("counter"))
+    cut_row = F.when((F.col("position") == m + 1) & F.col("title").isNotNull(), F.col("counter"))
     with_cut = ranked.select(
         "*", F.coalesce(F.max(cut_row).over(everything), F.lit(0)).alias("global_cut"))
-    estimates = with_cut.where(F.col("title").isNotNull()).select(
+    kept = with_cut.where(F.col("title").isNotNull()).select(
         "title", (F.col("counter") - F.col("global_cut")).alias("counter"),
-        (F.col("partition_cuts") + F.col("global_cut")).alias("slack")
-    ).where(F.col("counter") > 0)
+        F.lit(0).cast("bigint").alias("cut")).where(F.col("counter") > 0)
+    total = with_cut.groupBy().agg(
+        F.lit(None).cast("string").alias("title"), F.lit(0).cast("bigint").alias("counter"),
+        (F.coalesce(F.max("cuts"), F.lit(0)) + F.coalesce(F.max("global_cut"), F.lit(0)))
+        .cast("bigint").alias("cut"))
+    return kept.unionByName(total)
+
+
+def top_from_summary(summary: DataFrame, k: int) -> DataFrame:
+    """At most k rows: rank, title and views = counter + total cut."""
+    slack = summary.select(F.coalesce(F.sum("cut"), F.lit(0))).scalar()
+    estimates = summary.where(F.col("title").isNotNull())
     order = [F.col("counter").desc(), F.col("title").asc()]
     best = estimates.orderBy(*order).limit(k)
     return best.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "title", (F.col("counter") + F.col("slack")).cast("bigint").alias("views"))
+        "title", (F.col("counter") + slack).cast("bigint").alias("views"))
+
+
+def approx_best_by_views(views: DataFrame, k: int = 10, epsilon: float = 0.001) -> DataFrame:
+    """At most k rows: rank, title, views (an overestimate within epsilon * N)."""
+    m = summary_size(epsilon)
+    return top_from_summary(merge_summaries(partition_summaries(views, m), m), k)

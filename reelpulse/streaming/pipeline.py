@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.functions.time_windows import window_start
-from reelpulse.operators import leaderboards, reports
+from reelpulse.operators import heavy_hitters, leaderboards, reports
 from reelpulse.operators.engagement import arrival_order, counter_aggs, with_total
 from reelpulse.operators.ratings import PAIR_COLUMNS
 from reelpulse.sources import records as rec
@@ -84,6 +84,8 @@ class AudienceStreams:
     views_path: str
     likes_path: str
     max_files_per_trigger: int | None = None
+    # Files per micro-batch when the later stages read the decoded tables.
+    decoded_files_per_trigger: int | None = None
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
     tolerance_seconds: float = 30
     lateness_bound: str | None = None
@@ -115,6 +117,10 @@ class AudienceStreams:
     def scores_table(self) -> Snapshot:
         return Snapshot(self.path("scores_per_title"), ["title"])
 
+    @property
+    def approx_views_table(self) -> Snapshot:
+        return Snapshot(self.path("approx_views_summary"), ["title"])
+
     def boards_table(self, value: str) -> Snapshot:
         return Snapshot(self.path(f"boards/{value}"), ["board", "rank"])
 
@@ -145,13 +151,17 @@ class AudienceStreams:
         return self._start(arrival.likes_in_arrival_order(raw), "decode_likes",
                            path=self.path("decoded_likes"))
 
+    def _decoded(self, spark: SparkSession, schema: T.StructType, name: str) -> DataFrame:
+        reader = spark.readStream.schema(schema)
+        if self.decoded_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(self.decoded_files_per_trigger))
+        return reader.parquet(self.path(name)).where(F.col("reason").isNull())
+
     def decoded_views(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(DECODED_VIEWS).parquet(self.path("decoded_views")) \
-            .where(F.col("reason").isNull())
+        return self._decoded(spark, DECODED_VIEWS, "decoded_views")
 
     def decoded_likes(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(DECODED_LIKES).parquet(self.path("decoded_likes")) \
-            .where(F.col("reason").isNull())
+        return self._decoded(spark, DECODED_LIKES, "decoded_likes")
 
     def start_events_sink(self, spark: SparkSession, out_path: str) -> StreamingQuery:
         """Accepted views re-encoded as keyed JSON records into a file sink.
@@ -162,6 +172,27 @@ class AudienceStreams:
         encoded = sinks.encode_views(self.decoded_views(spark))
         return self._start(encoded, "events_sink", path=out_path)
 
+    def start_approx_views(self, spark: SparkSession, epsilon: float = 0.001) -> StreamingQuery:
+        """Running Misra-Gries summary of view titles, at most m counters forever.
+
+        Each micro-batch summarizes its own titles per partition and merges
+        them into the previous summary; the summary is written whole per
+        batch (a retry rewrites the same folder).
+        """
+        m = heavy_hitters.summary_size(epsilon)
+        table = self.approx_views_table
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            rows = heavy_hitters.partition_summaries(batch, m)
+            prior = table.previous(spark, batch_id)
+            if prior is not None:
+                rows = prior.select("title", "counter", "cut").unionByName(rows)
+            heavy_hitters.merge_summaries(rows, m).write.mode("overwrite") \
+                .parquet(f"{table.path}/batch_id={batch_id}")
+
+        titles = self.decoded_views(spark).select("title")
+        return self._start(titles, "approx_views", foreach_batch=merge, mode="append")
+
     def start_window_stats(self, spark: SparkSession) -> StreamingQuery:
         """One aggregation for both sizes: each on-time view counts once per size."""
         views = self.decoded_views(spark)
@@ -286,6 +317,9 @@ class AudienceStreams:
     def views_per_title(self, spark: SparkSession) -> DataFrame:
         return self.views_table.read(spark).select("title", "views")
 
+    def approx_best_by_views(self, spark: SparkSession, k: int = 10) -> DataFrame:
+        return heavy_hitters.top_from_summary(self.approx_views_table.read(spark), k)
+
     def movie_report(self, spark: SparkSession, as_of=None,
                      retention_seconds: float | None = None) -> DataFrame:
         """Reports served from the zero-grace window tables, by default as of

@@ -208,3 +208,21 @@ def test_stream_and_batch_sources_give_the_same_rows(spark, streamed, batch):
     likes = spark.read.schema(DECODED_LIKES).parquet(streamed.path("decoded_likes"))
     same(views.where("reason IS NULL").select(*topics.VIEW_COLUMNS), batch["views"])
     same(likes.where("reason IS NULL").select(*topics.LIKE_COLUMNS), batch["likes"])
+
+
+def test_running_heavy_hitter_summary_keeps_its_bound(spark, streamed, batch):
+    import dataclasses
+    epsilon = 0.05
+    job = dataclasses.replace(streamed, decoded_files_per_trigger=4)
+    query = job.start_approx_views(spark, epsilon)
+    query.awaitTermination()
+    assert len(query.recentProgress) > 1
+    exact = {r["title"]: r["views"] for r in batch["per_title"].collect()}
+    n = sum(exact.values())
+    got = job.approx_best_by_views(spark, 5).collect()
+    assert 0 < len(got) <= 5
+    for r in got:
+        assert exact[r["title"]] <= r["views"] <= exact[r["title"]] + epsilon * n
+    counts = sorted(exact.values(), reverse=True)
+    must = {t for t, c in exact.items() if c > counts[4] + epsilon * n}
+    assert must <= {r["title"] for r in got}

@@ -71,7 +71,8 @@ def streamed(spark, data_root):
     views = split_in_arrival_order(f"{data_root}/odd/view_records.parquet", f"{work}/views")
     likes = split_in_arrival_order(f"{data_root}/odd/like_records.parquet", f"{work}/likes")
     job = AudienceStreams(root=f"{work}/job", views_path=f"{work}/views",
-                          likes_path=f"{work}/likes", max_files_per_trigger=1)
+                          likes_path=f"{work}/likes", max_files_per_trigger=1,
+                          decoded_files_per_trigger=6)
     release(views, 2)
     release(likes, 2)
     job.run_until_caught_up(spark)

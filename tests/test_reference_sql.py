@@ -34,3 +34,14 @@ def test_job_matches_reference_sql(spark, data_root, folder, name, reference):
     want = rows_of_sql(duck(tables_dir), reference)
     extra, missing = diff(got, want)
     assert not extra and not missing, (list(extra)[:3], list(missing)[:3])
+
+
+@pytest.mark.parametrize("name", ["catalog_scan", "catalog_rejects", "catalog_head"])
+def test_catalog_jobs_on_the_largest_catalog(spark, data_root, name):
+    tables_dir = f"{data_root}/sf0.1"
+    got = rows_of_spark(job(name)(spark, tables_dir))
+    want = rows_of_sql(duck(tables_dir), sql.reference_sql()[name])
+    extra, missing = diff(got, want)
+    assert not extra and not missing
+    if name == "catalog_rejects":
+        assert {r[2] for r in got} >= {"malformed", "missing", "type"}

@@ -227,3 +227,22 @@ def test_running_heavy_hitter_summary_keeps_its_bound(spark, streamed, batch):
     counts = sorted(exact.values(), reverse=True)
     must = {t for t, c in exact.items() if c > counts[4] + epsilon * n}
     assert must <= {r["title"] for r in got}
+
+
+def test_live_start_all_reaches_the_batch_results(spark, streamed, batch):
+    """All stages running together on a processing-time trigger, then stopped."""
+    import dataclasses
+    job = dataclasses.replace(streamed, root=streamed.root + "_live",
+                              trigger={"processingTime": "1 second"})
+    queries = job.start_all(spark)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    same(job.views_per_title(spark), batch["per_title"])
+    same(job.pairs(spark), batch["pairs"])
+    same(job.scores_per_title(spark), batch["scores"])

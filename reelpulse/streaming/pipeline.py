@@ -33,7 +33,7 @@ window older than the bound would then be dropped too).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -289,13 +289,16 @@ class AudienceStreams:
             "views", "likes", "windows", "titles", "pairs", "scores")) -> None:
         """Run the chosen stages in dependency order, each until its input is consumed.
 
-        Uses the configured trigger, normally ``availableNow``; a stage's
-        query stops by itself once it has processed everything available.
+        Each stage runs with an ``availableNow`` trigger (whatever trigger is
+        configured for live runs), so its query stops by itself once it has
+        processed everything available, in as many micro-batches as the
+        per-trigger limits make.
         """
+        batch_job = replace(self, trigger={"availableNow": True})
         starters = [
-            ("views", self.start_decode_views), ("likes", self.start_decode_likes),
-            ("windows", self.start_window_stats), ("titles", self.start_running_views),
-            ("pairs", self.start_interval_join), ("scores", self.start_running_scores),
+            ("views", batch_job.start_decode_views), ("likes", batch_job.start_decode_likes),
+            ("windows", batch_job.start_window_stats), ("titles", batch_job.start_running_views),
+            ("pairs", batch_job.start_interval_join), ("scores", batch_job.start_running_scores),
         ]
         for name, start in starters:
             if name in parts:

@@ -53,12 +53,18 @@ def kafka_records(spark: SparkSession, bootstrap: str, topic: str,
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
+    return from_kafka_rows(raw)
+
+
+def from_kafka_rows(raw: DataFrame) -> DataFrame:
+    """Kafka source columns (binary key and value, timestamp, partition,
+    offset) as the record envelope: key, value, ts, partition, seq."""
     return raw.select(
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("ts"),
         F.col("partition").cast("int").alias("partition"),
-        F.col("offset").alias("seq"),
+        F.col("offset").cast("bigint").alias("seq"),
     )
 
 

@@ -63,3 +63,17 @@ def test_json_documents_parse_back(spark, data_root):
     want = [{"title": r["title"], "score": r["score"]}
             for r in leaderboards.worst_by_score(scores).orderBy("rank").collect()]
     assert docs["worst/score"] == want
+
+
+def test_kafka_rows_map_onto_the_envelope(spark):
+    import datetime as dt
+    # Made-up rows shaped like the Kafka source's output.
+    raw = spark.createDataFrame(
+        [(b"7", b'{"_id":7,"score":4.5}', dt.datetime(2024, 3, 1), 3, 120),
+         (None, None, dt.datetime(2024, 3, 1, 0, 0, 1), 3, 121)],
+        "key binary, value binary, timestamp timestamp, partition int, offset long")
+    from reelpulse.sources.records import from_kafka_rows
+    likes = topics.likes_source(from_kafka_rows(raw))
+    rows = likes.collect()
+    assert [(r["key"], r["partition"], r["seq"], r["_id"], r["score"]) for r in rows] == [
+        ("7", 3, 120, 7, 4.5)]

@@ -45,3 +45,17 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<line_no:bigint,line:string>" in text
     text = formatted(replay.request_status(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(value)]" in text
+
+
+def test_payloads_are_not_parsed_inside_filters(spark, data_root):
+    """Decoded-field filters must stay above the decoding, not be pushed into the scan."""
+    folder = f"{data_root}/sf0.001"
+    for name in ("views_likes_interval_join", "view_category_counts", "input_quality_summary",
+                 "tumbling_1m_stats"):
+        text = formatted(getattr(jobs, name)(spark, folder))
+        filters = [line for line in text.splitlines()
+                   if line.lstrip().startswith(("Condition", "DataFilters", "PushedFilters"))]
+        assert not [f for f in filters if "parseJson" in f or "parse_json" in f], name
+    text = formatted(replay.request_status(spark, folder))
+    filters = [line for line in text.splitlines() if line.lstrip().startswith("Condition")]
+    assert not [f for f in filters if "parseJson" in f or "parse_json" in f]

@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     period = cover_for(window)
     anchor = window - period + 1
     on_cover = np.isin(np.arange(period), COVERS[period])
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"),
+    rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("digest"),
                        F.col(text_col).alias("text"))
 
     def anchors(words: Words, _) -> tuple[np.ndarray, np.ndarray]:
@@ -142,23 +142,23 @@ def _repeated(rows: DataFrame, hashes: Callable, back: int, ahead: int) -> DataF
             single, owner = at[once], text[once]
             spread = distinct[counts > 1]
             held, ranges = _merged(words, at[~once], text[~once], back, ahead)
-            digest = batch["digest"].to_numpy(zero_copy_only=False)
             n = len(spread)
             where = pa.array(np.concatenate((owner, np.zeros(n, dtype=np.int64), held)),
                              mask=np.repeat([False, True, False], [len(owner), n, len(held)]))
-            key = np.concatenate((found[once], spread, mix(digest[held].view(np.uint64)))).view(np.int64)
+            any_hash = found[~once][np.searchsorted(text[~once], held)]  # ranges may go to any task
+            key = np.concatenate((found[once], spread, mix(any_hash))).view(np.int64)
             weight = np.repeat(np.array([1, 2, 0], dtype=np.int32), [len(owner), n, len(held)])
             place = pa.array(np.concatenate((single - words.first[owner], np.zeros(n + len(held), dtype=np.int64))),
                              pa.int32(), mask=weight != 1)
             none = pa.nulls(len(owner) + n, pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(where), batch["digest"].take(where), pa.array(key), pa.array(weight), place,
+                [batch["id"].take(where), batch["digest"].take(where), pa.array(key), place, pa.array(weight),
                  pa.concat_arrays([none, ranges])],
-                names=["id", "digest", "hash", "weight", "place", "ranges"])
+                names=["id", "digest", "hash", "place", "weight", "ranges"])
 
     seen = rows.mapInArrow(emit, T.StructType([
-        T.StructField("id", id_type), T.StructField("digest", T.LongType()), T.StructField("hash", T.LongType()),
-        T.StructField("weight", T.IntegerType()), T.StructField("place", T.IntegerType()),
+        T.StructField("id", id_type), T.StructField("digest", T.IntegerType()), T.StructField("hash", T.LongType()),
+        T.StructField("place", T.IntegerType()), T.StructField("weight", T.IntegerType()),
         T.StructField("ranges", T.ArrayType(T.IntegerType()))]))
     weight: Column = F.sum("weight").over(Window.partitionBy("hash"))
     return (seen.withColumn("times", weight)

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from reelpulse.llm.words import Words, blocks, mix, range_hashes, without_each, words_of
 from reelpulse.session import work_dir
@@ -55,8 +55,8 @@ def remove_near_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Other columns are not read.
     """
     work_dir(docs.sparkSession)  # sets a checkpoint folder where none is set
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    place = [rows.schema["id"], T.StructField("digest", T.LongType()), T.StructField("line", T.IntegerType())]
+    rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("digest"), F.col(text_col).alias("text"))
+    place = [rows.schema["id"], T.StructField("digest", T.IntegerType()), T.StructField("line", T.IntegerType())]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole)):
@@ -65,12 +65,18 @@ def remove_near_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             long = end - first >= min_words
             text, number, first, end = text[long], number[long], first[long], end[long]
             hashes = words.hashes()
-            halves = np.stack(_halves(hashes, first, end), axis=1)
-            offsets = np.arange(0, halves.size + 1, 4, dtype=np.int32)
+            own = range_hashes(hashes, first, end)
+            # a line that the block repeats tells its halves once
+            _, once = np.unique(own, return_index=True)
+            halves = np.stack(_halves(hashes, first[once], end[once]), axis=1)
+            sizes = np.zeros(len(own) + 1, dtype=np.int32)
+            sizes[once + 1] = 4
+            order = np.argsort(once, kind="stable")
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(pa.array(text)), batch["digest"].take(pa.array(text)), pa.array(number, pa.int32()),
-                 pa.array(range_hashes(hashes, first, end).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(halves.ravel().view(np.int64)))],
+                 pa.array(own.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)),
+                                          pa.array(halves[order].ravel().view(np.int64)))],
                 names=["id", "digest", "line", "hash", "halves"])
 
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,23 +112,23 @@ def remove_near_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     lines = rows.mapInArrow(hashed, T.StructType([*place, T.StructField("hash", T.LongType()),
                                                   T.StructField("halves", T.ArrayType(T.LongType()))])).checkpoint()
-    distinct = lines.groupBy("hash").agg(F.min(F.struct("id", "digest", "line")).alias("earliest"),
-                                         F.first("halves").alias("halves"))
-    halves = distinct.select("hash", "earliest", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    near = halves.join(shared, "half", "left_semi").select("earliest.*").distinct()
-    variant = _with_lines(rows, near, "inner").mapInArrow(variants, T.StructType([
-        *place, T.StructField("hash", T.LongType()), T.StructField("variant", T.LongType()),
-        T.StructField("whole", T.BooleanType())])).select("hash", "variant", "whole",
-                                                          F.struct("id", "digest", "line").alias("at")).checkpoint()
-    met = variant.groupBy("variant").agg(
-        F.min("at").alias("any"), F.min(F.when(F.col("whole"), F.col("at"))).alias("whole_one"),
-        F.count("*").alias("n")).where("n > 1").drop("n")
-    neighbours = (variant.join(met, "variant")
-                  .groupBy("hash").agg(F.min(F.when(F.col("whole"), F.col("any")).otherwise(F.col("whole_one"))).alias("near")))
-    earliest = distinct.select("hash", "earliest").join(neighbours, "hash", "left").select(
-        "hash", F.least("earliest", "near").alias("stays"))
-    gone = lines.join(earliest, "hash").where(F.struct("id", "digest", "line") > F.col("stays"))
+    earliest = lines.groupBy("hash").agg(F.min(F.struct("id", "digest", "line")).alias("earliest"))
+    half = Window.partitionBy("half")
+    near = (lines.select("hash", F.explode(F.array_distinct("halves")).alias("half"))
+            .withColumn("others", F.min("hash").over(half) != F.max("hash").over(half))
+            .where("others").select("hash").distinct().join(earliest, "hash").select("earliest.*"))
+    variant = Window.partitionBy("variant")
+    neighbours = (_with_lines(rows, near, "inner")
+                  .mapInArrow(variants, T.StructType([*place, T.StructField("hash", T.LongType()),
+                                                      T.StructField("variant", T.LongType()),
+                                                      T.StructField("whole", T.BooleanType())]))
+                  .select("hash", "variant", "whole", F.struct("id", "digest", "line").alias("at"))
+                  .withColumn("any", F.min("at").over(variant))
+                  .withColumn("whole_one", F.min(F.when(F.col("whole"), F.col("at"))).over(variant))
+                  .withColumn("near", F.when(F.col("whole"), F.col("any")).otherwise(F.col("whole_one")))
+                  .where("near < at").groupBy("hash").agg(F.min("near").alias("near")))
+    stays = earliest.join(neighbours, "hash", "left").select("hash", F.least("earliest", "near").alias("stays"))
+    gone = lines.drop("halves").join(stays, "hash").where(F.struct("id", "digest", "line") > F.col("stays"))
     return (_with_lines(rows, gone.select("id", "digest", "line"), "left")
             .mapInArrow(cleaned, T.StructType([rows.schema["id"], T.StructField("text", T.StringType()),
                                                T.StructField("n_lines", T.LongType()),

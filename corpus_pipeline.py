@@ -22,10 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that an earlier line repeats up to one word."""
-    cleaned = lines.remove_near_repeats(docs).select(F.col("doc_id").alias("of"), F.col("text").alias("cleaned"))
-    return (docs.drop("text", "n_chars").join(cleaned, F.col("doc_id").eqNullSafe(F.col("of")))
-            .select("doc_id", F.col("cleaned").alias("text"), "lang", "source",
-                    F.length("cleaned").cast("long").alias("n_chars")))
+    return lines.remove_near_repeats(docs, keep=("lang", "source")).select(
+        "doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,18 +44,19 @@ def _halves(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> list[np.n
 
 
 def remove_near_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        min_words: int = 6) -> DataFrame:
-    """Return (id, text, n_lines, n_removed) per row of `docs`.
+                        min_words: int = 6, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Return (id, text, n_lines, n_removed) and the columns in `keep` per row of `docs`.
 
     A line goes if the corpus has an earlier one, by id and then place in the
     text, with the same words or with one word changed, added or left out.  Lines
     of fewer than `min_words` words always stay.  A null text gives an empty one
     without lines; a null id comes before all others; rows that are equal in id
     and text stand at the same place, so neither makes the other's lines go.
-    Other columns are not read.
+    Columns not in `keep` are not read.
     """
     work_dir(docs.sparkSession)  # sets a checkpoint folder where none is set
-    rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("digest"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("digest"), F.col(text_col).alias("text"),
+                       F.struct(F.lit(0).alias("none"), *keep).alias("rest"))
     place = [rows.schema["id"], T.StructField("digest", T.IntegerType()), T.StructField("line", T.IntegerType())]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +108,8 @@ def remove_near_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 kept.append("\n".join([part for i, part in enumerate(parts) if i not in removed]) if removed else text or "")
                 total.append(len(parts)), gone.append(len(removed))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(gone, pa.int64())],
-                names=["id", "text", "n_lines", "n_removed"])
+                [batch["id"], pa.array(kept, pa.string()), pa.array(total, pa.int64()), pa.array(gone, pa.int64()),
+                 batch["rest"]], names=["id", "text", "n_lines", "n_removed", "rest"])
 
     lines = rows.mapInArrow(hashed, T.StructType([*place, T.StructField("hash", T.LongType()),
                                                   T.StructField("halves", T.ArrayType(T.LongType()))])).checkpoint()
@@ -132,8 +133,8 @@ def remove_near_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return (_with_lines(rows, gone.select("id", "digest", "line"), "left")
             .mapInArrow(cleaned, T.StructType([rows.schema["id"], T.StructField("text", T.StringType()),
                                                T.StructField("n_lines", T.LongType()),
-                                               T.StructField("n_removed", T.LongType())]))
-            .withColumnRenamed("id", id_col))
+                                               T.StructField("n_removed", T.LongType()), rows.schema["rest"]]))
+            .select(F.col("id").alias(id_col), "text", "n_lines", "n_removed", *(f"rest.{name}" for name in keep)))
 
 
 def _at(text: np.ndarray, number: np.ndarray, wanted: pa.ListArray) -> np.ndarray:
@@ -146,4 +147,4 @@ def _with_lines(rows: DataFrame, lines: DataFrame, how: str) -> DataFrame:
     """Documents with the list of their line numbers in `lines`."""
     lines = lines.groupBy(F.col("id").alias("of"), F.col("digest").alias("of_digest")).agg(F.collect_set("line").alias("lines"))
     return (rows.join(lines, F.col("id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("of_digest")), how)
-            .select("id", "digest", "text", "lines"))
+            .select("id", "digest", "text", "rest", "lines"))

@@ -120,7 +120,7 @@ def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", max_toxic: int = 3000, max_ordinary: int = 5000) -> Model:
+          label_col: str = "toxic", max_toxic: int = 2000, max_ordinary: int = 3000) -> Model:
     """Learn from at most `max_toxic` + `max_ordinary` labelled rows, chosen by the hash of their id.
 
     Two thirds of them make the dictionaries, the others the calibration.  Rows

@@ -42,7 +42,7 @@ def ascii_digits(text: Column) -> Column:
 
 def is_decimal_text(text: Column) -> Column:
     """True when ``text`` is non-empty and only Unicode decimal digits."""
-    return ascii_digits(text).rlike("^[0-9]+$")
+    return ascii_digits(text).rlike(r"\A[0-9]+\z")
 
 
 def id_value(text: Column) -> Column:

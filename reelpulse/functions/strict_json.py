@@ -5,8 +5,10 @@ quotes, no NaN or Infinity, nothing after it), that value is an object, and
 every required field is present, not null and of the declared JSON kind.
 Spark's ``try_parse_json`` rejects single quotes, NaN and cut-off text but
 ignores trailing text, so the payload is parsed inside a two-element array
-``[payload,0]``: the array only parses to exactly those two elements when the
-payload is one complete value.  Field kinds are read from the parsed variant
+``[payload,checksum]``, whose second element is the payload's own hash: text
+after the first value cannot hold it, so the array only parses to exactly those
+two elements when the payload is one complete value.  Fields that occur twice
+are no error; the last one counts.  Field kinds are read from the parsed variant
 (``schema_of_variant``), never by casting, so a quoted number is not an
 integer and an integer beyond 64 bits (stored as a decimal) is not either.
 """
@@ -15,6 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from reelpulse.session import prepare
+
 # Rejection reasons, in the order they are tested.
 MALFORMED, NOT_OBJECT, MISSING, TYPE = "malformed", "not_object", "missing", "type"
 
@@ -46,14 +50,16 @@ def with_decoded_object(df: DataFrame, text: str, fields: dict[str, str],
     located once, instead of re-evaluating the parse inside every derived
     expression.
     """
+    prepare(df.sparkSession)
     base = df.columns
     parsed = df.select(
         "*",
-        F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(",0]"))).alias("_json_wrapped"),
+        F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+        .alias("_json_wrapped"),
         F.col(text).rlike(r"^[\t\n\r ]*\{").alias("_json_is_object"))
     complete = (
         F.col("_json_wrapped").isNotNull()
-        & (F.try_variant_get("_json_wrapped", "$[1]", "int") == 0)
+        & (F.try_variant_get("_json_wrapped", "$[1]", "bigint") == F.xxhash64(text))
         & F.variant_get("_json_wrapped", "$[2]", "variant").isNull())
     located = parsed.select(
         *base, "_json_is_object",

@@ -43,6 +43,7 @@ def build_session(master: str | None = None, app_name: str = "reelpulse",
 def prepare(spark: SparkSession) -> None:
     """Apply the runtime SQL settings to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # JSON objects may repeat a field
 
 
 def work_dir(spark: SparkSession) -> str:

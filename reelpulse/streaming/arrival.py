@@ -1,17 +1,19 @@
 """Arrival-order decoding of a live topic: redeliveries and stream time.
 
-A topic partition is consumed in offset order.  Per partition the only state
-kept is the highest offset seen and the greatest accepted event time, so:
+Per topic partition the state kept is the ranges of offsets seen and the
+greatest accepted event time, so:
 
-* a record whose offset is at or below the highest offset already seen is a
-  redelivered copy and is dropped (copies within one micro-batch collapse);
+* a record whose offset was seen before is a redelivered copy and is dropped
+  (copies within one micro-batch collapse); files may arrive in any order, and
+  a gap that they leave stays open until its records come;
 * each record's stream time is the greatest ts among accepted records of its
-  partition up to its own offset, which decides zero-grace lateness exactly.
+  partition that arrived before it, in offset order within a micro-batch, which
+  decides zero-grace lateness exactly.
 
 This is ``applyInPandasWithState`` grouped by topic partition.  A group holds
 one partition's records of one micro-batch, so its size is bounded by the
 trigger's batch limit (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``),
-and the state is two numbers per partition.
+and the state is one range per partition once no gaps are left.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from reelpulse.functions.time_windows import window_end
 from reelpulse.sources import topics
 
-STATE_SCHEMA = "high_seq long, high_us long"
+STATE_SCHEMA = "seen string, high_us long"  # seen: first-last, ... offsets
 NO_TIME = np.iinfo(np.int64).min
 
 
@@ -35,10 +37,14 @@ def _order_records_fn():
 
     def order_records(key, batches, state):
         pdf = pd.concat(list(batches), ignore_index=True)
-        high_seq, high_us = (state.get if state.exists else (None, None))
+        seen, high_us = (state.get if state.exists else ("", None))
+        ranges = np.array([part.split("-") for part in seen.split(",") if part], dtype=np.int64).reshape(-1, 2)
         pdf = pdf.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
-        if high_seq is not None:
-            pdf = pdf[pdf["seq"] > high_seq]
+        seq = pdf["seq"].to_numpy(dtype=np.int64)
+        if len(ranges):
+            at = np.searchsorted(ranges[:, 0], seq, side="right") - 1
+            pdf = pdf[(at < 0) | (seq > ranges[at, 1])]
+            seq = pdf["seq"].to_numpy(dtype=np.int64)
         if len(pdf) == 0:
             return
         accepted = pdf["reason"].isna().to_numpy()
@@ -47,7 +53,10 @@ def _order_records_fn():
         if high_us is not None:
             clock = np.maximum(clock, high_us)
         new_high_us = int(clock[-1]) if clock[-1] != no_time else high_us
-        state.update((int(pdf["seq"].iloc[-1]), new_high_us))
+        lows, highs = np.sort(np.concatenate((ranges[:, 0], seq))), np.sort(np.concatenate((ranges[:, 1], seq)))
+        gaps = lows[1:] > highs[:-1] + 1  # ranges never overlap, so both ends sort alike
+        lows, highs = lows[np.append(True, gaps)], highs[np.append(gaps, True)]
+        state.update((",".join(f"{low}-{high}" for low, high in zip(lows, highs)), new_high_us))
         yield pdf.assign(stream_us=clock)
 
     return order_records

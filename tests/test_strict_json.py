@@ -63,6 +63,9 @@ VIEW_PAYLOADS = [
     '{"_id":4,"title":"B","view_category":"half"}{"x":1}',
     '  {"_id":5, "title": "C", "view_category": "start_only", "extra": {"a": [1, 2]}}  ',
     '{"_id":6,"title":"D","view_category":"half","n":NaN}',
+    '{"_id":1,"title":"A","view_category":"half"},0]',
+    '{"_id":1,"title":"A","view_category":"half"},0] and more',
+    '{"_id":1,"title":"A","view_category":"half","x":1,"x":2}',
 ]
 
 LIKE_PAYLOADS = [

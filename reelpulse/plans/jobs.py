@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelpulse.operators import (engagement, heavy_hitters, lateness, leaderboards, quality,
+from reelpulse.operators import (audience, engagement, heavy_hitters, lateness, leaderboards, quality,
                                  ratings, reports)
 from reelpulse import schemas
 from reelpulse.plans import refresh, tables
@@ -256,3 +256,19 @@ def batch_audience_refresh(spark: SparkSession, tables_dir: str, k: int = 10,
     records.
     """
     return refresh.run(spark, tables_dir, out_dir or run_dir(spark, "audience"), k)
+
+
+# ---------------------------------------------------------------- joined and folded results
+
+
+def movie_audience_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All movies of the catalog, the views and the likes in one table."""
+    views, likes = tables.written_views(spark, tables_dir), tables.written_likes(spark, tables_dir)
+    return audience.movie_audience(catalog_scan(spark, tables_dir), views, likes,
+                                   ratings.views_likes_interval_join(views, likes))
+
+
+def result_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The window results' update log folded into one table, written and read back."""
+    log, finished = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("window_log", "window_batches"))
+    return tables.written(spark, audience.compact_log(log, finished), "window_results")

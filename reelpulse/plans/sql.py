@@ -445,6 +445,29 @@ INPUT_QUALITY_SUMMARY_SQL = (_quality_sql("views", "view_records", VIEWS_CTE) +
                              + _quality_sql("likes", "like_records", LIKES_CTE))
 
 
+RESULT_TABLE_COMPACTION_SQL = """
+WITH counting AS (SELECT * FROM window_log WHERE batch_id IN (SELECT batch_id FROM window_batches)),
+newest AS (SELECT *, row_number() OVER (PARTITION BY _id, window_start ORDER BY batch_id DESC) AS n,
+                  count(*) OVER (PARTITION BY _id, window_start) AS log_rows FROM counting)
+SELECT _id, window_start, batch_id, title, start_only, half, "full", log_rows FROM newest WHERE n = 1"""
+
+MOVIE_AUDIENCE_TABLE_SQL = f"""WITH movies_ AS (WITH {CATALOG_CTE} SELECT * FROM movies),
+pairs_ AS (WITH {PAIRS_CTE} SELECT * FROM pairs),
+views_ AS (WITH {VIEWS_CTE} SELECT * FROM accepted),
+likes_ AS (WITH {LIKES_CTE} SELECT * FROM accepted),
+ids AS (SELECT _id FROM movies_ UNION SELECT _id FROM views_ UNION SELECT _id FROM likes_)
+SELECT _id,
+  (SELECT title FROM movies_ m WHERE m._id = ids._id ORDER BY line_no DESC LIMIT 1) AS catalog_title,
+  (SELECT adult FROM movies_ m WHERE m._id = ids._id ORDER BY line_no DESC LIMIT 1) AS adult,
+  (SELECT title FROM views_ v WHERE v._id = ids._id ORDER BY ts DESC, partition DESC, seq DESC LIMIT 1) AS viewed_title,
+  (SELECT count(*) FROM views_ v WHERE v._id = ids._id) AS views,
+  (SELECT count(*) FROM views_ v WHERE v._id = ids._id AND view_category = 'full') AS full_views,
+  (SELECT count(*) FROM likes_ l WHERE l._id = ids._id) AS likes,
+  (SELECT count(*) FROM pairs_ p WHERE p._id = ids._id) AS pairs,
+  (SELECT avg(score) FROM pairs_ p WHERE p._id = ids._id) AS score
+FROM ids"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL can state exactly."""
     return {
@@ -481,4 +504,6 @@ def reference_sql() -> dict[str, str]:
         "request_status": REQUEST_STATUS_SQL,
         "input_quality_summary": INPUT_QUALITY_SUMMARY_SQL,
         "answer_leaderboard_requests": ANSWER_LEADERBOARD_REQUESTS_SQL,
+        "result_table_compaction": RESULT_TABLE_COMPACTION_SQL,
+        "movie_audience_table": MOVIE_AUDIENCE_TABLE_SQL,
     }

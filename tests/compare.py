@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("view_records", "like_records", "catalog_lines", "api_requests")
+TABLES = ("view_records", "like_records", "catalog_lines", "api_requests", "window_log", "window_batches")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

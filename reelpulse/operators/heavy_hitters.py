@@ -1,111 +1,47 @@
-"""Approximate most-viewed titles from bounded-memory Misra-Gries summaries.
+"""Approximate most-viewed titles from bounded-memory summaries.
 
-Each Spark partition folds its titles into a summary of at most ``m``
-counters: per Arrow batch the exact counts are added, and whenever more than
-``m`` counters exist the (m+1)-th largest value is subtracted from all of
-them and non-positive ones are dropped (that amount, the partition's *cut*,
-is recorded).  Summaries merge by adding counters and cutting once more
-globally.  A title's merged counter underestimates its true count ``c`` by at
-most ``D``, the sum of all cuts.  Every cut of size x removes at least
-``(m+1) x`` from the counted mass, so ``D <= N/(m+1)`` for ``N`` views.
-Reporting ``counter + D`` therefore gives ``c <= views <= c + D``; with
-``m = ceil(2/eps)`` that is within ``eps * N`` with room to spare, and any
-title whose count exceeds the k-th largest count by more than ``eps * N`` is
-returned.  The same merge folds a micro-batch's summaries into a running
-summary, so an unbounded stream keeps at most ``m`` counters.
+A summary is Spark's frequent-items sketch: it tracks a fixed number of titles
+however many views it has seen, and summaries of parts merge into one of the
+same size.  So a table needs one partial aggregation, and an unbounded stream
+keeps a single row.
 
-Memory per task is ``m`` counters plus one Arrow batch, whatever the data
-size; the merge handles at most one row per distinct title.
+With n tracked titles an estimate exceeds the true count by less than 3.5 / n of
+all views.  `tracked_titles` takes twice what the allowed error asks for, so that
+every title that must be on the board also stands out from the error.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-SUMMARY_SCHEMA = "title string, counter long, cut long"
 
-
-def _summarize(m: int):
-    def fold(batches):
-        counters = pd.Series(dtype="int64")
-        cut_total = 0
-        for pdf in batches:
-            counters = counters.add(pdf["title"].value_counts(), fill_value=0).astype("int64")
-            if len(counters) > m:
-                cut = int(counters.nlargest(m + 1).iloc[-1])
-                counters = counters[counters > cut] - cut
-                cut_total += cut
-        titles = list(counters.index)
-        values = [int(v) for v in counters.values]
-        if not titles:
-            titles, values = [None], [0]
-        cuts = [cut_total] + [0] * (len(titles) - 1)
-        yield pd.DataFrame({"title": titles, "counter": values, "cut": cuts})
-    return fold
-
-
-def summary_size(epsilon: float) -> int:
-    """Counters per summary for an error of at most ``epsilon * N``."""
+def tracked_titles(epsilon: float) -> int:
+    """Titles to track for an error of at most ``epsilon`` times all views."""
     if not 0 < epsilon < 1:
         raise ValueError("epsilon must lie between 0 and 1")
-    return max(1, math.ceil(2 / epsilon))
-
-
-def partition_summaries(titles: DataFrame, m: int) -> DataFrame:
-    """One Misra-Gries summary per Spark partition: rows (title, counter, cut).
+    return math.ceil(7 / epsilon)
 
-    The partition's total cut rides on one of its rows (a null title when
-    the summary is empty).
-    """
-    return titles.select("title").mapInPandas(_summarize(m), SUMMARY_SCHEMA)
 
+def summarize(views: DataFrame, epsilon: float) -> DataFrame:
+    """One row with the summary of all titles."""
+    return views.select(F.expr(f"approx_top_k_accumulate(title, {tracked_titles(epsilon)})").alias("summary"))
 
-def merge_summaries(rows: DataFrame, m: int) -> DataFrame:
-    """Merge summary rows into one summary of at most ``m`` counters.
 
-    Counters add per title; when more than ``m`` remain, the (m+1)-th
-    largest is subtracted from all and non-positive ones are dropped.  The
-    result holds one row per kept title (cut 0) and one row with a null
-    title whose ``cut`` is the total of all cuts so far.  The merged table
-    has at most one row per distinct title, so the two whole-table windows
-    that find the total cut and the (m+1)-th largest counter stay bounded.
-    """
-    merged = rows.groupBy("title").agg(F.sum("counter").alias("counter"),
-                                       F.sum("cut").alias("cut"))
-    everything = Window.partitionBy(F.lit(0))
-    by_size = everything.orderBy(F.col("counter").desc(), F.col("title").asc_nulls_last())
-    ranked = merged.select(
-        "title", "counter",
-        F.sum("cut").over(everything).alias("cuts"),
-        F.row_number().over(by_size).alias("position"))
-    cut_row = F.when((F.col("position") == m + 1) & F.col("title").isNotNull(), F.col("counter"))
-    with_cut = ranked.select(
-        "*", F.coalesce(F.max(cut_row).over(everything), F.lit(0)).alias("global_cut"))
-    kept = with_cut.where(F.col("title").isNotNull()).select(
-        "title", (F.col("counter") - F.col("global_cut")).alias("counter"),
-        F.lit(0).cast("bigint").alias("cut")).where(F.col("counter") > 0)
-    total = with_cut.groupBy().agg(
-        F.lit(None).cast("string").alias("title"), F.lit(0).cast("bigint").alias("counter"),
-        (F.coalesce(F.max("cuts"), F.lit(0)) + F.coalesce(F.max("global_cut"), F.lit(0)))
-        .cast("bigint").alias("cut"))
-    return kept.unionByName(total)
+def merge(summaries: DataFrame, epsilon: float) -> DataFrame:
+    """One row with the summary of all that the given ones saw."""
+    return summaries.select(F.expr(f"approx_top_k_combine(summary, {tracked_titles(epsilon)})").alias("summary"))
 
 
-def top_from_summary(summary: DataFrame, k: int) -> DataFrame:
-    """At most k rows: rank, title and views = counter + total cut."""
-    slack = summary.select(F.coalesce(F.sum("cut"), F.lit(0))).scalar()
-    estimates = summary.where(F.col("title").isNotNull())
-    order = [F.col("counter").desc(), F.col("title").asc()]
-    best = estimates.orderBy(*order).limit(k)
-    return best.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        "title", (F.col("counter") + slack).cast("bigint").alias("views"))
+def top_from_summary(summary: DataFrame, k: int, tracked: int) -> DataFrame:
+    """The board of a summary that tracks so many titles; at most k rows: rank, title, views."""
+    found = summary.select(F.inline(F.expr(f"approx_top_k_estimate(summary, {tracked})")))
+    order = [F.col("views").desc(), F.col("title").asc()]
+    best = found.select(F.col("item").alias("title"), F.col("count").alias("views")).orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "title", "views")
 
 
 def approx_best_by_views(views: DataFrame, k: int = 10, epsilon: float = 0.001) -> DataFrame:
     """At most k rows: rank, title, views (an overestimate within epsilon * N)."""
-    m = summary_size(epsilon)
-    return top_from_summary(merge_summaries(partition_summaries(views, m), m), k)
+    return top_from_summary(summarize(views, epsilon), k, tracked_titles(epsilon))

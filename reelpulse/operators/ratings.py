@@ -17,8 +17,9 @@ skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+SUM_TYPE = "decimal(30,12)"  # of exact score sums
 PAIR_COLUMNS = ["view_partition", "view_seq", "like_partition", "like_seq", "_id", "title",
                 "view_category", "score", "view_ts", "like_ts"]
 
@@ -53,25 +54,36 @@ def views_likes_interval_join(views: DataFrame, likes: DataFrame,
     return pairs.select(*PAIR_COLUMNS)
 
 
+def exact_score() -> Column:
+    """A score as a decimal, so that sums don't depend on the order of rows; 0 if too large for it."""
+    return F.when(F.abs("score") < 1e17, F.col("score")).otherwise(0.0).cast(SUM_TYPE)
+
+
+def huge_score() -> Column:
+    """A score too large for the decimal; 0 for all others."""
+    return F.when(F.abs("score") < 1e17, 0.0).otherwise(F.col("score"))
+
+
+def score_sums() -> list[Column]:
+    """Aggregates that `mean_scores` turns into the sum and mean of scores."""
+    return [F.sum(exact_score()).alias("exact_sum"), F.sum(huge_score()).alias("huge_sum"),
+            F.count(F.lit(1)).alias("score_count")]
+
+
+def mean_scores(sums: DataFrame) -> DataFrame:
+    """Per title: score_sum, score_count and score (the mean)."""
+    score_sum = F.col("exact_sum").cast("double") + F.col("huge_sum")
+    return sums.select("title", score_sum.alias("score_sum"), "score_count",
+                       (score_sum / F.col("score_count")).alias("score"))
+
+
 def mean_score_per_title(pairs: DataFrame) -> DataFrame:
     """Per view title: score_sum, score_count and score over the pairs.
 
     The sum is taken exactly in decimal arithmetic and then rounded to a
-    double, so it does not depend on the order rows arrive in, and equal
-    means stay equal when boards break ties by title.  Scores too large for
-    the decimal fall back to a double sum.
+    double, so equal means stay equal when boards break ties by title.
     """
-    dec = F.col("score").cast("decimal(30,12)")
-    stats = pairs.groupBy("title").agg(
-        F.sum(F.when(F.abs("score") < 1e17, dec)).alias("dec_sum"),
-        F.sum("score").alias("dbl_sum"),
-        F.max(F.abs("score")).alias("max_abs"),
-        F.count(F.lit(1)).alias("score_count"))
-    score_sum = F.when(F.col("max_abs") < 1e17, F.col("dec_sum").cast("double")) \
-        .otherwise(F.col("dbl_sum"))
-    return stats.select(
-        "title", score_sum.alias("score_sum"), "score_count",
-        (score_sum / F.col("score_count")).alias("score"))
+    return mean_scores(pairs.groupBy("title").agg(*score_sums()))
 
 
 def like_match_counts(likes: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, functions as F
 
 from reelpulse.functions.ids import parse_id_text
-from reelpulse.functions.time_windows import ceil_to_window, window_start
-from reelpulse.operators.engagement import counter_aggs, tumbling_stats
+from reelpulse.functions.time_windows import ceil_to_window, window_end
+from reelpulse.operators.engagement import tumbling_stats
 
 COUNTERS = ["start_only", "half", "full"]
 
@@ -41,98 +41,74 @@ def _seconds(n: float) -> Column:
     return F.make_dt_interval(secs=F.lit(float(n)))
 
 
-def kept_1m_windows(views: DataFrame, as_of: Column,
-                    retention_seconds: float | None = None) -> DataFrame:
-    """One-minute window rows over views up to ``as_of``, cut by retention."""
-    upto = views.where(F.col("ts") <= as_of)
-    windows = tumbling_stats(upto, 60)
-    if retention_seconds is None:
-        return windows
-    latest = upto.select(F.max("ts")).scalar()
-    return windows.where(F.col("window_end") > latest - _seconds(retention_seconds))
+def _per_movie(views: DataFrame, as_of, retention_seconds: float | None) -> DataFrame:
+    """Per movie with a kept one-minute window: its title and all counters of the report.
 
+    Everything comes from one aggregation of the one-minute windows.  Five-minute
+    windows consist of whole minutes, so those that start in the last 300 seconds
+    hold the minutes from that instant, rounded up to a window start, on.
+    """
+    at = resolve_as_of(views, as_of)
+    upto = views.where(F.col("ts") <= at)
+    start = F.col("window_start")
+    kept = F.lit(True)
+    if retention_seconds is not None:
+        kept = F.col("window_end") > upto.select(F.max("ts")).scalar() - _seconds(retention_seconds)
+    spans = {"p": kept, "m": kept & (start >= at - _seconds(60)),
+             "f": start >= ceil_to_window(at - _seconds(300), 300)}
+    return tumbling_stats(upto, 60).groupBy("_id").agg(
+        F.min_by("title", F.when(kept, start)).alias("title"), F.count_if(kept).alias("kept"),
+        *[F.sum(F.when(inside, F.col(c)).otherwise(0)).cast("bigint").alias(f"{span}_{c}")
+          for span, inside in spans.items() for c in COUNTERS]).where("kept > 0")
 
-def _bucket_sums(windows: DataFrame, lo: Column, hi: Column) -> list[Column]:
-    inside = (F.col("window_start") >= lo) & (F.col("window_start") <= hi)
-    return [F.sum(F.when(inside, F.col(c)).otherwise(F.lit(0))).cast("bigint").alias(c)
-            for c in COUNTERS]
+
+def _named(per_movie: DataFrame, span: str) -> DataFrame:
+    return per_movie.select("_id", *[F.col(f"{span}_{c}").alias(c) for c in COUNTERS])
 
 
 def past_rollup(views: DataFrame, as_of=None, retention_seconds: float | None = None) -> DataFrame:
     """Per movie, the counters summed over its kept one-minute windows."""
-    at = resolve_as_of(views, as_of)
-    kept = kept_1m_windows(views, at, retention_seconds)
-    return kept.groupBy("_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
+    return _named(_per_movie(views, as_of, retention_seconds), "p")
 
 
 def last_minute_stats(views: DataFrame, as_of=None,
                       retention_seconds: float | None = None) -> DataFrame:
     """Per movie with a kept window, counters of windows starting in the last minute."""
-    at = resolve_as_of(views, as_of)
-    kept = kept_1m_windows(views, at, retention_seconds)
-    return kept.groupBy("_id").agg(*_bucket_sums(kept, at - _seconds(60), at))
-
-
-def recent_5m_counters(views: DataFrame, as_of: Column) -> DataFrame:
-    """Per movie, counters of the five-minute windows starting in ``[as_of - 300 s, as_of]``.
-
-    Summing those windows equals counting their views, and a window starts at
-    or after ``L`` exactly when its views have ts at or after ``L`` rounded up
-    to a window start, so this reads only the last few minutes of views.
-    """
-    lo = ceil_to_window(as_of - _seconds(300), 300)
-    recent = views.where((F.col("ts") >= lo) & (F.col("ts") <= as_of))
-    return recent.groupBy("_id").agg(*counter_aggs())
+    return _named(_per_movie(views, as_of, retention_seconds), "m")
 
 
 def last_five_minutes_stats(views: DataFrame, as_of=None,
                             retention_seconds: float | None = None) -> DataFrame:
     """Per movie with a kept one-minute window, its last-five-minutes counters."""
-    at = resolve_as_of(views, as_of)
-    ids = kept_1m_windows(views, at, retention_seconds).select("_id").distinct()
-    recent = recent_5m_counters(views, at)
-    joined = ids.join(recent, "_id", "left")
-    return joined.select("_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                  for c in COUNTERS])
+    return _named(_per_movie(views, as_of, retention_seconds), "f")
 
 
 def report_title(views: DataFrame, as_of=None,
                  retention_seconds: float | None = None) -> DataFrame:
     """Per movie, the title of its oldest kept one-minute window."""
-    at = resolve_as_of(views, as_of)
-    kept = kept_1m_windows(views, at, retention_seconds)
-    return kept.groupBy("_id").agg(F.min_by("title", "window_start").alias("title"))
+    return _per_movie(views, as_of, retention_seconds).select("_id", "title")
 
 
 def _counters(prefix: str) -> Column:
     return F.struct(*[F.col(f"{prefix}{c}").cast("bigint").alias(c) for c in COUNTERS])
 
 
+def _report(per_movie: DataFrame) -> DataFrame:
+    return per_movie.select(
+        "_id", "title",
+        (F.col("p_start_only") + F.col("p_half") + F.col("p_full")).cast("bigint").alias("view_count"),
+        _counters("p_").alias("past"),
+        _counters("m_").alias("last_minute"),
+        _counters("f_").alias("last_five_minutes"))
+
+
 def movie_report(views: DataFrame, as_of=None,
                  retention_seconds: float | None = None) -> DataFrame:
     """For every movie with a kept window: title, view_count, past, last_minute, last_five_minutes.
 
-    One aggregation over the kept one-minute windows yields the title, the
-    lifetime counters and the last-minute counters; the last-five-minutes
-    counters come from the recent views only and join on ``_id``.
     ``view_count`` is the sum of the three ``past`` counters.
     """
-    at = resolve_as_of(views, as_of)
-    kept = kept_1m_windows(views, at, retention_seconds)
-    inside = (F.col("window_start") >= at - _seconds(60)) & (F.col("window_start") <= at)
-    per_movie = kept.groupBy("_id").agg(
-        F.min_by("title", "window_start").alias("title"),
-        *[F.sum(c).alias(f"p_{c}") for c in COUNTERS],
-        *[F.sum(F.when(inside, F.col(c)).otherwise(F.lit(0))).alias(f"m_{c}") for c in COUNTERS])
-    recent = recent_5m_counters(views, at).select(
-        "_id", *[F.col(c).alias(f"f_{c}") for c in COUNTERS])
-    joined = per_movie.join(recent, "_id", "left").fillna(0, [f"f_{c}" for c in COUNTERS])
-    return joined.select(
-        "_id", "title",
-        (F.col("p_start_only") + F.col("p_half") + F.col("p_full")).cast("bigint").alias("view_count"),
-        _counters("p_").alias("past"),
-        _counters("m_").alias("last_minute"),
-        _counters("f_").alias("last_five_minutes"))
+    return _report(_per_movie(views, as_of, retention_seconds))
 
 
 def movie_lookup(views: DataFrame, id_text: str) -> DataFrame:
@@ -141,25 +117,25 @@ def movie_lookup(views: DataFrame, id_text: str) -> DataFrame:
     return tumbling_stats(views.where(F.col("_id") == F.lit(movie_id)), 60)
 
 
+def in_window_range(rows: DataFrame, size_seconds: int, lo=None, hi=None) -> DataFrame:
+    """Rows whose ts lies in a window of ``size_seconds`` that starts in ``[lo, hi]``; None is no bound."""
+    if size_seconds not in (60, 300):
+        raise ValueError("size must be 60 or 300 seconds")
+    if lo is not None:
+        rows = rows.where(F.col("ts") >= ceil_to_window(F.lit(lo).cast("timestamp"), size_seconds))
+    if hi is not None:
+        rows = rows.where(F.col("ts") < window_end(F.lit(hi).cast("timestamp"), size_seconds))
+    return rows
+
+
 def window_range_fetch(views: DataFrame, id_text: str, size_seconds: int,
-                       lo, hi) -> DataFrame:
+                       lo=None, hi=None) -> DataFrame:
     """One movie's windows of ``size_seconds`` whose start lies in ``[lo, hi]``.
 
-    Selection is by window start only.  The range also bounds the views read:
-    a window starting in ``[lo, hi]`` holds only views with ts from ``lo``
-    rounded up to a window start up to the end of the window starting at
-    ``hi``.
+    Selection is by window start only, so the window that starts at ``hi`` is whole.
     """
-    if size_seconds not in (60, 300):
-        raise ValueError("size must be 60 or 300 seconds")
-    movie_id = parse_id_text(id_text)
-    lo_c, hi_c = F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")
-    first = ceil_to_window(lo_c, size_seconds)
-    last_end = window_start(hi_c, size_seconds) + _seconds(size_seconds)
-    chosen = views.where((F.col("_id") == F.lit(movie_id))
-                         & (F.col("ts") >= first) & (F.col("ts") < last_end))
-    windows = tumbling_stats(chosen, size_seconds)
-    return windows.where((F.col("window_start") >= lo_c) & (F.col("window_start") <= hi_c))
+    chosen = views.where(F.col("_id") == F.lit(parse_id_text(id_text)))
+    return tumbling_stats(in_window_range(chosen, size_seconds, lo, hi), size_seconds)
 
 
 def movie_report_from_windows(minute_windows: DataFrame, five_minute_windows: DataFrame,
@@ -187,9 +163,4 @@ def movie_report_from_windows(minute_windows: DataFrame, five_minute_windows: Da
         (F.col("window_start") >= as_of - _seconds(300)) & (F.col("window_start") <= as_of)) \
         .groupBy("_id").agg(*[F.sum(c).alias(f"f_{c}") for c in COUNTERS])
     joined = per_movie.join(recent, "_id", "left").fillna(0, [f"f_{c}" for c in COUNTERS])
-    return joined.select(
-        "_id", "title",
-        (F.col("p_start_only") + F.col("p_half") + F.col("p_full")).cast("bigint").alias("view_count"),
-        _counters("p_").alias("past"),
-        _counters("m_").alias("last_minute"),
-        _counters("f_").alias("last_five_minutes"))
+    return _report(joined)

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from reelpulse.functions.ids import id_value, is_decimal_text
 from reelpulse.functions.time_windows import window_start
 from reelpulse.operators.engagement import tumbling_stats
+from reelpulse.operators.ratings import SUM_TYPE, exact_score, huge_score
 
 MOVIE_PATH = r"^/movies/([^/]+)$"
 # The four leaderboard routes, matched exactly and case-sensitively.
@@ -44,7 +45,6 @@ BOARD_PATHS = {
 COUNTERS = ["start_only", "half", "full"]
 MINUTES_PER_BLOCK = 1440
 # Scores are summed exactly in decimal, as in the batch mean score.
-SUM_TYPE = "decimal(30,12)"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -206,29 +206,31 @@ def answer_movie_requests(requests: DataFrame, views: DataFrame) -> DataFrame:
 #
 # A board at time t ranks every title by its value at t.  Time is cut into
 # chunks.  Inside chunk j only the titles touched in that chunk change value,
-# so a title untouched in chunk j that is outside the first (k + T_j) titles
-# at the chunk start (T_j titles touched in the chunk) can never reach the
-# first k: at least k untouched titles stay ahead of it.  Each request is
-# therefore ranked over a bounded candidate set: the first and last
-# (k + T_j) titles at its chunk's start plus the titles touched in the chunk,
-# valued at t.  Values at chunk starts are running sums per title over
+# and the order of the others stays as it was at the chunk's start.  Each
+# request is therefore ranked over a bounded candidate set: the first and last
+# k untouched titles plus the titles touched in the chunk, valued at t.  Values at chunk starts are running sums per title over
 # chunks; values at t add the touched titles' events up to t, as a running
 # sum over each (title, chunk) group ordered by time.
 
 
 def _board_events(views: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Value events: (metric, title, at, s, n); value = n for views, s/n for scores."""
+    """Value events: (metric, title, at, s, h, n); value = n for views, (s + h)/n for scores.
+
+    s sums scores exactly; h sums those too large for that.
+    """
     view_events = views.select(F.lit("views").alias("metric"), "title", F.col("ts").alias("at"),
-                               F.lit(0).cast(SUM_TYPE).alias("s"), F.lit(1).cast("bigint").alias("n"))
+                               F.lit(0).cast(SUM_TYPE).alias("s"), F.lit(0.0).alias("h"),
+                               F.lit(1).cast("bigint").alias("n"))
     pair_events = pairs.select(F.lit("score").alias("metric"), "title",
                                F.greatest("view_ts", "like_ts").alias("at"),
-                               F.col("score").cast(SUM_TYPE).alias("s"),
+                               exact_score().alias("s"), huge_score().alias("h"),
                                F.lit(1).cast("bigint").alias("n"))
     return view_events.unionByName(pair_events)
 
 
-def _value(s: Column, n: Column, metric: Column) -> Column:
-    return F.when(metric == "views", n.cast("double")).otherwise(s.cast("double") / n)
+def _value() -> Column:
+    return F.when(F.col("metric") == "views", F.col("cum_n").cast("double")) \
+        .otherwise((F.col("cum_s").cast("double") + F.col("cum_h")) / F.col("cum_n"))
 
 
 def answer_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: DataFrame,
@@ -255,19 +257,20 @@ def answer_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: Da
 
     # Per (metric, title, chunk): increments, then totals through each chunk.
     per_chunk = events.groupBy("metric", "title", "chunk").agg(
-        F.sum("s").alias("inc_s"), F.sum("n").alias("inc_n"))
+        F.sum("s").alias("inc_s"), F.sum("h").alias("inc_h"), F.sum("n").alias("inc_n"))
     through = Window.partitionBy("metric", "title").orderBy("chunk") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nxt = Window.partitionBy("metric", "title").orderBy("chunk")
     totals = per_chunk.select(
         "metric", "title", "chunk",
-        F.sum("inc_s").over(through).alias("cum_s"), F.sum("inc_n").over(through).alias("cum_n"),
+        F.sum("inc_s").over(through).alias("cum_s"), F.sum("inc_h").over(through).alias("cum_h"),
+        F.sum("inc_n").over(through).alias("cum_n"),
         F.lead("chunk").over(nxt).alias("next_chunk"))
     last_asked = asks.select(F.max("chunk")).scalar()
     # Value at the start of every later chunk up to the next change, kept only
     # for chunks that some request falls in.
     carried = totals.select(
-        "metric", "title", "cum_s", "cum_n",
+        "metric", "title", "cum_s", "cum_h", "cum_n",
         F.explode(F.sequence(F.col("chunk") + 1,
                              F.coalesce(F.col("next_chunk"), F.greatest(F.col("chunk") + 1,
                                                                          last_asked)))).alias("chunk"))
@@ -275,48 +278,49 @@ def answer_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: Da
 
     touched = per_chunk.select("metric", "title", "chunk").join(asked_chunks, ["metric", "chunk"],
                                                                 "left_semi")
-    touched_count = touched.groupBy("metric", "chunk").agg(F.count(F.lit(1)).alias("t_j"))
 
-    # First and last (k + T_j) untouched titles at each asked chunk start.
+    # First and last k untouched titles at each asked chunk start.
     untouched = at_start.join(touched, ["metric", "chunk", "title"], "left_anti") \
-        .join(touched_count, ["metric", "chunk"], "left") \
-        .withColumn("value", _value(F.col("cum_s"), F.col("cum_n"), F.col("metric")))
-    limit = F.lit(k) + F.coalesce(F.col("t_j"), F.lit(0))
+        .withColumn("value", _value())
     hi = Window.partitionBy("metric", "chunk").orderBy(F.col("value").desc(), F.col("title"))
     lo = Window.partitionBy("metric", "chunk").orderBy(F.col("value").asc(), F.col("title"))
     heads = untouched.select("*", F.row_number().over(hi).alias("r_hi"),
                              F.row_number().over(lo).alias("r_lo")) \
-        .where((F.col("r_hi") <= limit) | (F.col("r_lo") <= limit)) \
-        .select("metric", "chunk", "title", "cum_s", "cum_n")
+        .where((F.col("r_hi") <= k) | (F.col("r_lo") <= k)) \
+        .select("metric", "chunk", "title", "cum_s", "cum_h", "cum_n")
     stable = asks.join(heads, ["metric", "chunk"]).select(
-        "request_id", "board", "descending", "metric", "title", "cum_s", "cum_n")
+        "request_id", "board", "descending", "metric", "title", "cum_s", "cum_h", "cum_n")
 
     # Touched titles valued at each request's time: start value plus the
     # chunk's events up to t, via a running sum over events and probes.
     start_of_touched = touched.join(at_start, ["metric", "chunk", "title"], "left").select(
         "metric", "chunk", "title", F.coalesce("cum_s", F.lit(0).cast(SUM_TYPE)).alias("base_s"),
+        F.coalesce("cum_h", F.lit(0.0)).alias("base_h"),
         F.coalesce("cum_n", F.lit(0)).alias("base_n"))
     probes = asks.join(start_of_touched, ["metric", "chunk"])
     rows = events.join(asked_chunks, ["metric", "chunk"], "left_semi").select(
-        "metric", "chunk", "title", "at", F.lit(0).alias("kind"), "s", "n",
+        "metric", "chunk", "title", "at", F.lit(0).alias("kind"), "s", "h", "n",
         F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("string").alias("board"),
         F.lit(None).cast("boolean").alias("descending"),
-        F.lit(None).cast(SUM_TYPE).alias("base_s"), F.lit(None).cast("bigint").alias("base_n")
+        F.lit(None).cast(SUM_TYPE).alias("base_s"), F.lit(None).cast("double").alias("base_h"),
+        F.lit(None).cast("bigint").alias("base_n")
     ).unionByName(probes.select(
         "metric", "chunk", "title", F.col("received_at").alias("at"), F.lit(1).alias("kind"),
-        F.lit(0).cast(SUM_TYPE).alias("s"), F.lit(0).cast("bigint").alias("n"),
-        "request_id", "board", "descending", "base_s", "base_n"))
+        F.lit(0).cast(SUM_TYPE).alias("s"), F.lit(0.0).alias("h"), F.lit(0).cast("bigint").alias("n"),
+        "request_id", "board", "descending", "base_s", "base_h", "base_n"))
     upto = Window.partitionBy("metric", "chunk", "title").orderBy("at", "kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     moving = rows.select(
-        "*", F.sum("s").over(upto).alias("run_s"), F.sum("n").over(upto).alias("run_n")) \
+        "*", F.sum("s").over(upto).alias("run_s"), F.sum("h").over(upto).alias("run_h"),
+        F.sum("n").over(upto).alias("run_n")) \
         .where(F.col("kind") == 1).select(
             "request_id", "board", "descending", "metric", "title",
             (F.col("base_s") + F.col("run_s")).alias("cum_s"),
+            (F.col("base_h") + F.col("run_h")).alias("cum_h"),
             (F.col("base_n") + F.col("run_n")).alias("cum_n"))
 
     candidates = stable.unionByName(moving).where(F.col("cum_n") > 0) \
-        .withColumn("value", _value(F.col("cum_s"), F.col("cum_n"), F.col("metric")))
+        .withColumn("value", _value())
     order_desc = Window.partitionBy("request_id").orderBy(F.col("value").desc(), F.col("title"))
     order_asc = Window.partitionBy("request_id").orderBy(F.col("value").asc(), F.col("title"))
     ranked = candidates.select(

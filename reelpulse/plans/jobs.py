@@ -7,8 +7,9 @@ sinks), which it does before returning the written table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from reelpulse.functions.ids import parse_id_text
 from reelpulse.operators import (audience, engagement, heavy_hitters, lateness, leaderboards, quality,
                                  ratings, reports)
 from reelpulse import schemas
@@ -48,7 +49,10 @@ def like_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.catalog_scan(tables.catalog_lines(spark, tables_dir))
+    """The catalog's movies; lines that fail are written to their own table."""
+    lines = tables.catalog_lines(spark, tables_dir)
+    catalog.catalog_rejects(lines).write.parquet(run_dir(spark, "catalog_rejects"))
+    return catalog.catalog_scan(lines)
 
 
 def catalog_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +60,7 @@ def catalog_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_head(spark: SparkSession, tables_dir: str, n: int = 400) -> DataFrame:
-    return catalog.catalog_head(catalog_scan(spark, tables_dir), n)
+    return catalog.catalog_head(catalog.catalog_scan(tables.catalog_lines(spark, tables_dir)), n)
 
 
 def events_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,19 +113,19 @@ def shared_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_event_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.late_event_drop(tables.written_views(spark, tables_dir))
+    return lateness.late_event_drop(tables.views(spark, tables_dir))
 
 
 def exact_replay_1m_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.exact_replay_stats(tables.written_views(spark, tables_dir), 60)
+    return lateness.exact_replay_stats(tables.views(spark, tables_dir), 60)
 
 
 def exact_replay_5m_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.exact_replay_stats(tables.written_views(spark, tables_dir), 300)
+    return lateness.exact_replay_stats(tables.views(spark, tables_dir), 300)
 
 
 def late_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lateness.late_view_counts(tables.written_views(spark, tables_dir))
+    return lateness.late_view_counts(tables.views(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- ratings
@@ -137,7 +141,7 @@ def mean_score_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def like_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    likes = tables.written_likes(spark, tables_dir)
+    likes = tables.likes(spark, tables_dir)
     pairs = ratings.views_likes_interval_join(tables.views(spark, tables_dir), likes)
     return ratings.like_match_counts(likes, pairs)
 
@@ -168,55 +172,57 @@ def worst_by_score(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 # ---------------------------------------------------------------- reports
 
 
+def _until_now(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Column]:
+    """All views, and the time of the newest one, which reports are made for."""
+    records = tables.view_records(spark, tables_dir)
+    return topics.views_source(records, mode="drop"), topics.newest_view_time(records)
+
+
 def past_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.past_rollup(tables.written_views(spark, tables_dir))
+    return reports.past_rollup(*_until_now(spark, tables_dir))
 
 
 def last_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.last_minute_stats(tables.written_views(spark, tables_dir))
+    return reports.last_minute_stats(*_until_now(spark, tables_dir))
 
 
 def last_five_minutes_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.last_five_minutes_stats(tables.written_views(spark, tables_dir))
+    return reports.last_five_minutes_stats(*_until_now(spark, tables_dir))
 
 
 def report_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.report_title(tables.written_views(spark, tables_dir))
+    return reports.report_title(*_until_now(spark, tables_dir))
 
 
 def movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.movie_report(tables.written_views(spark, tables_dir))
+    return reports.movie_report(*_until_now(spark, tables_dir))
 
 
-def most_viewed_id(views: DataFrame) -> int | None:
-    """The id with the most accepted views (smallest id on ties)."""
-    row = (views.groupBy("_id").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("_id").asc()).select("_id").first())
-    return None if row is None else int(row["_id"])
+def _busiest_id(records: DataFrame) -> str:
+    """The id that most record keys name (the smallest on ties), read from the keys alone."""
+    row = (records.where(F.col("key").rlike(r"\A[0-9]{1,18}\z")).groupBy("key").count()
+           .orderBy(F.col("count").desc(), F.col("key").cast("bigint")).first())
+    return "0" if row is None else row["key"]
 
 
 def movie_lookup(spark: SparkSession, tables_dir: str, id_text: str | None = None) -> DataFrame:
-    """Window rows of one movie; by default the most-viewed one."""
-    views = tables.written_views(spark, tables_dir)
-    if id_text is None:
-        found = most_viewed_id(views)
-        id_text = "0" if found is None else str(found)
+    """Window rows of one movie; by default the one that most records are keyed by."""
+    records = tables.view_records(spark, tables_dir)
+    id_text = _busiest_id(records) if id_text is None else id_text
+    views = topics.views_source(topics.records_of_movie(records, parse_id_text(id_text)), mode="drop")
     return reports.movie_lookup(views, id_text)
 
 
 def window_range_fetch(spark: SparkSession, tables_dir: str, id_text: str | None = None,
                        size_seconds: int = 60, lo=None, hi=None) -> DataFrame:
-    """One movie's windows starting in ``[lo, hi]``; defaults to the most-viewed
-    movie and the whole span of the views."""
-    views = tables.written_views(spark, tables_dir)
-    if id_text is None:
-        found = most_viewed_id(views)
-        id_text = "0" if found is None else str(found)
-    if lo is None or hi is None:
-        span = views.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-        lo = span["lo"] if lo is None else lo
-        hi = span["hi"] if hi is None else hi
-    return reports.window_range_fetch(views, id_text, size_seconds, lo, hi)
+    """One movie's windows starting in ``[lo, hi]``; by default the busiest movie and no bounds.
+
+    The records are cut to the range by their stored time before anything is decoded.
+    """
+    records = tables.view_records(spark, tables_dir)
+    id_text = _busiest_id(records) if id_text is None else id_text
+    chosen = reports.in_window_range(topics.records_of_movie(records, parse_id_text(id_text)), size_seconds, lo, hi)
+    return reports.window_range_fetch(topics.views_source(chosen, mode="drop"), id_text, size_seconds, lo, hi)
 
 
 def approx_best_by_views(spark: SparkSession, tables_dir: str, k: int = 10,
@@ -230,18 +236,18 @@ def approx_best_by_views(spark: SparkSession, tables_dir: str, k: int = 10,
 
 def results_json_export(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Reports and the four boards as JSON documents written to a folder, read back."""
-    views = tables.written_views(spark, tables_dir)
-    likes = tables.written_likes(spark, tables_dir)
-    per_title = leaderboards.views_per_title(views)
-    scores = ratings.mean_score_per_title(ratings.views_likes_interval_join(views, likes))
-    boards = {
-        "best/score": (leaderboards.best_by_score(scores, k), "score"),
-        "best/views": (leaderboards.best_by_views(per_title, k), "views"),
-        "worst/score": (leaderboards.worst_by_score(scores, k), "score"),
-        "worst/views": (leaderboards.worst_by_views(per_title, k), "views"),
-    }
     out = run_dir(spark, "documents")
-    sinks.write_documents(sinks.json_documents(reports.movie_report(views), boards), out)
+    with tables.staged(tables.views(spark, tables_dir), "typed_views") as views:
+        per_title = leaderboards.views_per_title(views)
+        scores = ratings.mean_score_per_title(
+            ratings.views_likes_interval_join(views, tables.likes(spark, tables_dir)))
+        boards = {
+            "best/score": (leaderboards.best_by_score(scores, k), "score"),
+            "best/views": (leaderboards.best_by_views(per_title, k), "views"),
+            "worst/score": (leaderboards.worst_by_score(scores, k), "score"),
+            "worst/views": (leaderboards.worst_by_views(per_title, k), "views"),
+        }
+        sinks.write_documents(sinks.json_documents(reports.movie_report(views), boards), out)
     return spark.read.schema("name string, doc string").json(out)
 
 
@@ -264,7 +270,7 @@ def batch_audience_refresh(spark: SparkSession, tables_dir: str, k: int = 10,
 def movie_audience_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All movies of the catalog, the views and the likes in one table."""
     views, likes = tables.written_views(spark, tables_dir), tables.written_likes(spark, tables_dir)
-    return audience.movie_audience(catalog_scan(spark, tables_dir), views, likes,
+    return audience.movie_audience(catalog.catalog_scan(tables.catalog_lines(spark, tables_dir)), views, likes,
                                    ratings.views_likes_interval_join(views, likes))
 
 

@@ -8,9 +8,12 @@ jobs write them aside).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.session import prepare, run_dir
+from reelpulse.session import hadoop_path, prepare, run_dir
 from reelpulse.sources import records as rec
 from reelpulse.sources import topics
 
@@ -55,7 +58,20 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a written table that is removed at the end of the block."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        files, folder = hadoop_path(spark, path)
+        files.delete(folder, True)
 
 
 def written_views(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,12 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it takes it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder path under the work folder for one run."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"

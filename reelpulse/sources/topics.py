@@ -88,6 +88,29 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(~_is_accepted()).select(*REJECT_COLUMNS)
 
 
+def newest_view_time(records: DataFrame) -> Column:
+    """The greatest ts of an accepted view, as a literal; null if there is none.
+
+    Looks at the last stored hour first, and further back only while nothing in
+    there is accepted, so few payloads are parsed.
+    """
+    us = F.unix_micros("ts")
+    first, last = records.agg(F.min(us), F.max(us)).first()
+    newest, span = None, 3_600_000_000
+    while last is not None and newest is None:
+        recent = decode_views(records.where(F.col("ts") >= F.timestamp_micros(F.lit(last - span))))
+        newest = recent.agg(F.max(F.when(F.col("accepted"), us))).first()[0]
+        if last - span <= first:
+            break
+        span *= 24
+    return F.timestamp_micros(F.lit(newest).cast("bigint"))
+
+
+def records_of_movie(records: DataFrame, movie_id: int) -> DataFrame:
+    """View records that can be of this movie: their payload holds its id's digits somewhere."""
+    return records.where(F.col("value").contains(str(movie_id)))
+
+
 def _fail_on_reject(decoded: DataFrame, topic: str) -> DataFrame:
     """Stop the job on the first rejected record it reaches."""
     message = F.concat(
@@ -110,7 +133,7 @@ def _source(decoded: DataFrame, columns: list[str], topic: str, mode: str,
         spark = decoded.sparkSession
         staged = run_dir(spark, f"{topic}_records")
         decoded.write.partitionBy("accepted").parquet(staged)
-        typed = spark.read.parquet(staged)
+        typed = spark.read.schema(decoded.schema).parquet(staged)  # a topic of tombstones writes no files
         rejected(typed).write.mode("overwrite").parquet(rejects_path)
         return accepted(typed, columns)
     if mode == "drop":

@@ -8,6 +8,9 @@ table as a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.operators.engagement import counter_aggs, with_total
@@ -86,30 +89,29 @@ def result_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audience_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole streaming job, stopped and started again on the same checkpoints.
+    """The whole streaming job, stopped with input still unread and resumed on the same checkpoints.
 
-    The first run consumes both topics into the four result tables; the
-    second resumes from the checkpoints and must change nothing.  Returns
-    one row per result table with its rows and a content checksum after
-    each run, so a resume that lost or double-counted data shows.
+    The window and title stages first take two files of the decoded views and
+    stop.  The second run goes on from there until all four result tables are
+    current.  Returns one row per result table with its rows and a content
+    checksum after each run; those after the second are what a job that never
+    stopped gives.
     """
     job = streams_for(spark, tables_dir, "audience_stream")
+    job.run_until_caught_up(spark, ("views", "likes"))
+    replace(job, decoded_files_per_trigger=2).run_one_batch(spark, ("windows", "titles"))
+    results = {"window_stats": job.window_stats, "views_per_title": job.views_per_title}
+    _summary(spark, results).write.parquet(job.path("summary/run=stopped"))
     job.run_until_caught_up(spark)
-    _summary(spark, job, "first_run").write.parquet(job.path("summary/run=first_run"))
-    job.run_until_caught_up(spark)
-    _summary(spark, job, "after_restart").write.parquet(job.path("summary/run=after_restart"))
+    results |= {"pairs": job.pairs, "scores_per_title": job.scores_per_title}
+    _summary(spark, results).write.parquet(job.path("summary/run=resumed"))
     return spark.read.parquet(job.path("summary")).select("run", "result", "rows", "checksum")
 
 
-def _summary(spark: SparkSession, job: AudienceStreams, run: str) -> DataFrame:
-    results = {
-        "window_stats": job.window_stats(spark),
-        "views_per_title": job.views_per_title(spark),
-        "pairs": job.pairs(spark),
-        "scores_per_title": job.scores_per_title(spark),
-    }
+def _summary(spark: SparkSession, results: dict[str, Callable[[SparkSession], DataFrame]]) -> DataFrame:
     out = None
-    for name, df in results.items():
+    for name, read in results.items():
+        df = read(spark)
         row = df.agg(
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0))

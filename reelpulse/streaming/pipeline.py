@@ -41,7 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelpulse.functions.time_windows import window_start
 from reelpulse.operators import heavy_hitters, leaderboards, reports
 from reelpulse.operators.engagement import arrival_order, counter_aggs, with_total
-from reelpulse.operators.ratings import PAIR_COLUMNS
+from reelpulse.operators.ratings import PAIR_COLUMNS, mean_scores, score_sums
 from reelpulse.sources import records as rec
 from reelpulse.sources import sinks
 from reelpulse.streaming import arrival
@@ -119,7 +119,7 @@ class AudienceStreams:
 
     @property
     def approx_views_table(self) -> Snapshot:
-        return Snapshot(self.path("approx_views_summary"), ["title"])
+        return Snapshot(self.path("approx_views_summary"), [])
 
     def boards_table(self, value: str) -> Snapshot:
         return Snapshot(self.path(f"boards/{value}"), ["board", "rank"])
@@ -173,22 +173,19 @@ class AudienceStreams:
         return self._start(encoded, "events_sink", path=out_path)
 
     def start_approx_views(self, spark: SparkSession, epsilon: float = 0.001) -> StreamingQuery:
-        """Running Misra-Gries summary of view titles, at most m counters forever.
+        """Running summary of view titles: one row of bounded size, whatever has passed.
 
-        Each micro-batch summarizes its own titles per partition and merges
-        them into the previous summary; the summary is written whole per
-        batch (a retry rewrites the same folder).
+        Each micro-batch's summary merges with the one before it (a retry
+        rewrites the same folder).
         """
-        m = heavy_hitters.summary_size(epsilon)
         table = self.approx_views_table
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            rows = heavy_hitters.partition_summaries(batch, m)
+            rows = heavy_hitters.summarize(batch, epsilon)
             prior = table.previous(spark, batch_id)
             if prior is not None:
-                rows = prior.select("title", "counter", "cut").unionByName(rows)
-            heavy_hitters.merge_summaries(rows, m).write.mode("overwrite") \
-                .parquet(f"{table.path}/batch_id={batch_id}")
+                rows = heavy_hitters.merge(prior.unionByName(rows), epsilon)
+            table.replace(rows, batch_id)
 
         titles = self.decoded_views(spark).select("title")
         return self._start(titles, "approx_views", foreach_batch=merge, mode="append")
@@ -216,8 +213,7 @@ class AudienceStreams:
             *WINDOW_KEYS, "window_end", "title", "start_only", "half", "full", "total")
         return self._start(out, "window_stats", foreach_batch=self.window_table.write_batch)
 
-    def _refresh_boards(self, spark: SparkSession, table: DataFrame, value: str,
-                        batch_id: int) -> None:
+    def _refresh_boards(self, kept: Snapshot, table: DataFrame, value: str, batch_id: int) -> None:
         boards = None
         for name, (board_value, descending) in leaderboards.BOARDS.items():
             if board_value != value:
@@ -227,15 +223,16 @@ class AudienceStreams:
                 (F.col("score") if value == "score" else F.lit(None).cast("double")).alias("score"),
                 (F.col("views") if value == "views" else F.lit(None).cast("bigint")).alias("views"))
             boards = top if boards is None else boards.unionByName(top)
-        boards.write.mode("overwrite").parquet(
-            f"{self.boards_table(value).path}/batch_id={batch_id}")
+        kept.replace(boards, batch_id)
 
     def start_running_views(self, spark: SparkSession) -> StreamingQuery:
         counts = self.decoded_views(spark).groupBy("title").agg(F.count(F.lit(1)).alias("views"))
 
+        table, boards = self.views_table, self.boards_table("views")
+
         def merge(changed: DataFrame, batch_id: int) -> None:
-            current = self.views_table.write_batch(spark, changed, batch_id)
-            self._refresh_boards(spark, current, "views", batch_id)
+            current = table.write_batch(spark, changed, batch_id)
+            self._refresh_boards(boards, current, "views", batch_id)
 
         return self._start(counts, "views_per_title", foreach_batch=merge)
 
@@ -266,20 +263,13 @@ class AudienceStreams:
 
     def start_running_scores(self, spark: SparkSession) -> StreamingQuery:
         pairs = spark.readStream.schema(PAIRS).parquet(self.path("pairs"))
-        dec = F.col("score").cast("decimal(30,12)")
-        sums = pairs.groupBy("title").agg(
-            F.sum(F.when(F.abs("score") < 1e17, dec)).alias("dec_sum"),
-            F.sum("score").alias("dbl_sum"),
-            F.max(F.abs("score")).alias("max_abs"),
-            F.count(F.lit(1)).alias("score_count"))
+        sums = pairs.groupBy("title").agg(*score_sums())
+
+        table, boards = self.scores_table, self.boards_table("score")
 
         def merge(changed: DataFrame, batch_id: int) -> None:
-            score_sum = F.when(F.col("max_abs") < 1e17, F.col("dec_sum").cast("double")) \
-                .otherwise(F.col("dbl_sum"))
-            rows = changed.select("title", score_sum.alias("score_sum"), "score_count",
-                                  (score_sum / F.col("score_count")).alias("score"))
-            current = self.scores_table.write_batch(spark, rows, batch_id)
-            self._refresh_boards(spark, current, "score", batch_id)
+            current = table.write_batch(spark, mean_scores(changed), batch_id)
+            self._refresh_boards(boards, current, "score", batch_id)
 
         return self._start(sums, "scores_per_title", foreach_batch=merge)
 
@@ -295,15 +285,22 @@ class AudienceStreams:
         per-trigger limits make.
         """
         batch_job = replace(self, trigger={"availableNow": True})
-        starters = [
-            ("views", batch_job.start_decode_views), ("likes", batch_job.start_decode_likes),
-            ("windows", batch_job.start_window_stats), ("titles", batch_job.start_running_views),
-            ("pairs", batch_job.start_interval_join), ("scores", batch_job.start_running_scores),
-        ]
-        for name, start in starters:
-            if name in parts:
-                query = start(spark)
-                query.awaitTermination()
+        for start in batch_job._starters(parts):
+            start(spark).awaitTermination()
+
+    def run_one_batch(self, spark: SparkSession, parts: tuple[str, ...]) -> None:
+        """Run one micro-batch of each chosen stage and stop it there, whatever input is left."""
+        for start in replace(self, trigger={"processingTime": "1 hour"})._starters(parts):
+            query = start(spark)
+            while query.isActive and query.lastProgress is None:
+                query.awaitTermination(0.2)
+            query.stop()
+
+    def _starters(self, parts: tuple[str, ...]) -> list:
+        stages = {"views": self.start_decode_views, "likes": self.start_decode_likes,
+                  "windows": self.start_window_stats, "titles": self.start_running_views,
+                  "pairs": self.start_interval_join, "scores": self.start_running_scores}
+        return [start for name, start in stages.items() if name in parts]
 
     def start_all(self, spark: SparkSession) -> list[StreamingQuery]:
         """Start every stage concurrently (for a processing-time trigger)."""
@@ -321,7 +318,8 @@ class AudienceStreams:
         return self.views_table.read(spark).select("title", "views")
 
     def approx_best_by_views(self, spark: SparkSession, k: int = 10) -> DataFrame:
-        return heavy_hitters.top_from_summary(self.approx_views_table.read(spark), k)
+        summary = self.approx_views_table.read(spark)
+        return heavy_hitters.top_from_summary(summary, k, summary.first()["summary"]["maxItemsTracked"])
 
     def movie_report(self, spark: SparkSession, as_of=None,
                      retention_seconds: float | None = None) -> DataFrame:

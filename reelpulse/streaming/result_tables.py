@@ -2,52 +2,96 @@
 
 Parquet has no upsert, so a result table is a folder of micro-batch folders
 ``batch_id=N``.  A micro-batch always replaces its own folder, so a retried
-batch (after a failure or a restart) leaves exactly one copy.
+batch (after a failure or a restart) leaves exactly one copy.  A folder counts
+once its write is complete, which its ``_SUCCESS`` file tells; until then readers
+see the state before it.
 
 Two layouts:
 
 ``UpsertLog``
     Each batch writes only the rows it changed.  Readers take the latest row
-    per key (``max_by`` over ``batch_id``, a partial aggregate).  For key
-    spaces that grow with the data, such as windows.
+    per key.  Every few batches the log is folded into one table, and what that
+    replaces is removed.  For key spaces that grow with the data, such as windows.
 ``Snapshot``
     Each batch writes the whole current table: the previous snapshot merged
-    with the changed rows.  Readers take the newest folder.  For key spaces
-    bounded by the catalog, such as titles; it also lets every batch refresh
-    derived results (the leaderboards) from the complete table.
+    with the changed rows.  Readers take the newest folder, and the last few are
+    kept.  For key spaces bounded by the catalog, such as titles; it also lets
+    every batch refresh derived results (the leaderboards) from the complete table.
+
+A table object removes only folders that it wrote itself.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from reelpulse.session import hadoop_path
+
+
+class _Batches:
+    """Micro-batch folders under one path."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self.written: set[int] = set()
+
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(self.folder(batch_id))
+        self.written.add(batch_id)
+
+    def finished(self, spark: SparkSession) -> list[int]:
+        """Ids of the batches whose write is complete, in order."""
+        files, marks = hadoop_path(spark, f"{self.path}/batch_id=*/_SUCCESS")
+        return sorted(int(mark.getPath().getParent().getName().split("=")[1])
+                      for mark in files.globStatus(marks) or ())
+
+    def read(self, spark: SparkSession, ids: list[int]) -> DataFrame:
+        """Rows of the given batches with their ``batch_id``."""
+        return (spark.read.option("basePath", self.path).parquet(*map(self.folder, ids))
+                .withColumn("batch_id", F.col("batch_id").cast("bigint")))
 
-def _batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All micro-batch folders under ``path`` as one frame with ``batch_id``."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    def remove_before(self, spark: SparkSession, batch_id: int) -> None:
+        for old in [n for n in self.written if n < batch_id]:
+            files, folder = hadoop_path(spark, self.folder(old))
+            files.delete(folder, True)
+            self.written.remove(old)
 
 
 class UpsertLog:
     """Changed rows per micro-batch; latest row per key on read."""
 
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, keys: list[str], fold_every: int = 20):
         self.keys = keys
+        self.fold_every = fold_every
+        self.changes = _Batches(path)
+        self.folded = _Batches(f"{path.rstrip('/')}/_folded")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
+        """Write the changed rows; fold the log when enough batches have come since the last time."""
+        spark = batch.sparkSession
+        self.changes.write(batch, batch_id)
+        folded = [n for n in self.folded.finished(spark) if n < batch_id]
+        since = [n for n in self.changes.finished(spark) if not folded or n > folded[-1]]
+        if len(since) >= self.fold_every:
+            self.folded.write(self._latest(spark, folded[-1:], since), batch_id)
+            if folded:  # readers may still use what this fold replaces, but not what the last one did
+                self.changes.remove_before(spark, folded[-1] + 1)
+                self.folded.remove_before(spark, folded[-1])
+
+    def _latest(self, spark: SparkSession, folded: list[int], changes: list[int]) -> DataFrame:
+        parts = [table.read(spark, ids) for table, ids in ((self.folded, folded), (self.changes, changes)) if ids]
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("row"))
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("row"))
         return latest.select(*self.keys, *[F.col(f"row.{c}").alias(c) for c in values])
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        folded = self.folded.finished(spark)[-1:]
+        return self._latest(spark, folded, [n for n in self.changes.finished(spark) if not folded or n > folded[0]])
+
     def compact(self, spark: SparkSession, out: str) -> None:
         """Write the latest rows as one plain table (a batch maintenance job)."""
         self.read(spark).write.mode("overwrite").parquet(out)
@@ -56,35 +100,31 @@ class UpsertLog:
 class Snapshot:
     """The whole current table per micro-batch; the newest folder on read."""
 
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, keys: list[str], keep: int = 3):
         self.keys = keys
+        self.keep = keep
+        self.batches = _Batches(path)
 
     def previous(self, spark: SparkSession, before: int) -> DataFrame | None:
         """The newest snapshot older than batch ``before``, or None."""
-        log = _batches(spark, self.path)
-        if log is None:
-            return None
-        older = log.where(F.col("batch_id") < before)
-        newest = older.select(F.max("batch_id")).scalar()
-        return older.where(F.col("batch_id") == newest).drop("batch_id")
+        older = [n for n in self.batches.finished(spark) if n < before]
+        return self.batches.read(spark, older[-1:]).drop("batch_id") if older else None
+
+    def replace(self, table: DataFrame, batch_id: int) -> None:
+        """Write the whole table as of batch ``batch_id`` and drop all but the last few."""
+        self.batches.write(table, batch_id)
+        self.batches.remove_before(table.sparkSession, batch_id - self.keep + 1)
 
     def write_batch(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> DataFrame:
         """Merge ``changed`` into the previous snapshot and write it as batch ``batch_id``."""
         prior = self.previous(spark, batch_id)
         merged = changed
         if prior is not None:
-            kept = prior.join(changed.select(*self.keys), self.keys, "left_anti")
-            merged = kept.unionByName(changed)
-        target = f"{self.path}/batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
+            merged = prior.join(changed.select(*self.keys), self.keys, "left_anti").unionByName(changed)
+        self.replace(merged, batch_id)
+        return self.batches.read(spark, [batch_id]).drop("batch_id")
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        """The newest snapshot; the ``batch_id`` filter prunes older folders."""
-        log = _batches(spark, self.path)
-        if log is None:
-            return None
-        newest = log.select(F.max("batch_id")).scalar()
-        return log.where(F.col("batch_id") == newest).drop("batch_id")
-
+        """The newest finished snapshot, or None."""
+        newest = self.batches.finished(spark)[-1:]
+        return self.batches.read(spark, newest).drop("batch_id") if newest else None

@@ -59,3 +59,22 @@ def test_payloads_are_not_parsed_inside_filters(spark, data_root):
     text = formatted(replay.request_status(spark, folder))
     filters = [line for line in text.splitlines() if line.lstrip().startswith("Condition")]
     assert not [f for f in filters if "parseJson" in f or "parse_json" in f]
+
+
+def test_reports_and_lookups_write_nothing(spark, data_root, monkeypatch):
+    def refuse(*_args, **_kwargs):
+        raise AssertionError("a table is written")
+
+    monkeypatch.setattr("pyspark.sql.DataFrame.write", property(refuse))
+    folder = f"{data_root}/sf0.001"
+    for name in ("movie_report", "past_rollup", "last_minute_stats", "last_five_minutes_stats", "report_title",
+                 "movie_lookup", "window_range_fetch", "late_event_drop", "like_match_counts"):
+        getattr(jobs, name)(spark, folder)
+
+
+def test_lookups_filter_records_in_the_scan(spark, data_root):
+    found = jobs.window_range_fetch(spark, f"{data_root}/sf0.001", "7", 60, "2024-03-01 00:10:00", "2024-03-01 00:12:00")
+    pushed = [line for line in formatted(found).splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) == 1
+    for part in ("GreaterThanOrEqual(ts,", "LessThan(ts,", "StringContains(value,7)"):
+        assert part in pushed[0]

@@ -50,7 +50,7 @@ class WordTokens(dict):
 
     def learn(self, words: set[str]) -> None:
         """Encode new words all at once, a line feed apart: it is always a token of its own here."""
-        new = [word for word in words if word not in self and len(word) < 64 and len(word.split()) == 1]
+        new = [word for word in words if word not in self and len(word) < 64 and word.split() == [word]]
         if len(self) + len(new) > self.most:
             self.clear()
         ids = np.array(self.encoding.encode_ordinary("".join([f" {word}\n" for word in new])), dtype="<u4")

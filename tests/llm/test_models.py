@@ -71,5 +71,6 @@ def test_packing_round_trip(spark, data_root):
 def test_words_encoded_one_by_one_equal_the_whole_text():
     with open(f"{VOCABULARY}.tiktoken", "rb") as file:
         tokens = packing.WordTokens(file.read())
-    for text in ("a  b", "a \n b", "a\n \nb", " a", "a ", "", "\n\n x", "don't 12 x1", "日本 語  a\t b", "a\x1c b", "<|endoftext|> x"):
+    for text in ("a  b", "a \n b", "a\n \nb", " a", "a ", "", "\n\n x", "don't 12 x1", "日本 語  a\t b", "a\x1c b", "<|endoftext|> x",
+                 "a b\n", "a b\n c", "a b\r\n", "a \n"):
         assert tokens.of(text) == tokens.encode(text), re.escape(text)

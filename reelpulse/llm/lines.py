@@ -1,11 +1,14 @@
 """Near-repeated lines: of lines that differ in at most one word, the earliest stays.
 
+In a short line a word is too much to differ in, so short lines are compared by
+their characters.  So are long lines in scripts without blanks.
+
 The deletion neighbourhood of a line is the line itself and each line made by
 leaving out one word.  Two lines one edit apart meet there: after a changed word
 they leave out the same place, after an added word one leaves out what the other
 never had.  Comparing the places tells this from lines two edits apart.
 
-A line of n words has n + 1 variants, so only lines that can have a neighbour
+A line of n words or characters has n + 1 variants, so only lines that can have a neighbour
 emit them: with one edit at most, two lines share their first half or their
 last half, which a few hashes per line show.
 """
@@ -33,6 +36,31 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return text[first], number[first], first, np.append(first, len(number))[1:]
 
 
+def _units(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of what lines are compared by, and per line its text, its number in it and its range of the hashes.
+
+    These are the words of a line with `min_words` or more, and else its
+    characters, with one blank between words.
+    """
+    text, number, first, end = _lines(words)
+    short = end - first < min_words
+    low, high = words.starts[first[short]], words.ends[end[short] - 1]
+    depth = np.zeros(len(words.data) + 1, dtype=np.int8)
+    depth[low] += 1
+    depth[high] -= 1
+    data = np.append(words.data, np.zeros(4, dtype=np.uint8))
+    white = (data == 32) | ((data >= 9) & (data <= 13))
+    taken = (np.cumsum(depth, dtype=np.int8)[:-1] > 0) & (data[:-4] & 0xC0 != 0x80) & ~(white[:-4] & white[1:-3])
+    at = np.flatnonzero(taken)
+    code = np.where(white[at], 32, data[at]).astype(np.uint64)
+    for k, lead in enumerate((0xC0, 0xE0, 0xF0), 1):
+        code += np.where(data[at] >= lead, data[at + k], 0).astype(np.uint64) << np.uint64(8 * k)
+    hashes = words.hashes()
+    first[short] = len(hashes) + np.searchsorted(at, low)
+    end[short] = len(hashes) + np.searchsorted(at, high)
+    return np.concatenate((hashes, mix(code + np.uint64(1)))), text, number, first, end
+
+
 def _halves(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
     """Hashes of the beginnings and ends of half a line, for its length and for one word less."""
     size = end - first
@@ -49,8 +77,9 @@ def remove_near_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A line goes if the corpus has an earlier one, by id and then place in the
     text, with the same words or with one word changed, added or left out.  Lines
-    of fewer than `min_words` words always stay.  A null text gives an empty one
-    without lines; a null id comes before all others; rows that are equal in id
+    of fewer than `min_words` words may differ in one character instead, and those
+    of fewer than `min_words` characters in none.  Blank lines always stay.  A null
+    text gives an empty one without lines; a null id comes before all others; rows that are equal in id
     and text stand at the same place, so neither makes the other's lines go.
     Columns not in `keep` are not read.
     """
@@ -61,14 +90,11 @@ def remove_near_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole)):
-            words = words_of(batch["text"])
-            text, number, first, end = _lines(words)
-            long = end - first >= min_words
-            text, number, first, end = text[long], number[long], first[long], end[long]
-            hashes = words.hashes()
+            hashes, text, number, first, end = _units(words_of(batch["text"]), min_words)
             own = range_hashes(hashes, first, end)
             # a line that the block repeats tells its halves once
             _, once = np.unique(own, return_index=True)
+            once = once[end[once] - first[once] >= min_words]
             halves = np.stack(_halves(hashes, first[once], end[once]), axis=1)
             sizes = np.zeros(len(own) + 1, dtype=np.int32)
             sizes[once + 1] = 4
@@ -82,9 +108,7 @@ def remove_near_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole)):
-            words = words_of(batch["text"])
-            hashes = words.hashes()
-            text, number, first, end = _lines(words)
+            hashes, text, number, first, end = _units(words_of(batch["text"]), min_words)
             chosen = _at(text, number, batch["lines"])
             text, number, first, end = text[chosen], number[chosen], first[chosen], end[chosen]
             own = range_hashes(hashes, first, end)

@@ -60,15 +60,20 @@ def test_near_repeated_lines(spark):
     random.seed(4)
     rows = [(i, "\n".join(" ".join(random.choice("abc") for _ in range(random.randint(1, 8)))
                           for _ in range(random.randint(0, 5)))) for i in range(150)] + ODD[:3]
+    rows += [(200, "Released under  the MIT License.\n\n}\n日本語の長い行です\nété"), (201, "}\n{\n\n日本語の長い行でず\nété\n日本語の長い線だす"),
+             (202, "Released under the MIT License.\nreleased under the MIT License.\nReleased under the BSD License.")]
     seen, want = defaultdict(list), []
     for i, text in sorted(rows):
         parts, gone = text.split("\n") if text else [], set()
         for n, line in enumerate(parts):
             words = WORD.findall(line)
-            if len(words) >= 6:
-                if any(within_one(words, other) for k in (-1, 0, 1) for other in seen[len(words) + k]):
+            units = words if len(words) >= 6 else " ".join(words)
+            kind, size = type(units), len(units)
+            if units:
+                near = [other for k in (-1, 0, 1) if min(size, size + k) >= 6 for other in seen[kind, size + k]]
+                if units in seen[kind, size] or any(within_one(units, other) for other in near):
                     gone.add(n)
-                seen[len(words)].append(words)
+                seen[kind, size].append(units)
         want.append((i, "\n".join(p for n, p in enumerate(parts) if n not in gone), len(parts), len(gone)))
     got = lines.remove_near_repeats(made(spark, rows)).collect()
     assert sorted(map(tuple, got)) == sorted(want)

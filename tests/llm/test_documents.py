@@ -137,6 +137,19 @@ def test_benchmark_leaks_with_other_numbers(spark):
     assert {r.doc_id for r in contamination.leaks(made(spark, rows), items).collect()} == {1, 2}
 
 
+def test_benchmark_leaks_in_changed_copies(spark):
+    # Questions and copies made up for the test.
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    accents = "Près de Évry, le garçon André achète 3 pommes et 5 poires à Paris, puis où va-t-il après le déjeuner à Lyon?"
+    twice = "She told Anna that 7 of the boxes were red and that 7 of the bags were blue so how many were there"
+    items = spark.createDataFrame([(1, " ".join(words)), (2, accents), (3, twice)], "item_id long, text string")
+    rows = [(1, " ".join(words[:30] + ["added"] + words[30:])), (2, " ".join(words[:28])), (3, accents.upper()),
+            (4, accents.lower()), (5, accents.replace("3", "4").replace("5", "4")), (6, twice.replace("7", "8", 1)),
+            (7, " ".join(words[:12])), (8, f"{' '.join(words)} {' '.join(words)}")]
+    found = sorted((r.doc_id, r.item_id) for r in contamination.leaks(made(spark, rows), items).collect())
+    assert found == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2), (6, 3), (8, 1), (8, 1)]
+
+
 def test_empty_tables(spark):
     none = made(spark, ODD).limit(0)
     for result in (passages.remove_repeats(none), lines.remove_near_repeats(none), simhash.near_duplicates(none),

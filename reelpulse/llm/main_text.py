@@ -31,24 +31,27 @@ BLOCKS = frozenset("address article aside blockquote div dl fieldset figure foot
 ITEMS = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table",
          "option": "select datalist"}
 # Never part of an article.
-CLUTTER = frozenset("script style noscript template nav footer aside form button select textarea iframe object svg canvas "
+CLUTTER = frozenset("script style noscript template nav footer aside button select textarea iframe object svg canvas "
                     "title head menu dialog input".split())
 CLUTTER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|"
     r"subscribe|menu|nav\w*|breadcrumbs?|sidebar|side|widget|footer|masthead|share|sharing|social|related|recommend\w*|"
     r"comments?|commentlist|disqus|replies|respond|login|search|pagination|pager|toolbar|skip\w*|hidden)(?:$|[\s_-])", re.I)
+# Sections of replies, which can be longer than the article.
+REPLIES = re.compile(r"(?:^|\s)(?:comments?|comment-?list|comments-area|disqus(?:_thread)?|replies|respond)(?:$|\s)", re.I)
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "names", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None):
+    def __init__(self, tag: str, parent: Node | None, names: tuple[str, ...] = ()):
         self.tag, self.parent = tag, parent
+        self.names = names  # those that speak of clutter
         self.parts: list[str | Node] = []
 
 
 def parse(html: str) -> Node:
-    """The page's elements without clutter.  Unclosed and stray tags are tolerated."""
+    """The page's elements without those that are always clutter.  Unclosed and stray tags are tolerated."""
     root = node = Node("body", None)
     skipped = 0  # depth inside clutter
     skip_tag = ""
@@ -91,10 +94,10 @@ def parse(html: str) -> Node:
         if tag in ("html", "body"):
             continue
         node = _close_implied(node, tag)
-        if tag in CLUTTER or tag == "header" and not _inside(node, ("article", "main")) or _named_clutter(tag, match[3]):
+        if tag in CLUTTER or tag == "header" and not _inside(node, ("article", "main")):
             skipped, skip_tag = 1, tag
             continue
-        child = Node(tag, node)
+        child = Node(tag, node, _clutter_names(match[3]))
         node.parts.append(child)
         node = child
     return root
@@ -120,10 +123,44 @@ def _inside(node: Node | None, tags: tuple[str, ...]) -> bool:
     return False
 
 
-def _named_clutter(tag: str, attributes: str) -> bool:
-    if not attributes or tag in ("article", "main", "p"):
-        return False
-    return any(CLUTTER_NAMES.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
+def _clutter_names(attributes: str) -> tuple[str, ...]:
+    return tuple(name for found in _NAMES.findall(attributes or "") if CLUTTER_NAMES.search(name := "".join(found)))
+
+
+def _drop_clutter(root: Node) -> None:
+    """Drop forms and elements named like clutter, but not those around the article.
+
+    Names such as "has-sidebar" also stand on wrappers of the whole article.  An
+    element stays if it holds an article or main element or, on a page with none
+    beside it, the greater part of the plain text that other clutter leaves.
+    """
+    order = _measure(root)
+    doubtful = [node for node in order if node.tag == "form" or node.names and node.tag not in ("article", "main", "p")]
+    if not doubtful:
+        return
+    plain = {node: node.chars - node.link_chars for node in order}
+    marks = dict.fromkeys(order, 0)
+    for node in reversed(order):
+        marks[node] += node.tag in ("article", "main") and not node.names
+        if node.parent is not None:
+            marks[node.parent] += marks[node]
+    replies = {node for node in doubtful if any(map(REPLIES.search, node.names))}
+    dropped = set()
+    # replies first, then from small to large and from the inside out
+    for node in sorted(reversed(doubtful), key=lambda node: (node not in replies, plain[node])):
+        around, up = [], node.parent
+        while up is not None:
+            around.append(up)
+            up = up.parent
+        if marks[node] or not dropped.isdisjoint(around):
+            continue
+        beside = marks[root] > sum(up.tag in ("article", "main") and not up.names for up in around)
+        if beside or plain[node] <= plain[root] * (0.9 if node in replies else 0.5):
+            dropped.add(node)
+            for up in around:
+                plain[up] -= plain[node]
+    for parent in {node.parent for node in dropped}:
+        parent.parts = [part for part in parent.parts if part not in dropped]
 
 
 def _measure(root: Node) -> list[Node]:
@@ -161,6 +198,7 @@ def _measure(root: Node) -> list[Node]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, white space as single blanks."""
     root = parse(html or "")
+    _drop_clutter(root)
     order = _measure(root)
     best = max(order, key=lambda node: node.total)
     if best.tag in INLINE or best.tag in ("p", "li", "h1", "h2", "h3"):

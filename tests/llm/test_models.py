@@ -48,6 +48,12 @@ def test_main_text():
     page = ("<body><header><h1>Site</h1></header><nav>menu</nav><div class='ad'>buy</div><article><h1>T &amp; U</h1>"
             "<p><b>One<br>two<p>th<i>re</i>e  four</article><div class='comments'><p>no</div><footer>x</footer></body>")
     assert main_text.main_text(page) == "T & U One two three four"
+    story = "<p>" + "A long story. " * 9 + "</p>"
+    clutter = "<div class='sidebar'>buy this</div><div id='comments'><p>" + "No, never. " * 20 + "</p></div>"
+    for wrapper in ("div class='content has-sidebar'", "div id='main' class='no-comments'", "form action='/'"):
+        for inner in (story, f"<article>{story}</article>"):
+            page = f"<body><{wrapper}>{inner}</{wrapper.split()[0]}>{clutter}</body>"
+            assert main_text.main_text(page) == ("A long story. " * 9).strip(), page
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 

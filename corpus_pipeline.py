@@ -26,16 +26,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         "doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add `key`, which tells documents without an id or with the same id apart by their texts; no id comes last."""
+    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"),
+                                           F.coalesce("doc_id", F.lit(0)).alias("id"),
+                                           F.xxhash64("text").alias("digest")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    docs = _keyed(docs)
+    groups = simhash.near_duplicates(docs, id_col="key", shingle=4, max_bits=4)
+    # merged by key, so that equal rows meet without another exchange of the texts
+    first = groups.where("key = component_id").select("key").hint("merge")
+    return docs.join(first, "key", "left_semi").dropDuplicates(["key"]).drop("key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = contamination.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    docs = _keyed(docs)
+    found = contamination.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="key")
+    return docs.join(found.select("key").distinct(), "key", "left_anti").drop("key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
+import corpus_pipeline
 from reelpulse.llm import contamination, line_rules, lines, passages, simhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -150,6 +151,17 @@ def test_benchmark_leaks_in_changed_copies(spark):
     assert found == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2), (6, 3), (8, 1), (8, 1)]
 
 
+def test_stages_keep_documents_without_or_with_equal_ids(spark, tmp_path):
+    one, two, three, leak = (" ".join(f"{word}{i}{word}" for i in range(40)) for word in ("red", "green", "blue", "grey"))
+    rows = [(None, one), (None, two), (None, two), (1, two), (2, three), (2, three), (2, one), (None, leak)]
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, made(spark, rows), str(tmp_path))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, two), (2, three), (2, one), (None, leak)], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, made(spark, rows), str(tmp_path))
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=str) == sorted(rows[:-1], key=str)
+
+
 def test_empty_tables(spark):
     none = made(spark, ODD).limit(0)
     for result in (passages.remove_repeats(none), lines.remove_near_repeats(none), simhash.near_duplicates(none),

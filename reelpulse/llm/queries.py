@@ -10,8 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelpulse.llm import (contamination, line_rules, lines, main_text, packing, passages, personal_data, quality,
-                           simhash, toxicity)
+from reelpulse.llm import (contamination, divergence, licenses, line_rules, lines, main_text, packing, passages,
+                           personal_data, quality, resampling, simhash, toxicity)
+from reelpulse.llm.license_templates import NAMES
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,3 +104,29 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, with the item, its place and how much of it is there."""
     return contamination.leaks(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return divergence.audit(_read(spark, tables_dir, "documents"), min_docs=10, top=10)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight by how much it reads like the benchmark; a quarter is drawn and ranked."""
+    return resampling.draw(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"), longest=2,
+                           buckets=10_000, percent=25, min_words=20, seed=7).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, where license names stand, and every license whose name or wording it holds."""
+    names = ", ".join(f"'{label}'" for label in NAMES)
+
+    def labels(matches: str):
+        return F.expr(f"array_join(array_sort(array_distinct({matches}.label)), ',')")
+
+    return (licenses.scan(_read(spark, tables_dir, "documents"))
+            .withColumn("named", F.expr(f"filter(licenses.matches, m -> m.label in ({names}))"))
+            .select("doc_id", "licenses.n_words", F.size("named").cast("long").alias("n_base"),
+                    F.array_min("named.first").alias("first_word"), F.array_max("named.first").alias("last_word"),
+                    labels("named").alias("base_labels"), labels("licenses.matches").alias("labels"), "licenses.score"))

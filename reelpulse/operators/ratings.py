@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-SUM_TYPE = "decimal(30,12)"  # of exact score sums
+from reelpulse.functions import exact_sums
+
 PAIR_COLUMNS = ["view_partition", "view_seq", "like_partition", "like_seq", "_id", "title",
                 "view_category", "score", "view_ts", "like_ts"]
 
@@ -54,34 +55,25 @@ def views_likes_interval_join(views: DataFrame, likes: DataFrame,
     return pairs.select(*PAIR_COLUMNS)
 
 
-def exact_score() -> Column:
-    """A score as a decimal, so that sums don't depend on the order of rows; 0 if too large for it."""
-    return F.when(F.abs("score") < 1e17, F.col("score")).otherwise(0.0).cast(SUM_TYPE)
-
-
-def huge_score() -> Column:
-    """A score too large for the decimal; 0 for all others."""
-    return F.when(F.abs("score") < 1e17, 0.0).otherwise(F.col("score"))
-
-
 def score_sums() -> list[Column]:
     """Aggregates that `mean_scores` turns into the sum and mean of scores."""
-    return [F.sum(exact_score()).alias("exact_sum"), F.sum(huge_score()).alias("huge_sum"),
+    return [*(F.sum(part).alias(name) for name, part in exact_sums.parts_of(F.col("score")).items()),
             F.count(F.lit(1)).alias("score_count")]
 
 
 def mean_scores(sums: DataFrame) -> DataFrame:
     """Per title: score_sum, score_count and score (the mean)."""
-    score_sum = F.col("exact_sum").cast("double") + F.col("huge_sum")
-    return sums.select("title", score_sum.alias("score_sum"), "score_count",
-                       (score_sum / F.col("score_count")).alias("score"))
+    summed = sums.select("title", "score_count",
+                         exact_sums.total({name: F.col(name) for name in exact_sums.PARTS}).alias("score_sum"))
+    return summed.select("title", "score_sum", "score_count",
+                         (F.col("score_sum") / F.col("score_count")).alias("score"))
 
 
 def mean_score_per_title(pairs: DataFrame) -> DataFrame:
     """Per view title: score_sum, score_count and score over the pairs.
 
-    The sum is taken exactly in decimal arithmetic and then rounded to a
-    double, so equal means stay equal when boards break ties by title.
+    The sum is exact before it is rounded to a double, so equal means stay equal
+    when boards break ties by title.
     """
     return mean_scores(pairs.groupBy("title").agg(*score_sums()))
 

@@ -29,10 +29,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from reelpulse.functions import exact_sums
 from reelpulse.functions.ids import id_value, is_decimal_text
 from reelpulse.functions.time_windows import window_start
 from reelpulse.operators.engagement import tumbling_stats
-from reelpulse.operators.ratings import SUM_TYPE, exact_score, huge_score
 
 MOVIE_PATH = r"^/movies/([^/]+)$"
 # The four leaderboard routes, matched exactly and case-sensitively.
@@ -44,7 +44,9 @@ BOARD_PATHS = {
 }
 COUNTERS = ["start_only", "half", "full"]
 MINUTES_PER_BLOCK = 1440
-# Scores are summed exactly in decimal, as in the batch mean score.
+# What a title's value is made of: exact sums of scores, as in the batch mean score, and a count.
+SUMS = (*exact_sums.PARTS, "n")
+CUMULATED = tuple(f"cum_{name}" for name in SUMS)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -214,23 +216,20 @@ def answer_movie_requests(requests: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def _board_events(views: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Value events: (metric, title, at, s, h, n); value = n for views, (s + h)/n for scores.
-
-    s sums scores exactly; h sums those too large for that.
-    """
+    """Value events: metric, title, at, and what they add to each of SUMS."""
     view_events = views.select(F.lit("views").alias("metric"), "title", F.col("ts").alias("at"),
-                               F.lit(0).cast(SUM_TYPE).alias("s"), F.lit(0.0).alias("h"),
+                               *(F.lit(0).cast(kind).alias(name) for name, kind in exact_sums.TYPES.items()),
                                F.lit(1).cast("bigint").alias("n"))
     pair_events = pairs.select(F.lit("score").alias("metric"), "title",
                                F.greatest("view_ts", "like_ts").alias("at"),
-                               exact_score().alias("s"), huge_score().alias("h"),
+                               *(part.alias(name) for name, part in exact_sums.parts_of(F.col("score")).items()),
                                F.lit(1).cast("bigint").alias("n"))
     return view_events.unionByName(pair_events)
 
 
 def _value() -> Column:
     return F.when(F.col("metric") == "views", F.col("cum_n").cast("double")) \
-        .otherwise((F.col("cum_s").cast("double") + F.col("cum_h")) / F.col("cum_n"))
+        .otherwise(exact_sums.total({name: F.col(f"cum_{name}") for name in exact_sums.PARTS}) / F.col("cum_n"))
 
 
 def answer_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: DataFrame,
@@ -257,20 +256,19 @@ def answer_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: Da
 
     # Per (metric, title, chunk): increments, then totals through each chunk.
     per_chunk = events.groupBy("metric", "title", "chunk").agg(
-        F.sum("s").alias("inc_s"), F.sum("h").alias("inc_h"), F.sum("n").alias("inc_n"))
+        *(F.sum(name).alias(f"inc_{name}") for name in SUMS))
     through = Window.partitionBy("metric", "title").orderBy("chunk") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nxt = Window.partitionBy("metric", "title").orderBy("chunk")
     totals = per_chunk.select(
         "metric", "title", "chunk",
-        F.sum("inc_s").over(through).alias("cum_s"), F.sum("inc_h").over(through).alias("cum_h"),
-        F.sum("inc_n").over(through).alias("cum_n"),
+        *(F.sum(f"inc_{name}").over(through).alias(f"cum_{name}") for name in SUMS),
         F.lead("chunk").over(nxt).alias("next_chunk"))
     last_asked = asks.select(F.max("chunk")).scalar()
     # Value at the start of every later chunk up to the next change, kept only
     # for chunks that some request falls in.
     carried = totals.select(
-        "metric", "title", "cum_s", "cum_h", "cum_n",
+        "metric", "title", *CUMULATED,
         F.explode(F.sequence(F.col("chunk") + 1,
                              F.coalesce(F.col("next_chunk"), F.greatest(F.col("chunk") + 1,
                                                                          last_asked)))).alias("chunk"))
@@ -287,37 +285,31 @@ def answer_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: Da
     heads = untouched.select("*", F.row_number().over(hi).alias("r_hi"),
                              F.row_number().over(lo).alias("r_lo")) \
         .where((F.col("r_hi") <= k) | (F.col("r_lo") <= k)) \
-        .select("metric", "chunk", "title", "cum_s", "cum_h", "cum_n")
+        .select("metric", "chunk", "title", *CUMULATED)
     stable = asks.join(heads, ["metric", "chunk"]).select(
-        "request_id", "board", "descending", "metric", "title", "cum_s", "cum_h", "cum_n")
+        "request_id", "board", "descending", "metric", "title", *CUMULATED)
 
     # Touched titles valued at each request's time: start value plus the
     # chunk's events up to t, via a running sum over events and probes.
     start_of_touched = touched.join(at_start, ["metric", "chunk", "title"], "left").select(
-        "metric", "chunk", "title", F.coalesce("cum_s", F.lit(0).cast(SUM_TYPE)).alias("base_s"),
-        F.coalesce("cum_h", F.lit(0.0)).alias("base_h"),
-        F.coalesce("cum_n", F.lit(0)).alias("base_n"))
+        "metric", "chunk", "title", *(F.coalesce(f"cum_{name}", F.lit(0)).alias(f"base_{name}") for name in SUMS))
     probes = asks.join(start_of_touched, ["metric", "chunk"])
     rows = events.join(asked_chunks, ["metric", "chunk"], "left_semi").select(
-        "metric", "chunk", "title", "at", F.lit(0).alias("kind"), "s", "h", "n",
+        "metric", "chunk", "title", "at", F.lit(0).alias("kind"), *SUMS,
         F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("string").alias("board"),
         F.lit(None).cast("boolean").alias("descending"),
-        F.lit(None).cast(SUM_TYPE).alias("base_s"), F.lit(None).cast("double").alias("base_h"),
-        F.lit(None).cast("bigint").alias("base_n")
+        *(F.lit(None).cast(start_of_touched.schema[f"base_{name}"].dataType).alias(f"base_{name}") for name in SUMS)
     ).unionByName(probes.select(
         "metric", "chunk", "title", F.col("received_at").alias("at"), F.lit(1).alias("kind"),
-        F.lit(0).cast(SUM_TYPE).alias("s"), F.lit(0.0).alias("h"), F.lit(0).cast("bigint").alias("n"),
-        "request_id", "board", "descending", "base_s", "base_h", "base_n"))
+        *(F.lit(0).cast(events.schema[name].dataType).alias(name) for name in SUMS),
+        "request_id", "board", "descending", *(f"base_{name}" for name in SUMS)))
     upto = Window.partitionBy("metric", "chunk", "title").orderBy("at", "kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     moving = rows.select(
-        "*", F.sum("s").over(upto).alias("run_s"), F.sum("h").over(upto).alias("run_h"),
-        F.sum("n").over(upto).alias("run_n")) \
+        "*", *(F.sum(name).over(upto).alias(f"run_{name}") for name in SUMS)) \
         .where(F.col("kind") == 1).select(
             "request_id", "board", "descending", "metric", "title",
-            (F.col("base_s") + F.col("run_s")).alias("cum_s"),
-            (F.col("base_h") + F.col("run_h")).alias("cum_h"),
-            (F.col("base_n") + F.col("run_n")).alias("cum_n"))
+            *((F.col(f"base_{name}") + F.col(f"run_{name}")).alias(f"cum_{name}") for name in SUMS))
 
     candidates = stable.unionByName(moving).where(F.col("cum_n") > 0) \
         .withColumn("value", _value())

@@ -198,23 +198,19 @@ pairs AS (
 VIEWS_LIKES_INTERVAL_JOIN_SQL = f"WITH {PAIRS_CTE}\nSELECT * FROM pairs"
 
 MEAN_SCORE_PER_TITLE_SQL = f"""WITH {PAIRS_CTE}
-SELECT title, sum(score) AS score_sum, CAST(count(*) AS BIGINT) AS score_count,
-       sum(score) / count(*) AS score
+SELECT title, fsum(score) AS score_sum, CAST(count(*) AS BIGINT) AS score_count,
+       fsum(score) / count(*) AS score
 FROM pairs GROUP BY title"""
 
 BEST_BY_SCORE_SQL = f"""WITH {PAIRS_CTE},
-scores AS (SELECT title, sum(CAST(score AS DECIMAL(30, 12))) / count(*) AS exact_score,
-                  CAST(sum(CAST(score AS DECIMAL(30, 12))) AS DOUBLE) / count(*) AS score
-           FROM pairs GROUP BY title)
-SELECT CAST(row_number() OVER (ORDER BY exact_score DESC, title) AS INTEGER) AS rank, title, score
-FROM scores ORDER BY exact_score DESC, title LIMIT 10"""
+scores AS (SELECT title, fsum(score) / count(*) AS score FROM pairs GROUP BY title)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, title) AS INTEGER) AS rank, title, score
+FROM scores ORDER BY score DESC, title LIMIT 10"""
 
 WORST_BY_SCORE_SQL = f"""WITH {PAIRS_CTE},
-scores AS (SELECT title, sum(CAST(score AS DECIMAL(30, 12))) / count(*) AS exact_score,
-                  CAST(sum(CAST(score AS DECIMAL(30, 12))) AS DOUBLE) / count(*) AS score
-           FROM pairs GROUP BY title)
-SELECT CAST(row_number() OVER (ORDER BY exact_score, title) AS INTEGER) AS rank, title, score
-FROM scores ORDER BY exact_score, title LIMIT 10"""
+scores AS (SELECT title, fsum(score) / count(*) AS score FROM pairs GROUP BY title)
+SELECT CAST(row_number() OVER (ORDER BY score, title) AS INTEGER) AS rank, title, score
+FROM scores ORDER BY score, title LIMIT 10"""
 
 LIKE_MATCH_COUNTS_SQL = f"""WITH {PAIRS_CTE}
 SELECT l.partition, l.seq, l.key, l._id, l.ts, l.score,
@@ -402,17 +398,17 @@ req AS (
                  '/stats/ten/worst/score', '/stats/ten/worst/views')
 ),
 view_values AS (
-  SELECT r.request_id, r.board, v.title, count(*) AS n, CAST(NULL AS DECIMAL(38, 12)) AS s
+  SELECT r.request_id, r.board, v.title, count(*) AS n, CAST(NULL AS DOUBLE) AS s
   FROM req r JOIN views v ON v.ts <= r.t WHERE r.board LIKE '%views' GROUP BY ALL
 ),
 score_values AS (
-  SELECT r.request_id, r.board, p.title, count(*) AS n, sum(CAST(p.score AS DECIMAL(30, 12))) AS s
+  SELECT r.request_id, r.board, p.title, count(*) AS n, fsum(p.score) AS s
   FROM req r JOIN pairs p ON greatest(p.view_ts, p.like_ts) <= r.t
   WHERE r.board LIKE '%score' GROUP BY ALL
 ),
 vals AS (
   SELECT *, CASE WHEN board LIKE '%views' THEN CAST(n AS DOUBLE)
-                 ELSE CAST(s AS DOUBLE) / n END AS value
+                 ELSE s / n END AS value
   FROM (SELECT * FROM view_values UNION ALL SELECT * FROM score_values)
 ),
 ranked AS (
@@ -437,8 +433,9 @@ SELECT '{topic}' AS topic,
   (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT partition, seq FROM {table} WHERE value IS NULL)) AS tombstones,
   (SELECT CAST(count(*) AS BIGINT) FROM dec WHERE reason IS NULL) AS accepted,
   (SELECT CAST(count(*) AS BIGINT) FROM dec WHERE reason IS NOT NULL) AS rejected,
-  (SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (
-     SELECT partition, key, value, ts, count(*) AS n FROM dec WHERE reason IS NULL GROUP BY ALL)) AS resent)"""
+  (SELECT CAST(count(*) AS BIGINT) FROM dec a WHERE reason IS NULL AND EXISTS (
+     SELECT 1 FROM rec b WHERE b.partition = a.partition AND b.value = a.value AND b.seq < a.seq
+       AND b.key IS NOT DISTINCT FROM a.key AND abs(epoch_us(b.ts) - epoch_us(a.ts)) < 50000)) AS resent)"""
 
 
 INPUT_QUALITY_SUMMARY_SQL = (_quality_sql("views", "view_records", VIEWS_CTE) + "\nUNION ALL\n"

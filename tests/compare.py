@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 
@@ -21,9 +21,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(value):
     if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 9) + 0.0
+        return "nan" if math.isnan(value) else value + 0.0
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -43,6 +41,31 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
+def _exact(row: tuple) -> tuple:
+    """The row without its fractions."""
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return all(not isinstance(x, float) or isinstance(y, float) and math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-300)
+               for x, y in zip(a, b))
+
+
 def diff(spark_rows: list[tuple], sql_rows: list[tuple]) -> tuple[Counter, Counter]:
+    """Rows of one side without a partner on the other.
+
+    Partners agree in everything but the last digits of doubles, which depend on
+    the order in which a sum was taken.
+    """
     a, b = Counter(spark_rows), Counter(sql_rows)
-    return a - b, b - a
+    extra, missing = a - b, b - a
+    waiting = defaultdict(list)
+    for row in missing.elements():
+        waiting[_exact(row)].append(row)
+    for row in list(extra.elements()):
+        partner = next((other for other in waiting[_exact(row)] if _close(row, other)), None)
+        if partner is not None:
+            waiting[_exact(row)].remove(partner)
+            extra[row] -= 1
+            missing[partner] -= 1
+    return +extra, +missing

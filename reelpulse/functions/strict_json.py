@@ -83,3 +83,17 @@ def with_decoded_object(df: DataFrame, text: str, fields: dict[str, str],
         *[F.when(F.col(reason_col).isNull(),
                  F.try_variant_get(f"_json_f_{name}", "$", _SPARK_TYPES[kind])).alias(name)
           for name, kind in fields.items()])
+
+
+def with_typed_fields(df: DataFrame, text: str, fields: dict[str, str]) -> DataFrame:
+    """``df`` plus one column per field: its value if it is of the declared JSON kind, else null.
+
+    ``text`` holds payloads known to be whole objects, whatever their fields.
+    """
+    prepare(df.sparkSession)
+    located = df.select("*", *[F.variant_get(F.try_parse_json(text), f"$['{name}']", "variant").alias(f"_json_f_{name}")
+                               for name in fields])
+    return located.select(
+        *df.columns, *[F.when(_kind_ok(F.schema_of_variant(f"_json_f_{name}"), kind),
+                              F.try_variant_get(f"_json_f_{name}", "$", _SPARK_TYPES[kind])).alias(name)
+                       for name, kind in fields.items()])

@@ -14,7 +14,7 @@ running maximum inside each block (a bounded group) finishes the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from reelpulse.functions.time_windows import window_end
 from reelpulse.operators.engagement import tumbling_stats
@@ -23,17 +23,22 @@ BLOCK_ROWS = 1 << 16
 SIZES = (60, 300)
 
 
-def with_stream_time(views: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add ``stream_time`` to every (distinct) accepted view."""
+def with_stream_time(views: DataFrame, block_rows: int = BLOCK_ROWS, time: Column | None = None) -> DataFrame:
+    """Add ``stream_time`` to every (distinct) accepted view.
+
+    ``time`` is what advances the stream time, ``ts`` by default; rows where it is
+    null only read it.
+    """
+    time = F.col("ts") if time is None else time
     blocked = views.withColumn("block", F.floor(F.col("seq") / F.lit(block_rows)))
-    block_max = blocked.groupBy("partition", "block").agg(F.max("ts").alias("block_max"))
+    block_max = blocked.groupBy("partition", "block").agg(F.max(time).alias("block_max"))
     before = Window.partitionBy("partition").orderBy("block") \
         .rowsBetween(Window.unboundedPreceding, -1)
     prior = block_max.select("partition", "block",
                              F.max("block_max").over(before).alias("prior_max"))
     within = Window.partitionBy("partition", "block").orderBy("seq") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = blocked.withColumn("run_max", F.max("ts").over(within))
+    running = blocked.withColumn("run_max", F.max(time).over(within))
     joined = running.join(prior, ["partition", "block"], "left")
     return joined.withColumn("stream_time", F.greatest("run_max", "prior_max")) \
         .drop("block", "run_max", "prior_max")

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelpulse.functions.ids import parse_id_text
 from reelpulse.operators import (audience, engagement, heavy_hitters, lateness, leaderboards, quality,
-                                 ratings, reports)
+                                 ratings, recovery, reports, window_upkeep)
 from reelpulse import schemas
 from reelpulse.plans import refresh, tables
 from reelpulse.session import run_dir
 from reelpulse.sources import catalog, sinks, topics
+from reelpulse.streaming.result_tables import Snapshot, UpsertLog
 
 # ---------------------------------------------------------------- sources
 
@@ -63,11 +64,34 @@ def catalog_head(spark: SparkSession, tables_dir: str, n: int = 400) -> DataFram
     return catalog.catalog_head(catalog.catalog_scan(tables.catalog_lines(spark, tables_dir)), n)
 
 
-def events_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted views re-encoded as keyed JSON records in a folder, read back."""
-    out = run_dir(spark, "view_events")
-    sinks.write_records(sinks.encode_views(tables.views(spark, tables_dir)), out)
-    return sinks.read_written_records(spark, out)
+def events_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted views re-encoded as keyed JSON records in a folder, read back.
+
+    Running again with the same ``out_dir`` adds only views that are not there yet.
+    """
+    return sinks.add_missing(sinks.encode_views(tables.views(spark, tables_dir)), out_dir or run_dir(spark, "view_events"),
+                             ["source_partition", "source_seq"])
+
+
+def topic_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both topics copied into an archive by day, before their records expire; returns its manifest.
+
+    Running again with the same ``out_dir`` adds only records that are not there yet.
+    """
+    captured = {"views": tables.view_records(spark, tables_dir), "likes": tables.like_records(spark, tables_dir)}
+    return sinks.archive_topics(captured, out_dir or run_dir(spark, "archive"))
+
+
+def view_reject_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected views typed from their key and the catalog, written for replay and read back.
+
+    The other rejects stay in quarantine: they are written to a table of their own.
+    """
+    rejects = tables.written(spark, topics.view_rejects(tables.view_records(spark, tables_dir)), "view_rejects")
+    movies = catalog.catalog_scan(tables.catalog_lines(spark, tables_dir))
+    recovered = tables.written(spark, recovery.recovered_views(rejects, movies), "recovered_views")
+    tables.written(spark, rejects.join(recovered, ["partition", "seq"], "left_anti"), "view_rejects_left")
+    return recovered
 
 
 def input_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,17 +222,10 @@ def movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.movie_report(*_until_now(spark, tables_dir))
 
 
-def _busiest_id(records: DataFrame) -> str:
-    """The id that most record keys name (the smallest on ties), read from the keys alone."""
-    row = (records.where(F.col("key").rlike(r"\A[0-9]{1,18}\z")).groupBy("key").count()
-           .orderBy(F.col("count").desc(), F.col("key").cast("bigint")).first())
-    return "0" if row is None else row["key"]
-
-
 def movie_lookup(spark: SparkSession, tables_dir: str, id_text: str | None = None) -> DataFrame:
     """Window rows of one movie; by default the one that most records are keyed by."""
     records = tables.view_records(spark, tables_dir)
-    id_text = _busiest_id(records) if id_text is None else id_text
+    id_text = topics.busiest_id(records) if id_text is None else id_text
     views = topics.views_source(topics.records_of_movie(records, parse_id_text(id_text)), mode="drop")
     return reports.movie_lookup(views, id_text)
 
@@ -220,7 +237,7 @@ def window_range_fetch(spark: SparkSession, tables_dir: str, id_text: str | None
     The records are cut to the range by their stored time before anything is decoded.
     """
     records = tables.view_records(spark, tables_dir)
-    id_text = _busiest_id(records) if id_text is None else id_text
+    id_text = topics.busiest_id(records) if id_text is None else id_text
     chosen = reports.in_window_range(topics.records_of_movie(records, parse_id_text(id_text)), size_seconds, lo, hi)
     return reports.window_range_fetch(topics.views_source(chosen, mode="drop"), id_text, size_seconds, lo, hi)
 
@@ -278,3 +295,37 @@ def result_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The window results' update log folded into one table, written and read back."""
     log, finished = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("window_log", "window_batches"))
     return tables.written(spark, audience.compact_log(log, finished), "window_results")
+
+
+def incremental_window_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               batch_id: int = 1) -> DataFrame:
+    """Newly arrived views added to the kept one-minute windows; the updated table.
+
+    ``out_dir`` holds the table from run to run, one folder per batch.  The first run
+    fills it from the window results' update log, as batch 0.  A batch always adds to
+    what the ones before it left, so running it again counts no view twice.
+    """
+    table = Snapshot(out_dir or run_dir(spark, "kept_windows"), window_upkeep.KEYS)
+    if table.previous(spark, batch_id) is None:
+        log, finished = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("window_log", "window_batches"))
+        table.replace(window_upkeep.minute_windows(audience.compact_log(log, finished)), 0)
+    kept = table.previous(spark, batch_id)
+    table.replace(window_upkeep.add_windows(kept, tumbling_1m_stats(spark, tables_dir)), batch_id)
+    return table.as_of(spark, batch_id)
+
+
+def late_view_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The corrections that make the live window tables count late views, written into them.
+
+    ``out_dir`` holds the live windows of both sizes, as the zero-grace stream leaves
+    them; a new folder gets them first.
+    """
+    live = UpsertLog(out_dir or run_dir(spark, "live_windows"), ["_id", "size_seconds", "window_start"])
+    views = tables.written_views(spark, tables_dir)
+    if live.newest(spark) is None:
+        parts = [lateness.exact_replay_stats(views, size).select(F.lit(size).alias("size_seconds"), "*")
+                 for size in lateness.SIZES]
+        live.write_batch(parts[0].unionByName(parts[1]), 0)
+    repairs = tables.written(spark, window_upkeep.late_view_repairs(views), "window_repairs")
+    live.repair(repairs)
+    return repairs

@@ -465,6 +465,40 @@ SELECT _id,
 FROM ids"""
 
 
+INCREMENTAL_WINDOW_REFRESH_SQL = f"""WITH kept AS ({RESULT_TABLE_COMPACTION_SQL}),
+added AS ({TUMBLING_1M_STATS_SQL}),
+both_ AS (
+  SELECT coalesce(a._id, k._id) AS _id, coalesce(a.window_start, timezone('UTC', k.window_start)) AS window_start,
+         coalesce(a.title, k.title) AS title,
+         coalesce(a.start_only, 0) + coalesce(k.start_only, 0) AS start_only,
+         coalesce(a.half, 0) + coalesce(k.half, 0) AS half, coalesce(a."full", 0) + coalesce(k."full", 0) AS "full"
+  FROM added a FULL JOIN kept k ON a._id = k._id AND a.window_start = timezone('UTC', k.window_start))
+SELECT _id, window_start, window_start + INTERVAL 60 SECOND AS window_end, title, start_only, half, "full",
+       start_only + half + "full" AS total FROM both_"""
+
+LATE_VIEW_REPAIR_SQL = "\nUNION ALL\n".join(
+    f"""(SELECT CAST({size} AS INTEGER) AS size_seconds, f.* FROM ({whole}) f LEFT JOIN ({live}) l USING (_id, window_start)
+WHERE l._id IS NULL OR (f.title, f.start_only, f.half, f."full") <> (l.title, l.start_only, l.half, l."full"))"""
+    for size, whole, live in ((60, TUMBLING_1M_STATS_SQL, EXACT_REPLAY_1M_STATS_SQL),
+                              (300, TUMBLING_5M_STATS_SQL, EXACT_REPLAY_5M_STATS_SQL)))
+
+TOPIC_ARCHIVE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{topic}' AS topic, CAST(timezone('UTC', ts) AS DATE) AS day, partition,
+       count(DISTINCT seq) AS records, min(seq) AS first_seq, max(seq) AS last_seq
+FROM {topic[:-1]}_records GROUP BY ALL""" for topic in ("views", "likes"))
+
+VIEW_REJECT_RECOVERY_SQL = f"""WITH rejects AS ({VIEW_REJECTS_SQL}),
+movies_ AS ({CATALOG_SCAN_SQL}),
+whole AS (SELECT *, CASE WHEN {_int_ok('$._id')} THEN CAST(json_extract_string(value, '$._id') AS BIGINT)
+                         WHEN CAST(TRY_CAST(key AS BIGINT) AS VARCHAR) = key THEN CAST(key AS BIGINT) END AS _id
+          FROM rejects WHERE reason IN ('missing', 'type') AND json_type(value, '$.view_category') = 'VARCHAR'),
+found AS (SELECT key, ts, partition, seq, _id,
+                 CASE WHEN json_type(value, '$.title') = 'VARCHAR' THEN json_extract_string(value, '$.title')
+                      ELSE (SELECT title FROM movies_ m WHERE m._id = whole._id ORDER BY line_no DESC LIMIT 1) END AS title,
+                 json_extract_string(value, '$.view_category') AS view_category FROM whole)
+SELECT * FROM found WHERE _id IS NOT NULL AND title IS NOT NULL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL can state exactly."""
     return {
@@ -503,4 +537,8 @@ def reference_sql() -> dict[str, str]:
         "answer_leaderboard_requests": ANSWER_LEADERBOARD_REQUESTS_SQL,
         "result_table_compaction": RESULT_TABLE_COMPACTION_SQL,
         "movie_audience_table": MOVIE_AUDIENCE_TABLE_SQL,
+        "incremental_window_refresh": INCREMENTAL_WINDOW_REFRESH_SQL,
+        "late_view_repair": LATE_VIEW_REPAIR_SQL,
+        "topic_archive": TOPIC_ARCHIVE_SQL,
+        "view_reject_recovery": VIEW_REJECT_RECOVERY_SQL,
     }

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from reelpulse.session import hadoop_path
+
 RECORD_OUT = T.StructType([
     T.StructField("source_partition", T.IntegerType()),
     T.StructField("source_seq", T.LongType()),
@@ -46,6 +48,40 @@ def read_written_records(spark: SparkSession, path: str, fmt: str = "parquet") -
     return spark.read.schema(RECORD_OUT).format(fmt).load(path)
 
 
+def add_missing(rows: DataFrame, path: str, keys: list[str], folders: tuple[str, ...] = ()) -> DataFrame:
+    """Append the rows whose keys ``path`` does not hold yet; return the whole table.
+
+    ``rows`` have one row per key.  Running again, after a success or a failure,
+    therefore adds no row twice.  ``folders`` are the keys that the table is split by;
+    only folders that the rows touch are compared.
+    """
+    spark = rows.sparkSession
+    files, folder = hadoop_path(spark, path)
+    files.mkdirs(folder)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    new = rows.join(stored.select(*keys), keys, "left_anti")
+    if folders:
+        new = new.hint("rebalance", *folders)
+    new.write.mode("append").partitionBy(*folders).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def archive_topics(topics: dict[str, DataFrame], path: str) -> DataFrame:
+    """Copy the topics' records into an archive by topic and day; return its manifest.
+
+    Every record is kept once, as stored, in the folder of its event time's UTC day.
+    The manifest has one row per topic, day and partition: records, first_seq, last_seq.
+    """
+    rows = None
+    for name, records in topics.items():
+        part = records.dropDuplicates(["partition", "seq"]).select(
+            F.lit(name).alias("topic"), F.to_date("ts").alias("day"), "key", "value", "ts", "partition", "seq")
+        rows = part if rows is None else rows.unionByName(part)
+    archive = add_missing(rows, path, ["topic", "day", "partition", "seq"], folders=("topic", "day"))
+    return archive.groupBy("topic", "day", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+
+
 def write_documents(docs: DataFrame, path: str) -> None:
     """Write ``(name, doc)`` rows as JSON lines, replacing ``path``."""
     docs.write.mode("overwrite").json(path)

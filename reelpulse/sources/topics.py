@@ -24,28 +24,32 @@ from reelpulse.session import run_dir
 ENVELOPE = ["key", "ts", "partition", "seq"]
 
 
-def _decode(records: DataFrame, fields: dict[str, str], types: dict[str, str]) -> DataFrame:
-    live = records.where(F.col("value").isNotNull())
-    decoded = with_decoded_object(live, "value", fields)
+def _decode(records: DataFrame, fields: dict[str, str], types: dict[str, str], tombstones: bool = False) -> DataFrame:
+    if not tombstones:
+        records = records.where(F.col("value").isNotNull())
+    decoded = with_decoded_object(records, "value", fields)
+    live = F.col("value").isNotNull()
     return decoded.select(
-        *ENVELOPE, *[F.col(name).cast(types[name]).alias(name) for name in fields], "reason",
+        *ENVELOPE, *[F.col(name).cast(types[name]).alias(name) for name in fields],
+        F.when(live, F.col("reason")).alias("reason"),
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
-        F.col("reason").isNull().alias("accepted"))
+        F.when(live, F.col("reason").isNull()).alias("accepted"))
 
 
-def decode_views(records: DataFrame) -> DataFrame:
+def decode_views(records: DataFrame, tombstones: bool = False) -> DataFrame:
     """Every non-tombstone view record, decoded, one row per stored row.
 
     Columns: key, ts, partition, seq, _id, title, view_category, reason,
-    value (the raw payload, kept only when ``reason`` is set).
+    value (the raw payload, kept only when ``reason`` is set), accepted.
+    With ``tombstones`` these have a row too; for them ``accepted`` is null.
     """
     return _decode(records, schemas.VIEW_FIELDS,
-                   {"_id": "bigint", "title": "string", "view_category": "string"})
+                   {"_id": "bigint", "title": "string", "view_category": "string"}, tombstones)
 
 
-def decode_likes(records: DataFrame) -> DataFrame:
-    """Every non-tombstone like record, decoded; columns as ``decode_views``."""
-    return _decode(records, schemas.LIKE_FIELDS, {"_id": "bigint", "score": "double"})
+def decode_likes(records: DataFrame, tombstones: bool = False) -> DataFrame:
+    """Every non-tombstone like record, decoded; as ``decode_views``."""
+    return _decode(records, schemas.LIKE_FIELDS, {"_id": "bigint", "score": "double"}, tombstones)
 
 
 def distinct_records(decoded: DataFrame) -> DataFrame:
@@ -106,6 +110,13 @@ def newest_view_time(records: DataFrame) -> Column:
     return F.timestamp_micros(F.lit(newest).cast("bigint"))
 
 
+def busiest_id(records: DataFrame) -> str:
+    """The id that most record keys name (the smallest on ties), read from the keys alone."""
+    row = (records.where(F.col("key").rlike(r"\A[0-9]{1,18}\z")).groupBy("key").count()
+           .orderBy(F.col("count").desc(), F.col("key").cast("bigint")).first())
+    return "0" if row is None else row["key"]
+
+
 def records_of_movie(records: DataFrame, movie_id: int) -> DataFrame:
     """View records that can be of this movie: their payload holds its id's digits somewhere."""
     return records.where(F.col("value").contains(str(movie_id)))

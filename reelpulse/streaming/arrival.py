@@ -1,103 +1,79 @@
-"""Arrival-order decoding of a live topic: redeliveries and stream time.
+"""Records of a live topic in the order of their arrival: redeliveries and stream time.
 
-Per topic partition the state kept is the ranges of offsets seen and the
-greatest accepted event time, so:
+What passes from one micro-batch to the next is small: per topic partition, the
+ranges of offsets that have come, and the greatest time of an accepted record.
 
-* a record whose offset was seen before is a redelivered copy and is dropped
-  (copies within one micro-batch collapse); files may arrive in any order, and
-  a gap that they leave stays open until its records come;
-* each record's stream time is the greatest ts among accepted records of its
-  partition that arrived before it, in offset order within a micro-batch, which
+* A record whose offset has come before is a redelivered copy and is dropped.
+  Files may arrive in any order; a gap that they leave stays open until its
+  records come.
+* A record's stream time is the greatest ts among accepted records of its
+  partition that arrived before it, in offset order within a micro-batch.  It
   decides zero-grace lateness exactly.
 
-This is ``applyInPandasWithState`` grouped by topic partition.  A group holds
-one partition's records of one micro-batch, so its size is bounded by the
-trigger's batch limit (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``),
-and the state is one range per partition once no gaps are left.
+All work on records is done by blocks of offsets, so a partition's records spread
+over as many tasks as they have blocks.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, Window, functions as F
 
 from reelpulse.functions.time_windows import window_end
-from reelpulse.sources import topics
-
-STATE_SCHEMA = "seen string, high_us long"  # seen: first-last, ... offsets
-NO_TIME = np.iinfo(np.int64).min
-
-
-def _order_records_fn():
-    """The per-partition state function, built as a closure so that Python
-    workers receive it by value and need no import of this package."""
-    no_time = int(NO_TIME)
-
-    def order_records(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
-        seen, high_us = (state.get if state.exists else ("", None))
-        ranges = np.array([part.split("-") for part in seen.split(",") if part], dtype=np.int64).reshape(-1, 2)
-        pdf = pdf.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
-        seq = pdf["seq"].to_numpy(dtype=np.int64)
-        if len(ranges):
-            at = np.searchsorted(ranges[:, 0], seq, side="right") - 1
-            pdf = pdf[(at < 0) | (seq > ranges[at, 1])]
-            seq = pdf["seq"].to_numpy(dtype=np.int64)
-        if len(pdf) == 0:
-            return
-        accepted = pdf["reason"].isna().to_numpy()
-        ts_us = pdf["ts_us"].to_numpy(dtype=np.int64)
-        clock = np.maximum.accumulate(np.where(accepted, ts_us, no_time))
-        if high_us is not None:
-            clock = np.maximum(clock, high_us)
-        new_high_us = int(clock[-1]) if clock[-1] != no_time else high_us
-        lows, highs = np.sort(np.concatenate((ranges[:, 0], seq))), np.sort(np.concatenate((ranges[:, 1], seq)))
-        gaps = lows[1:] > highs[:-1] + 1  # ranges never overlap, so both ends sort alike
-        lows, highs = lows[np.append(True, gaps)], highs[np.append(gaps, True)]
-        state.update((",".join(f"{low}-{high}" for low, high in zip(lows, highs)), new_high_us))
-        yield pdf.assign(stream_us=clock)
-
-    return order_records
-
-
-def in_arrival_order(decoded: DataFrame, value_columns: dict[str, str]) -> DataFrame:
-    """Decoded records, redeliveries removed, with ``stream_time`` added.
-
-    ``value_columns`` maps the typed payload columns to their SQL types.
+from reelpulse.operators.lateness import BLOCK_ROWS, with_stream_time
+
+SEEN = "partition int, first long, last long, newest timestamp"  # newest: of the whole partition
+
+
+def _block(seq, block_rows: int):
+    return F.floor(seq / F.lit(block_rows))
+
+
+def unseen(records: DataFrame, seen: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Distinct records (partition, seq, ...) whose offset is in none of the ranges.
+
+    Ranges are cut to the offsets that the records span and then to blocks, so that
+    each block of records meets only its own.
+    """
+    spans = records.groupBy("partition").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+    met = seen.join(spans, "partition").where("last >= low and first <= high").select(
+        "partition", "first", "last",
+        F.explode(F.sequence(_block(F.greatest("first", "low"), block_rows),
+                             _block(F.least("last", "high"), block_rows))).alias("block"))
+    r, m = records.dropDuplicates(["partition", "seq"]).alias("r"), met.alias("m")
+    return r.join(m, (F.col("r.partition") == F.col("m.partition"))
+                  & (_block(F.col("r.seq"), block_rows) == F.col("m.block"))
+                  & F.col("r.seq").between(F.col("m.first"), F.col("m.last")), "left_anti")
+
+
+def with_clock(records: DataFrame, seen: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``stream_time`` to new records (partition, seq, ts, accepted, ...); null until one was accepted."""
+    before = seen.groupBy("partition").agg(F.max("newest").alias("newest"))
+    timed = with_stream_time(records, block_rows, F.when(F.col("accepted"), F.col("ts")))
+    return (timed.join(before, "partition", "left")
+            .withColumn("stream_time", F.greatest("stream_time", "newest")).drop("newest"))
+
+
+def with_lateness(timed: DataFrame) -> DataFrame:
+    """Add late_1m and late_5m: whether the stream time has reached the end of the record's window."""
+    return timed.select("*", *((F.col("stream_time") >= window_end(F.col("ts"), size)).alias(name)
+                               for name, size in (("late_1m", 60), ("late_5m", 300))))
+
+
+def seen_after(records: DataFrame, seen: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ranges and newest times once these records (partition, seq, ts, accepted) have come as well.
+
+    Runs of offsets are found within blocks first; a partition then has little more
+    than one run per block to join up.
     """
-    prepared = decoded.select(
-        "partition", "seq", "key", F.unix_micros("ts").alias("ts_us"),
-        *[(F.coalesce(F.col(c), F.lit(0)) if t == "bigint" else F.col(c)).alias(c)
-          for c, t in value_columns.items()],
-        "reason", "value")
-    out_schema = ("partition int, seq long, key string, ts_us long, "
-                  + "".join(f"{c} {t}, " for c, t in value_columns.items())
-                  + "reason string, value string, stream_us long")
-    ordered = prepared.groupBy("partition").applyInPandasWithState(
-        _order_records_fn(), out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return ordered.select(
-        "key", F.timestamp_micros("ts_us").alias("ts"), "partition", "seq",
-        *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in value_columns],
-        "reason", "value",
-        F.when(F.col("stream_us") != F.lit(int(NO_TIME)), F.timestamp_micros("stream_us"))
-        .alias("stream_time"))
-
-
-VIEW_VALUES = {"_id": "bigint", "title": "string", "view_category": "string"}
-LIKE_VALUES = {"_id": "bigint", "score": "double"}
-
-
-def views_in_arrival_order(records: DataFrame) -> DataFrame:
-    """Decoded view records in arrival order with late_1m and late_5m flags."""
-    ordered = in_arrival_order(topics.decode_views(records), VIEW_VALUES)
-    return ordered.select(
-        "*",
-        (F.col("stream_time") >= window_end(F.col("ts"), 60)).alias("late_1m"),
-        (F.col("stream_time") >= window_end(F.col("ts"), 300)).alias("late_5m"))
-
-
-def likes_in_arrival_order(records: DataFrame) -> DataFrame:
-    """Decoded like records in arrival order."""
-    return in_arrival_order(topics.decode_likes(records), LIKE_VALUES)
+    offsets = records.groupBy("partition", "seq").agg(
+        F.max(F.when(F.col("accepted"), F.col("ts"))).alias("newest")).withColumn("block", _block(F.col("seq"), block_rows))
+    nth = F.row_number().over(Window.partitionBy("partition", "block").orderBy("seq"))
+    runs = offsets.withColumn("run", F.col("seq") - nth).groupBy("partition", "block", "run").agg(
+        F.min("seq").alias("first"), F.max("seq").alias("last"), F.max("newest").alias("newest"))
+    ranges = runs.select("partition", "first", "last", "newest").unionByName(seen)
+    ordered = Window.partitionBy("partition").orderBy("first", "last")
+    reached = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    begins = ranges.withColumn("begins", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+    joined = begins.withColumn("range", F.sum("begins").over(ordered)).groupBy("partition", "range").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("newest").alias("newest"))
+    return joined.select("partition", "first", "last", F.max("newest").over(Window.partitionBy("partition")).alias("newest"))

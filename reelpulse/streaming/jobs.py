@@ -14,8 +14,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.operators.engagement import counter_aggs, with_total
+from reelpulse.plans import tables
 from reelpulse.session import prepare, run_dir
 from reelpulse.sources import records as rec
+from reelpulse.sources.topics import busiest_id
 from reelpulse.streaming.pipeline import AudienceStreams
 from reelpulse.streaming.result_tables import UpsertLog
 
@@ -64,6 +66,13 @@ def stream_movie_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.movie_report(spark)
 
 
+def live_movie_lookup(spark: SparkSession, tables_dir: str, id_text: str | None = None) -> DataFrame:
+    """One movie's one-minute windows, read from the live window table; by default the busiest movie's."""
+    job = streams_for(spark, tables_dir, "live_movie_lookup")
+    job.run_until_caught_up(spark, ("views", "windows"))
+    return job.window_range_fetch(spark, busiest_id(tables.view_records(spark, tables_dir)) if id_text is None else id_text)
+
+
 def stream_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four boards, refreshed after every micro-batch of the title results."""
     job = streams_for(spark, tables_dir, "stream_leaderboards")
@@ -97,7 +106,7 @@ def audience_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     checksum after each run; those after the second are what a job that never
     stopped gives.
     """
-    job = streams_for(spark, tables_dir, "audience_stream")
+    job = streams_for(spark, tables_dir, "audience_stream", rows_per_file=1000)
     job.run_until_caught_up(spark, ("views", "likes"))
     replace(job, decoded_files_per_trigger=2).run_one_batch(spark, ("windows", "titles"))
     results = {"window_stats": job.window_stats, "views_per_title": job.views_per_title}

@@ -9,30 +9,26 @@
 
 * **decode** (one query per topic) parses strictly, drops redelivered
   copies and stamps each view with its partition's stream time and its
-  zero-grace lateness (``streaming.arrival``).  It appends to a Parquet file
-  sink, whose commit log makes every downstream read exactly-once.
+  zero-grace lateness (``streaming.arrival``).  It appends whole micro-batches
+  that never change, so every downstream read is exactly-once.
 * **window stats** drops late views and aggregates one-minute and
   five-minute windows in one grouping keyed by size; update mode into an
-  upsert log.
+  upsert log in order of movie ids, which lookups read a small part of.
 * **running views** and **running mean** are unbounded aggregates per title
   in update mode; each micro-batch merges its changes into a full snapshot of
   the title table (bounded by the catalog) and refreshes the boards from it.
-* **interval join** is a stream-stream inner join on the record key and a
-  time bucket, appending pairs to a file sink.  A join and an unbounded
-  aggregate cannot share one query, hence the separate pairs table.
+* **interval join** keeps records as files by event hour and matches each
+  micro-batch with the hours that it touches (``streaming.live_join``), so
+  records may be late by any time and no join state is held.
 
 Every query has its own checkpoint under the job folder, so stopping and
 starting again resumes from the committed offsets and state without loss or
-double counting.  With no ``lateness_bound`` the join keeps all rows in
-state (exact whatever the lateness); with one, both sides are watermarked and
-state older than the bound is dropped.  ``window_state_bound`` does the same
-for open windows: zero-grace lateness is still decided exactly per
-partition, and the bound only expires window state (a view arriving for a
-window older than the bound would then be dropped too).
+double counting.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -40,12 +36,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelpulse.functions.time_windows import window_start
 from reelpulse.operators import heavy_hitters, leaderboards, reports
+from reelpulse.functions.ids import parse_id_text
 from reelpulse.operators.engagement import arrival_order, counter_aggs, with_total
-from reelpulse.operators.ratings import PAIR_COLUMNS, mean_scores, score_sums
+from reelpulse.operators.ratings import mean_scores, score_sums
+from reelpulse.plans.tables import staged
 from reelpulse.sources import records as rec
-from reelpulse.sources import sinks
+from reelpulse.sources import sinks, topics
 from reelpulse.streaming import arrival
-from reelpulse.streaming.result_tables import Snapshot, UpsertLog
+from reelpulse.streaming.live_join import LiveJoin, records_of
+from reelpulse.streaming.result_tables import Appended, Snapshot, UpsertLog
 
 DECODED_VIEWS = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("ts", T.TimestampType()),
@@ -72,7 +71,8 @@ PAIRS = T.StructType([
     T.StructField("view_ts", T.TimestampType()), T.StructField("like_ts", T.TimestampType()),
 ])
 
-WINDOW_KEYS = ["size_seconds", "_id", "window_start"]
+WINDOW_KEYS = ["_id", "size_seconds", "window_start"]
+WINDOW_ROW = ["_id", "window_start", "window_end", "title", "start_only", "half", "full", "total"]
 SIZES = (60, 300)
 
 
@@ -88,13 +88,10 @@ class AudienceStreams:
     decoded_files_per_trigger: int | None = None
     trigger: dict = field(default_factory=lambda: {"availableNow": True})
     tolerance_seconds: float = 30
-    lateness_bound: str | None = None
-    # Optional bound on how long a window stays open in state after the newest
-    # window end seen; without it every window ever seen stays in state.
-    window_state_bound: str | None = None
     k: int = 10
+    rows_per_file: int = 0  # most rows in a file of the decoded tables; 0 is no bound
     # State lives in RocksDB on executor disk (with changelog checkpoints), so
-    # join and aggregation state larger than memory does not pressure the heap.
+    # aggregation state larger than memory does not pressure the heap.
     state_store: str = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
     def path(self, name: str) -> str:
@@ -105,6 +102,18 @@ class AudienceStreams:
 
     # ------------------------------------------------------------ tables
 
+    @property
+    def decoded_views_table(self) -> Appended:
+        return Appended(self.path("decoded_views"), DECODED_VIEWS, self.rows_per_file)
+
+    @property
+    def decoded_likes_table(self) -> Appended:
+        return Appended(self.path("decoded_likes"), DECODED_LIKES, self.rows_per_file)
+
+    @property
+    def pairs_table(self) -> Appended:
+        return Appended(self.path("pairs"), PAIRS)
+
     @property
     def window_table(self) -> UpsertLog:
         return UpsertLog(self.path("window_stats"), WINDOW_KEYS)
@@ -139,29 +148,35 @@ class AudienceStreams:
                 .foreachBatch(sink["foreach_batch"]).start()
         return writer.outputMode("append").format("parquet").option("path", sink["path"]).start()
 
+    def _start_decode(self, spark: SparkSession, name: str, path: str, decode: Callable[..., DataFrame],
+                      table: Appended) -> StreamingQuery:
+        raw = rec.stream_records(spark, path, max_files_per_trigger=self.max_files_per_trigger)
+        known = Snapshot(self.path(f"arrived/{name}"), ["partition", "first"])
+
+        def arrive(batch: DataFrame, batch_id: int) -> None:
+            seen = known.previous(spark, batch_id)
+            seen = spark.createDataFrame([], arrival.SEEN) if seen is None else seen
+            with staged(decode(batch, tombstones=True), name) as records:  # payloads are parsed once
+                known.replace(arrival.seen_after(records, seen), batch_id)
+                new = arrival.with_clock(arrival.unseen(records, seen), seen)
+                table.write_batch(arrival.with_lateness(new.where(F.col("accepted").isNotNull())), batch_id)
+
+        return self._start(raw, f"decode_{name}", foreach_batch=arrive, mode="append")
+
     def start_decode_views(self, spark: SparkSession) -> StreamingQuery:
-        raw = rec.stream_records(spark, self.views_path,
-                                 max_files_per_trigger=self.max_files_per_trigger)
-        return self._start(arrival.views_in_arrival_order(raw), "decode_views",
-                           path=self.path("decoded_views"))
+        return self._start_decode(spark, "views", self.views_path, topics.decode_views, self.decoded_views_table)
 
     def start_decode_likes(self, spark: SparkSession) -> StreamingQuery:
-        raw = rec.stream_records(spark, self.likes_path,
-                                 max_files_per_trigger=self.max_files_per_trigger)
-        return self._start(arrival.likes_in_arrival_order(raw), "decode_likes",
-                           path=self.path("decoded_likes"))
+        return self._start_decode(spark, "likes", self.likes_path, topics.decode_likes, self.decoded_likes_table)
 
-    def _decoded(self, spark: SparkSession, schema: T.StructType, name: str) -> DataFrame:
-        reader = spark.readStream.schema(schema)
-        if self.decoded_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(self.decoded_files_per_trigger))
-        return reader.parquet(self.path(name)).where(F.col("reason").isNull())
+    def _accepted(self, spark: SparkSession, table: Appended) -> DataFrame:
+        return table.stream(spark, self.decoded_files_per_trigger).where(F.col("reason").isNull())
 
     def decoded_views(self, spark: SparkSession) -> DataFrame:
-        return self._decoded(spark, DECODED_VIEWS, "decoded_views")
+        return self._accepted(spark, self.decoded_views_table)
 
     def decoded_likes(self, spark: SparkSession) -> DataFrame:
-        return self._decoded(spark, DECODED_LIKES, "decoded_likes")
+        return self._accepted(spark, self.decoded_likes_table)
 
     def start_events_sink(self, spark: SparkSession, out_path: str) -> StreamingQuery:
         """Accepted views re-encoded as keyed JSON records into a file sink.
@@ -203,14 +218,9 @@ class AudienceStreams:
         on_time = on_time.withColumn(
             "window_end", F.timestamp_micros(F.unix_micros("window_start")
                                              + F.col("size_seconds").cast("long") * 1_000_000))
-        if self.window_state_bound:
-            # Watermarking the window end itself lets Spark evict a window's
-            # state once the newest window end has moved past it by the bound.
-            on_time = on_time.withWatermark("window_end", self.window_state_bound)
         stats = on_time.groupBy(*WINDOW_KEYS, "window_end").agg(
             F.max_by("title", arrival_order()).alias("title"), *counter_aggs())
-        out = with_total(stats).select(
-            *WINDOW_KEYS, "window_end", "title", "start_only", "half", "full", "total")
+        out = with_total(stats).select("size_seconds", *WINDOW_ROW)
         return self._start(out, "window_stats", foreach_batch=self.window_table.write_batch)
 
     def _refresh_boards(self, kept: Snapshot, table: DataFrame, value: str, batch_id: int) -> None:
@@ -237,33 +247,12 @@ class AudienceStreams:
         return self._start(counts, "views_per_title", foreach_batch=merge)
 
     def start_interval_join(self, spark: SparkSession) -> StreamingQuery:
-        tol_us = int(round(self.tolerance_seconds * 1_000_000))
-        width = max(tol_us, 1)
-        views = self.decoded_views(spark).where(F.col("key").isNotNull()).select(
-            "key", F.col("partition").alias("view_partition"), F.col("seq").alias("view_seq"),
-            "_id", "title", "view_category", F.col("ts").alias("view_ts"),
-            F.floor(F.unix_micros("ts") / F.lit(width)).alias("bucket"))
-        likes = self.decoded_likes(spark).where(F.col("key").isNotNull()).select(
-            F.col("key").alias("like_key"), F.col("partition").alias("like_partition"),
-            F.col("seq").alias("like_seq"), "score", F.col("ts").alias("like_ts"),
-            F.floor(F.unix_micros("ts") / F.lit(width)).alias("home"))
-        likes = likes.withColumn(
-            "like_bucket", F.explode(F.array(F.col("home") - 1, F.col("home"), F.col("home") + 1)))
-        if self.lateness_bound:
-            views = views.withWatermark("view_ts", self.lateness_bound)
-            likes = likes.withWatermark("like_ts", self.lateness_bound)
-        tol = F.make_dt_interval(secs=F.lit(float(tol_us) / 1_000_000))
-        pairs = views.join(
-            likes,
-            (views["key"] == likes["like_key"]) & (views["bucket"] == likes["like_bucket"])
-            & (likes["like_ts"] >= views["view_ts"] - tol)
-            & (likes["like_ts"] <= views["view_ts"] + tol),
-            "inner").select(*PAIR_COLUMNS)
-        return self._start(pairs, "pairs", path=self.path("pairs"))
+        join = LiveJoin(self.path("matched"), self.pairs_table, self.tolerance_seconds)
+        records = records_of(self.decoded_views(spark), self.decoded_likes(spark))
+        return self._start(records, "pairs", foreach_batch=join.write_batch, mode="append")
 
     def start_running_scores(self, spark: SparkSession) -> StreamingQuery:
-        pairs = spark.readStream.schema(PAIRS).parquet(self.path("pairs"))
-        sums = pairs.groupBy("title").agg(*score_sums())
+        sums = self.pairs_table.stream(spark).groupBy("title").agg(*score_sums())
 
         table, boards = self.scores_table, self.boards_table("score")
 
@@ -311,8 +300,22 @@ class AudienceStreams:
     # ----------------------------------------------------------- results
 
     def window_stats(self, spark: SparkSession) -> DataFrame:
-        return self.window_table.read(spark).select(
-            *WINDOW_KEYS, "window_end", "title", "start_only", "half", "full", "total")
+        return self.window_table.read(spark).select("size_seconds", *WINDOW_ROW)
+
+    def window_range_fetch(self, spark: SparkSession, id_text: str, size_seconds: int = 60, lo=None, hi=None) -> DataFrame:
+        """One movie's live windows that start in ``[lo, hi]``; None is no bound.
+
+        Raises ``ValueError`` on a bad id or size.  The table is in order of movie
+        ids, so a lookup reads the few files and row groups that can hold this one.
+        """
+        if size_seconds not in SIZES:
+            raise ValueError("size must be 60 or 300 seconds")
+        chosen = self.window_stats(spark).where(
+            (F.col("_id") == F.lit(parse_id_text(id_text))) & (F.col("size_seconds") == size_seconds))
+        for bound, inside in ((lo, F.col("window_start") >= F.lit(lo)), (hi, F.col("window_start") <= F.lit(hi))):
+            if bound is not None:
+                chosen = chosen.where(inside)
+        return chosen.select(WINDOW_ROW)
 
     def views_per_title(self, spark: SparkSession) -> DataFrame:
         return self.views_table.read(spark).select("title", "views")
@@ -327,8 +330,7 @@ class AudienceStreams:
         the newest accepted view the job has decoded."""
         windows = self.window_stats(spark)
         if as_of is None:
-            decoded = spark.read.schema(DECODED_VIEWS).parquet(self.path("decoded_views"))
-            at = decoded.where(F.col("reason").isNull()).select(F.max("ts")).scalar()
+            at = self.decoded_views_table.read(spark).where(F.col("reason").isNull()).select(F.max("ts")).scalar()
         else:
             at = F.lit(as_of).cast("timestamp")
         return reports.movie_report_from_windows(
@@ -336,7 +338,7 @@ class AudienceStreams:
             at, retention_seconds)
 
     def pairs(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(PAIRS).parquet(self.path("pairs"))
+        return self.pairs_table.read(spark)
 
     def scores_per_title(self, spark: SparkSession) -> DataFrame:
         return self.scores_table.read(spark).select("title", "score_sum", "score_count", "score")

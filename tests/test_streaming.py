@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, rows_of_spark
 from reelpulse.operators import lateness, leaderboards, ratings
@@ -72,7 +73,7 @@ def streamed(spark, data_root):
     likes = split_in_arrival_order(f"{data_root}/odd/like_records.parquet", f"{work}/likes")
     job = AudienceStreams(root=f"{work}/job", views_path=f"{work}/views",
                           likes_path=f"{work}/likes", max_files_per_trigger=1,
-                          decoded_files_per_trigger=6)
+                          decoded_files_per_trigger=2)
     release(views, 2)
     release(likes, 2)
     job.run_until_caught_up(spark)
@@ -101,7 +102,6 @@ def same(a, b):
 
 
 def test_window_stats_equal_exact_replay(spark, streamed, batch):
-    from pyspark.sql import functions as F
     got = streamed.window_stats(spark)
     for size in (60, 300):
         want = lateness.exact_replay_stats(batch["views"], size)
@@ -135,20 +135,22 @@ def test_restart_without_new_data_changes_nothing(spark, streamed):
     assert sorted(rows_of_spark(streamed.window_stats(spark))) == sorted(before)
 
 
-def test_window_state_bound_keeps_results_when_generous(spark, streamed, batch):
-    from pyspark.sql import functions as F
-    job = AudienceStreams(root=streamed.root + "_bounded", views_path=streamed.views_path,
-                          likes_path=streamed.likes_path, max_files_per_trigger=1,
-                          window_state_bound="30 days")
-    job.run_until_caught_up(spark, ("views", "windows"))
-    got = job.window_stats(spark)
-    for size in (60, 300):
-        want = lateness.exact_replay_stats(batch["views"], size)
-        same(got.where(F.col("size_seconds") == size).drop("size_seconds"), want)
+def test_lookup_in_the_live_table_reads_one_movie(spark, streamed, batch):
+    movie = str(batch["views"].groupBy("_id").count().orderBy(F.desc("count")).first()["_id"])
+    on_time = lateness.exact_replay_stats(batch["views"], 60)
+    found = streamed.window_range_fetch(spark, movie)
+    same(found, on_time.where(F.col("_id") == int(movie)))
+    starts = sorted(r.window_start for r in found.collect())
+    some = streamed.window_range_fetch(spark, movie, lo=starts[1], hi=starts[-2])
+    assert sorted(r.window_start for r in some.collect()) == starts[1:-1]
+    plan = found._jdf.queryExecution().toString()
+    assert f"EqualTo(_id,{movie})" in plan  # the filter reaches the files, whose rows are in order of ids
+    for wrong in ("", "x1", "9" * 20):
+        with pytest.raises(ValueError):
+            streamed.window_range_fetch(spark, wrong)
 
 
 def test_live_report_reads_window_tables(spark, streamed, batch):
-    from pyspark.sql import functions as F
     from reelpulse.operators import reports
     at = batch["views"].select(F.max("ts")).scalar()
     want = reports.movie_report_from_windows(
@@ -160,7 +162,6 @@ def test_live_report_reads_window_tables(spark, streamed, batch):
 def test_late_views_one_record_per_micro_batch(spark, scratch):
     """Views at 10, 70, 20, 30, 65 s arriving in that order, one per micro-batch."""
     import datetime as dt
-    from pyspark.sql import functions as F
     from fixtures import at, view_rows
     rows = view_rows([(i + 1, s, 7, "Late", "half") for i, s in enumerate([10, 70, 20, 30, 65])])
     folder = f"{scratch}/views"
@@ -214,7 +215,7 @@ def test_stream_and_batch_sources_give_the_same_rows(spark, streamed, batch):
 def test_running_heavy_hitter_summary_keeps_its_bound(spark, streamed, batch):
     import dataclasses
     epsilon = 0.05
-    job = dataclasses.replace(streamed, decoded_files_per_trigger=4)
+    job = dataclasses.replace(streamed, decoded_files_per_trigger=1)
     query = job.start_approx_views(spark, epsilon)
     query.awaitTermination()
     assert len(query.recentProgress) > 1

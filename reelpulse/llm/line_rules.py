@@ -24,6 +24,7 @@ BOILERPLATE = (
     "enable javascript", "javascript is disabled", "subscribe to our newsletter", "sign up for our newsletter",
     "click here", "read more", "share this", "follow us on", "skip to content", "back to top", "lorem ipsum",
 )
+_NOTICE = re.compile("|".join(map(re.escape, BOILERPLATE)).encode())
 
 
 @dataclass(frozen=True)
@@ -122,9 +123,10 @@ def _judge(texts: pa.Array, rules: Rules) -> pa.Array:
            | (stutters[first + in_line] - stutters[first] > rules.max_stutter * in_line)
            | ((in_line >= rules.long_line) & (stops[ends] == stops[starts])))
     low = data.tobytes().lower()
-    for notice in re.finditer("|".join(map(re.escape, BOILERPLATE)).encode(), low):
-        line = int(np.searchsorted(starts, notice.start(), side="right")) - 1
-        bad[line] |= in_line[line] <= rules.long_line
+    for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        for notice in _NOTICE.finditer(low, begin, end):
+            line = int(np.searchsorted(starts, notice.start(), side="right")) - 1
+            bad[line] |= in_line[line] <= rules.long_line
 
     word_chars = letters[offsets[1:]] - letters[offsets[:-1]]
     lost = np.bincount(text, weights=chars * bad, minlength=n_texts)

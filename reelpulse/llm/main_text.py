@@ -11,13 +11,17 @@ from __future__ import annotations
 import html as references
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from reelpulse.llm.words import text_blocks
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A comment, a declaration, or a tag: its name and attributes, whose values may be quoted or not.  What never ends
+# goes on to the end of the page.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+(?:>|\Z)
+                        | <(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+) | [^>])*+)(?:>|\Z)""", re.S | re.X)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -30,6 +34,8 @@ BLOCKS = frozenset("address article aside blockquote div dl fieldset figure foot
 # These end an open element of the same kind, up to the list or table around it.
 ITEMS = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table",
          "option": "select datalist"}
+IN_HEAD = frozenset("head title meta link base script style noscript template".split())
+DEEPEST = 512  # elements below this depth are put beside each other, as browsers do
 # Never part of an article.
 CLUTTER = frozenset("script style noscript template nav footer aside button select textarea iframe object svg canvas "
                     "title head menu dialog input".split())
@@ -52,75 +58,71 @@ class Node:
 
 def parse(html: str) -> Node:
     """The page's elements without those that are always clutter.  Unclosed and stray tags are tolerated."""
-    root = node = Node("body", None)
-    skipped = 0  # depth inside clutter
-    skip_tag = ""
+    root = Node("body", None)
+    path = [root]  # open elements; clutter is among them, but not among its parent's parts
+    opened = Counter()
     at, end = 0, len(html)
+
+    def close(depth: int) -> None:
+        """Close the elements from this depth on."""
+        opened.subtract(node.tag for node in path[depth:])
+        del path[depth:]
+
     while at < end:
         match = _TOKEN.search(html, at)
         stop = match.start() if match else end
-        if stop > at and not skipped:
-            node.parts.append(html[at:stop])
+        if stop > at:
+            path[-1].parts.append(html[at:stop])
         if not match:
             break
         at = match.end()
-        tag = match[2]
-        if tag is None:
+        if match[2] is None:
             continue
-        tag = tag.lower()
+        tag = match[2].lower()
         if match[1]:
-            if skipped:
-                if tag == skip_tag:
-                    skipped -= 1
-                continue
-            up = node
-            while up.parent is not None and up.tag != tag:
-                up = up.parent
-            if up.parent is not None:
-                node = up.parent
+            if opened[tag]:
+                close(max(depth for depth, node in enumerate(path) if node.tag == tag and depth))
             elif tag == "br":
-                node.parts.append(" ")
+                path[-1].parts.append(" ")
             continue
         if tag in RAW:
-            close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
-            at = close.end() if close else end
-            continue
-        if skipped:
-            skipped += tag == skip_tag
-            continue
-        if tag in VOID:
-            node.parts.append("" if tag == "wbr" else " ")
+            ending = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
+            at = ending.end() if ending else end
             continue
+        if tag == "body" or opened["head"] and tag not in IN_HEAD:
+            close(1)  # the head ends here, whether it says so or not
         if tag in ("html", "body"):
             continue
-        node = _close_implied(node, tag)
-        if tag in CLUTTER or tag == "header" and not _inside(node, ("article", "main")):
-            skipped, skip_tag = 1, tag
+        if tag in VOID:
+            path[-1].parts.append("" if tag == "wbr" else " ")
             continue
-        child = Node(tag, node, _clutter_names(match[3]))
-        node.parts.append(child)
-        node = child
+        close(_implied_end(path, opened, tag))
+        if len(path) == DEEPEST:
+            close(DEEPEST - 1)
+        child = Node(tag, path[-1], _clutter_names(match[3]))
+        if not (tag in CLUTTER or tag == "header" and not opened["article"] + opened["main"]):
+            path[-1].parts.append(child)
+        path.append(child)
+        opened[tag] += 1
     return root
 
 
-def _close_implied(node: Node, tag: str) -> Node:
-    closes, limits = (("p",), ()) if tag in BLOCKS else ((tag,), ITEMS[tag].split()) if tag in ITEMS else ((), ())
-    up = node
-    while closes and up.parent is not None and up.tag not in limits:
-        if up.tag in closes:
-            return up.parent
-        if tag in BLOCKS and up.tag not in INLINE:
-            break
-        up = up.parent
-    return node
-
-
-def _inside(node: Node | None, tags: tuple[str, ...]) -> bool:
-    while node is not None:
-        if node.tag in tags:
-            return True
-        node = node.parent
-    return False
+def _implied_end(path: list[Node], opened: Counter, tag: str) -> int:
+    """The depth from which elements end because this tag starts."""
+    if tag in BLOCKS and opened["p"]:
+        for depth in range(len(path) - 1, 0, -1):
+            if path[depth].tag == "p":
+                return depth
+            if path[depth].tag not in INLINE:
+                break
+    if tag in ITEMS and opened[tag]:
+        limits = ITEMS[tag].split()
+        for depth in range(len(path) - 1, 0, -1):
+            if path[depth].tag == tag:
+                return depth
+            if path[depth].tag in limits:
+                break
+    return len(path)
 
 
 def _clutter_names(attributes: str) -> tuple[str, ...]:

@@ -14,6 +14,7 @@ them is distributed.
 from __future__ import annotations
 
 import base64
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -36,14 +37,18 @@ class WordTokens(dict):
 
     most = 400_000  # words kept
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int] | None = None):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, special_tokens={},
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, special_tokens=added or {},
                                           mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
         self.line_feed, = self.encoding.encode_ordinary("\n")
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self._ids(text), dtype="<u4").tobytes()
+
+    def _ids(self, text: str) -> list[int]:
+        """Added tokens are cut out of the text first and keep their own ids."""
+        return self.encoding.encode(text, allowed_special="all")
 
     def __missing__(self, word: str) -> bytes:
         return self.encode(" " + word)
@@ -53,7 +58,7 @@ class WordTokens(dict):
         new = [word for word in words if word not in self and len(word) < 64 and word.split() == [word]]
         if len(self) + len(new) > self.most:
             self.clear()
-        ids = np.array(self.encoding.encode_ordinary("".join([f" {word}\n" for word in new])), dtype="<u4")
+        ids = np.array(self._ids("".join([f" {word}\n" for word in new])), dtype="<u4")
         packed, at = ids.tobytes(), 0
         for word, end in zip(new, (4 * np.flatnonzero(ids == self.line_feed)).tolist(), strict=True):
             self[word] = packed[at:end]
@@ -72,21 +77,28 @@ class WordTokens(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, rest))
 
 
-def tokenized(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
-              capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
+def added_tokens(tokenizer_path: str) -> dict[str, int]:
+    """Tokens that a tokenizer's JSON file adds to the vocabulary, such as marks between texts, with their ids."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def tokenized(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048,
+              end_id: int = 0, with_ids: bool = False, added: dict[str, int] | None = None) -> DataFrame:
     """Return the pieces (id, piece, start, length, ids_crc32[, ids]) of each document.
 
     A document is its text's token ids and then `end_id`; a null or empty text is
     `end_id` alone.  Only documents longer than `capacity` are cut, and then the
     first piece takes what the full ones leave.  `ranks_path` names a file of
-    base64 tokens and ranks, which the driver reads.
+    base64 tokens and ranks, which the driver reads.  `added` tokens get their own
+    ids wherever they stand in a text.
     """
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(ranks.value)
+        tokens = WordTokens(ranks.value, added)
         for batch in (b for whole in batches for b in blocks(whole)):
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             for i, text in enumerate(batch["text"].to_pylist()):
@@ -152,13 +164,17 @@ def pack(pieces: DataFrame, id_col: str = "doc_id", capacity: int = 2048) -> Dat
 
     Pieces have 1 to `capacity` tokens.  Each sequence is filled without gaps from
     offset 0.  Pieces of one length are ranked by id and piece; ids may be null or
-    occur twice.  No pieces give no sequences.
+    occur twice.  A full piece is a sequence by itself and needs no rank; its
+    sequence_id is negative.  No pieces give no sequences.
     """
     spark = pieces.sparkSession
     work_dir(spark)  # sets a checkpoint folder where none is set
     group = F.pmod(F.xxhash64(id_col, "piece", "ids_crc32"), F.lit(GROUPS)).cast("int")
     within = Window.partitionBy("length", "group").orderBy(id_col, "piece", "ids_crc32")
-    ranked = (pieces.withColumn("group", group).withColumn("nth", F.row_number().over(within) - 1).checkpoint())
+    pieces = pieces.checkpoint()
+    full = (pieces.where(F.col("length") == capacity)
+            .withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long")))
+    ranked = pieces.where(F.col("length") < capacity).withColumn("group", group)
     sizes = ranked.groupBy("length", "group").agg(F.count("*").alias("size"))  # at most capacity * GROUPS rows
     before = F.sum("size").over(Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1))
     sizes = sizes.select("length", "group", F.coalesce(before, F.lit(0)).alias("before"))
@@ -166,8 +182,9 @@ def pack(pieces: DataFrame, id_col: str = "doc_id", capacity: int = 2048) -> Dat
     runs = spark.createDataFrame(plan(counts, capacity),
                                  "length long, low long, high long, sequence long, at long, per long")
     rank = F.col("nth") + F.col("before")
-    return (ranked.join(F.broadcast(sizes), ["length", "group"]).withColumn("rank", rank)
-            .join(F.broadcast(runs), "length").where("rank >= low and rank < high")
-            .withColumn("sequence_id", F.expr("sequence + (rank - low) div per"))
-            .withColumn("offset", F.expr("at + (rank - low) % per * length"))
-            .select(*pieces.columns, "sequence_id", "offset"))
+    placed = (ranked.withColumn("nth", F.row_number().over(within) - 1)
+              .join(F.broadcast(sizes), ["length", "group"]).withColumn("rank", rank)
+              .join(F.broadcast(runs), "length").where("rank >= low and rank < high")
+              .withColumn("sequence_id", F.expr("sequence + (rank - low) div per"))
+              .withColumn("offset", F.expr("at + (rank - low) % per * length")))
+    return full.unionByName(placed.select(full.columns))

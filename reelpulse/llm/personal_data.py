@@ -22,7 +22,7 @@ LABELS = len(KINDS) + 1  # label 0: none of them
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -34,6 +34,20 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 
 Span = tuple[int, int, int]  # kind, start and end in code points
 
+# Forms that the patterns miss, and numbers that are nothing personal.  All are made up.
+LABELLED = (
+    "Reach me under [phone:(0151) 555-0134] after six.", "Tel.: [phone:(030) 555-0188]", "Fax [phone:(040) 555-0112] or mail",
+    "phone [phone:(212) 555-0147] ext. 3", "call [phone:(415) 555-0199]", "mobile: [phone:(0170) 555-0166], evenings only",
+    "Call [phone:555-0142] or [phone:555-0143] today.", "her number is [phone:555-0175]", "ring [phone:555-0120] twice",
+    "paid with [card:4111.1111.1111.1111] in May", "card no. [card:5500.0000.0000.0004]", "Visa [card:4012.8888.8888.1881].",
+    "the card [card:6011.0000.0000.0004] expired", "charged to [card:3530.1113.3330.0000] yesterday",
+    "write to [email:ada@localhost] for help", "mail [email:root@backup] first", "ask [email:bob@intranet], not me",
+    "sent from [email:team@office] on Monday", "admin is [email:joe@server]",
+    "In 1998 there were 12 of them, 3.5 percent more.", "It costs 1,299.00 or 45.50 a month.", "pages 110-112 and 7-9",
+    "on 2024-03-01 at 10:15 we left", "version 2.10.3 of 14 May", "chapter 3 (of 12) ends here", "rooms 12-14, floor 3",
+    "score 4-2 after 90 minutes", "see section 4.1.2 (page 33)", "about 1500 people (in 2019) came",
+)
+
 
 def _luhn(digits: str) -> bool:
     total = 0
@@ -57,7 +71,7 @@ def by_pattern(text: str) -> list[Span]:
             end = match.end()
         at = text.find("@", max(at + 1, end))
     found += [(1, *m.span()) for m in _IP.finditer(text)
-              if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split("."))]
+              if all(len(part) <= 3 and int(part or 0) <= 255 for part in (x.lstrip("0") for x in m.group().split(".")))]
     for m in _CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and _luhn(digits):
@@ -279,11 +293,28 @@ def _spans(texts: pa.Array, model: Model) -> list[list[dict]]:
     return out
 
 
-def pattern_labels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   most: int = 1500) -> tuple[list[str], list[list[Span]]]:
-    """A small labelled table: at most `most` documents with digits or an @, chosen by the
-    hash of their id and labelled by the patterns."""
-    rows = (docs.where(F.col(text_col).rlike("[0-9@]") & (F.octet_length(text_col) < 20_000))
-            .select(F.col(text_col).alias("text"), F.xxhash64(id_col).alias("at"))
-            .orderBy("at", "text").limit(most).collect())
-    return [r.text for r in rows], [by_pattern(r.text) for r in rows]
+def marked(line: str) -> tuple[str, list[Span]]:
+    """A text and its spans, from a line with labels such as `[phone:0151 234]`."""
+    text, spans = "", []
+    for i, part in enumerate(re.split(r"\[(\w+:[^\]]*)\]", line)):
+        if i % 2:
+            kind, _, part = part.partition(":")
+            spans.append((KINDS.index(kind), len(text), len(text) + len(part)))
+        text += part
+    return text, spans
+
+
+def pattern_labels(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 1500,
+                   longest: int = 20_000) -> tuple[list[str], list[list[Span]]]:
+    """A small labelled table: documents with digits or an @, labelled by the patterns, and LABELLED lines.
+
+    At most `most` documents, chosen by the hash of their id and text, each shorter
+    than `longest` bytes: longer ones train nothing, so that the table has a bound.
+    Only their hashes are compared before the chosen texts are fetched.
+    """
+    rows = docs.where(F.col(text_col).rlike("[0-9@]") & (F.octet_length(text_col) < longest)).select(
+        F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("at"))
+    chosen = rows.select("at").orderBy("at").limit(most).agg(F.max("at")).first()[0]
+    texts = sorted(r.text for r in rows.where(F.col("at") <= F.lit(chosen).cast("long")).limit(most).collect())
+    lines = [marked(line) for line in LABELLED]
+    return texts + [text for text, _ in lines], [by_pattern(text) for text in texts] + [spans for _, spans in lines]

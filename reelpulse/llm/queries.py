@@ -29,6 +29,12 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def tokenized_documents(docs: DataFrame, capacity: int) -> DataFrame:
+    """The documents' tokens in pieces, by that vocabulary and the tokens that its tokenizer adds."""
+    added = packing.added_tokens(vocabulary_path().removesuffix("tiktoken") + "json")
+    return packing.tokenized(docs, vocabulary_path(), capacity=capacity, added=added)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many words stand in a window of 35 words that occurs elsewhere,
     and a digest of the words left."""
@@ -66,8 +72,7 @@ def near_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens, placed in sequences of at most 2048."""
-    return packing.pack(packing.tokenized(_read(spark, tables_dir, "documents"), vocabulary_path(), capacity=2048),
-                        capacity=2048)
+    return packing.pack(tokenized_documents(_read(spark, tables_dir, "documents"), capacity=2048), capacity=2048)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,8 +60,10 @@ def test_main_text():
 def test_packing_round_trip(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     tokenizer = Tokenizer.from_file(f"{VOCABULARY}.json")
-    tokenizer.encode_special_tokens = True
-    pieces = packing.pack(packing.tokenized(docs, f"{VOCABULARY}.tiktoken")).collect()
+    docs = docs.withColumn("text", F.when(F.col("doc_id") % 50 == 0, F.concat("text", F.lit("<|endoftext|> the end")))
+                           .otherwise(F.col("text")))
+    added = packing.added_tokens(f"{VOCABULARY}.json")
+    pieces = packing.pack(packing.tokenized(docs, f"{VOCABULARY}.tiktoken", added=added)).collect()
     ids = {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids + [0] for r in docs.collect()}
     ends, covered = {}, dict.fromkeys(ids, 0)
     for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
@@ -80,3 +82,49 @@ def test_words_encoded_one_by_one_equal_the_whole_text():
     for text in ("a  b", "a \n b", "a\n \nb", " a", "a ", "", "\n\n x", "don't 12 x1", "日本 語  a\t b", "a\x1c b", "<|endoftext|> x",
                  "a b\n", "a b\n c", "a b\r\n", "a \n"):
         assert tokens.of(text) == tokens.encode(text), re.escape(text)
+
+
+def test_personal_data_in_hard_texts():
+    import pyarrow as pa
+    # Addresses and numbers made up for the test.
+    assert personal_data.by_pattern("0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1") == [(1, 0, 5006)]
+    assert personal_data.by_pattern("7" * 1_000_000) == []
+    model = personal_data.train(*zip(*map(personal_data.marked, personal_data.LABELLED)))
+    held_out = ["You get him at [phone:(089) 555-0121] or later.", "Number: [phone:555-0160]", "dial [phone:(0221) 555-0108]",
+                "he gave [card:4222.2222.2222.2220] as his card", "mail [email:eve@gateway] now", "In 2011 about 300 of 512 left.",
+                "pay 1,250.75 by 2024-05-11", "rows 5-8 (of 20)", "release 3.11.2 is out"]
+    wanted, found = set(), set()
+    for i, line in enumerate(held_out):
+        text, spans = personal_data.marked(line)
+        assert personal_data.by_pattern(text) == []
+        wanted |= {(i, personal_data.KINDS[kind], a) for kind, a, _ in spans}
+        found |= {(i, s["kind"], s["start"]) for s in personal_data._spans(pa.array([text]), model)[0]}
+    assert len(wanted & found) >= 0.8 * len(wanted) and len(wanted & found) >= 0.8 * len(found), (wanted, found)
+
+
+def test_main_text_of_careless_pages():
+    story = "A long story. " * 9
+    for page in (f"<head><title>T</title><meta charset=utf-8><body><article>{story}</article>",
+                 f"<head><link rel=x><div><p>{story}</div>",
+                 f"<body><div><nav>menu</div><article><p>{story}</article>",
+                 f"<body><article><p data-x=it's title='>'>{story}</article><!-- it's over -->",
+                 f'<body><article><p title="a > b" hidden\'>{story}</article>',
+                 f"<body><article><!-- <p> -->{story}</article><a href="):
+        assert main_text.main_text(page) == story.strip(), page
+    for tag in ("<a ", "<div>", "<div class=ad>", "<!x ", "</p>", "<li>", "<p x='", "<ul><li><b>"):  # a megabyte of each
+        assert isinstance(main_text.main_text(tag * (1_000_000 // len(tag))), str)
+
+
+def test_added_tokens_keep_their_ids():
+    text = "one<|endoftext|>two <|endoftext|> three\n<|endoftext|>"
+    with open(f"{VOCABULARY}.tiktoken", "rb") as file:
+        tokens = packing.WordTokens(file.read(), packing.added_tokens(f"{VOCABULARY}.json"))
+    want = Tokenizer.from_file(f"{VOCABULARY}.json").encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(tokens.of(text), "<u4").tolist() == want and 50256 in want
+
+
+def test_neighbouring_texts_change_no_verdict(spark):
+    from reelpulse.llm import line_rules
+    texts = ["Ten words of plain text stand here, and now please read ", "more of the same, ten words of plain text stand here."]
+    both = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    assert [r.cleaned.n_removed_lines for r in line_rules.clean_lines(both).collect()] == [0, 0]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelpulse.llm import contamination, lines, packing, simhash, toxicity
-from reelpulse.llm.queries import vocabulary_path
+from reelpulse.llm.queries import tokenized_documents
 from reelpulse.session import run_dir
 
 
@@ -51,7 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens, placed in sequences of at most 2048."""
-    return packing.pack(packing.tokenized(docs, vocabulary_path(), capacity=2048), capacity=2048)
+    return packing.pack(tokenized_documents(docs, capacity=2048), capacity=2048)
 
 
 STAGES = [

@@ -70,7 +70,9 @@ def first_view_times(views: DataFrame) -> DataFrame:
 def request_status(requests: DataFrame, views: DataFrame) -> DataFrame:
     """Per request: request_id, route and the status the read side answers."""
     parsed = parse_requests(requests)
-    known = parsed.join(first_view_times(views), "_id", "left")
+    # requests without an id would all meet on the null key, in one task
+    asked = parsed.where(F.col("_id").isNotNull()).join(first_view_times(views), "_id", "left")
+    known = asked.unionByName(parsed.where(F.col("_id").isNull()), allowMissingColumns=True)
     status = (F.when(F.col("route") == "leaderboard", F.lit(200))
               .when(F.col("route") == "none", F.lit(404))
               .when(~F.col("is_digits"), F.lit(404))

@@ -26,6 +26,24 @@ def movie_audience(catalog: DataFrame, views: DataFrame, likes: DataFrame, pairs
             .select("_id", "catalog_title", "adult", "viewed_title", "views", "full_views", "likes", "pairs", "score"))
 
 
+def updated_catalog(kept: DataFrame, newer: DataFrame) -> DataFrame:
+    """The kept movie catalog brought up to date with a newer export, and what changed.
+
+    Both have line_no, _id, title and adult; an id's last line counts.  Columns: _id,
+    title, adult, old_title, old_adult, change (added, removed, changed or same).
+    Removed movies stay, as their views still count.
+    """
+    def listed(movies: DataFrame, name: str) -> DataFrame:
+        return movies.groupBy("_id").agg(F.max_by(F.struct("title", "adult"), "line_no").alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    change = (F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "changed").otherwise("same"))
+    now = F.coalesce(new, old)
+    return listed(kept, "old").join(listed(newer, "new"), "_id", "full").select(
+        "_id", now["title"].alias("title"), now["adult"].alias("adult"), old["title"].alias("old_title"),
+        old["adult"].alias("old_adult"), change.alias("change"))
+
+
 def compact_log(log: DataFrame, finished: DataFrame) -> DataFrame:
     """The newest row per movie and window of an update log, with the number of rows folded into it.
 

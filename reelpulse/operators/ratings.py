@@ -78,6 +78,22 @@ def mean_score_per_title(pairs: DataFrame) -> DataFrame:
     return mean_scores(pairs.groupBy("title").agg(*score_sums()))
 
 
+def score_by_view_category(pairs: DataFrame) -> DataFrame:
+    """Per title and view category: likes credited to such views, and the mean of their scores.
+
+    Each like is credited to the nearest of the views it is paired with; of equally
+    near ones to the latest, then by partition and offset.
+    """
+    distance = F.abs(F.unix_micros("view_ts") - F.unix_micros("like_ts"))
+    order = F.struct(-distance, "view_ts", "view_partition", "view_seq")
+    credited = pairs.groupBy("like_partition", "like_seq").agg(
+        F.max_by(F.struct("title", "view_category", "score"), order).alias("view")).select("view.*")
+    sums = credited.groupBy("title", "view_category").agg(*score_sums())
+    total = exact_sums.total({name: F.col(name) for name in exact_sums.PARTS})
+    return sums.select("title", "view_category", F.col("score_count").alias("likes"),
+                       (total / F.col("score_count")).alias("score"))
+
+
 def like_match_counts(likes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per accepted like, the number of views it was paired with (0 if none)."""
     per_like = pairs.groupBy("like_partition", "like_seq").agg(

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelpulse.functions.ids import parse_id_text
-from reelpulse.operators import (audience, engagement, heavy_hitters, lateness, leaderboards, quality,
-                                 ratings, recovery, reports, window_upkeep)
+from reelpulse.operators import (audience, charts, engagement, heavy_hitters, lateness, leaderboards, migration,
+                                 quality, ratings, recovery, reports, window_upkeep)
 from reelpulse import schemas
 from reelpulse.plans import refresh, tables
 from reelpulse.session import run_dir
@@ -82,6 +82,17 @@ def topic_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return sinks.archive_topics(captured, out_dir or run_dir(spark, "archive"))
 
 
+def topic_migration(spark: SparkSession, tables_dir: str, partitions: int = 16, out_dir: str | None = None) -> DataFrame:
+    """Both topics written anew with another number of partitions, so that views and likes of a key meet.
+
+    Running again with the same ``out_dir`` adds only records that are not there yet.
+    """
+    dealt = [migration.dealt_anew(records, partitions).select(F.lit(topic).alias("topic"), "*") for topic, records in
+             (("views", tables.view_records(spark, tables_dir)), ("likes", tables.like_records(spark, tables_dir)))]
+    return sinks.add_missing(dealt[0].unionByName(dealt[1]), out_dir or run_dir(spark, "migrated"),
+                             ["topic", "target_partition", "partition", "seq"], folders=("topic", "target_partition"))
+
+
 def view_reject_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected views typed from their key and the catalog, written for replay and read back.
 
@@ -164,6 +175,11 @@ def mean_score_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.mean_score_per_title(views_likes_interval_join(spark, tables_dir))
 
 
+def score_by_view_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether those who finish a movie rate it higher: each rating credited once, to its nearest view."""
+    return ratings.score_by_view_category(views_likes_interval_join(spark, tables_dir))
+
+
 def like_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     likes = tables.likes(spark, tables_dir)
     pairs = ratings.views_likes_interval_join(tables.views(spark, tables_dir), likes)
@@ -177,6 +193,11 @@ def views_per_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboards.views_per_title(tables.views(spark, tables_dir))
 
 
+def view_charts(spark: SparkSession, tables_dir: str, k: int = 10, period_seconds: int = 3600) -> DataFrame:
+    """Hourly charts of the most-viewed titles, with their previous and best ranks."""
+    return charts.view_charts(tables.views(spark, tables_dir), k, period_seconds)
+
+
 def best_by_views(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return leaderboards.best_by_views(views_per_title(spark, tables_dir), k)
 

@@ -499,6 +499,24 @@ found AS (SELECT key, ts, partition, seq, _id,
 SELECT * FROM found WHERE _id IS NOT NULL AND title IS NOT NULL"""
 
 
+VIEW_CHARTS_SQL = f"""WITH {VIEWS_CTE},
+counts AS (SELECT time_bucket(INTERVAL 1 HOUR, ts, TIMESTAMP '1970-01-01') AS period_start, title, count(*) AS views
+           FROM accepted GROUP BY ALL),
+chart AS (SELECT *, row_number() OVER (PARTITION BY period_start ORDER BY views DESC, title) AS rank FROM counts
+          QUALIFY rank <= 10)
+SELECT period_start, CAST(rank AS INTEGER) AS rank, title, views,
+  (SELECT CAST(rank AS INTEGER) FROM chart p WHERE p.title = c.title AND p.period_start = c.period_start - INTERVAL 1 HOUR)
+    AS previous_rank,
+  (SELECT CAST(min(rank) AS INTEGER) FROM chart p WHERE p.title = c.title AND p.period_start <= c.period_start) AS best_rank,
+  (SELECT CAST(count(*) AS INTEGER) FROM chart p WHERE p.title = c.title AND p.period_start <= c.period_start) AS charts
+FROM chart c"""
+
+SCORE_BY_VIEW_CATEGORY_SQL = f"""WITH {PAIRS_CTE}
+SELECT title, view_category, count(*) AS likes, fsum(score) / count(*) AS score FROM (
+  SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY like_partition, like_seq ORDER BY
+    abs(epoch_us(view_ts) - epoch_us(like_ts)), view_ts DESC, view_partition DESC, view_seq DESC) = 1) GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL can state exactly."""
     return {
@@ -540,5 +558,7 @@ def reference_sql() -> dict[str, str]:
         "incremental_window_refresh": INCREMENTAL_WINDOW_REFRESH_SQL,
         "late_view_repair": LATE_VIEW_REPAIR_SQL,
         "topic_archive": TOPIC_ARCHIVE_SQL,
+        "view_charts": VIEW_CHARTS_SQL,
+        "score_by_view_category": SCORE_BY_VIEW_CATEGORY_SQL,
         "view_reject_recovery": VIEW_REJECT_RECOVERY_SQL,
     }

@@ -58,7 +58,11 @@ def late_event_drop(views: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
 def exact_replay_stats(views: DataFrame, size_seconds: int,
                        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Window stats as the zero-grace stream keeps them: late views dropped."""
-    timed = with_stream_time(views, block_rows)
+    return on_time_stats(with_stream_time(views, block_rows), size_seconds)
+
+
+def on_time_stats(timed: DataFrame, size_seconds: int) -> DataFrame:
+    """Window stats of the views, with their stream time, that are not late for this size."""
     return tumbling_stats(timed.where(~_late(size_seconds)), size_seconds)
 
 

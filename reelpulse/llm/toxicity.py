@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -119,18 +121,36 @@ def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
     return wording + plain[len(wording):], plain
 
 
+_SAMPLE = pa.schema([("at", pa.int64()), ("label", pa.int64()), ("text", pa.string())])
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", max_toxic: int = 2000, max_ordinary: int = 3000) -> Model:
     """Learn from at most `max_toxic` + `max_ordinary` labelled rows, chosen by the hash of their id.
 
     Two thirds of them make the dictionaries, the others the calibration.  Rows
-    without an id, a 0/1 label or a document are left out.
+    without an id, a 0/1 label or a document are left out.  One task has these few
+    texts and fits the model, which alone reaches the driver.
     """
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some = list(batches)
+        model = _fitted(pa.Table.from_batches(some) if some else _SAMPLE.empty_table())
+        yield pa.RecordBatch.from_pylist([vars(model)], pa.schema([
+            ("toxic", pa.binary()), ("ordinary", pa.binary()), ("weights", pa.list_(pa.float64()))]))
+
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
              .where("id is not null").orderBy(F.xxhash64("id"), "id"))
     chosen = known.where("label = 1").limit(max_toxic).union(known.where("label = 0").limit(max_ordinary))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .join(F.broadcast(chosen), "id").select(F.xxhash64("id", "text").alias("at"), "label", "text").toArrow())
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+            .select(F.xxhash64("id", "text").alias("at"), F.col("label").cast("long").alias("label"), "text"))
+    found = rows.repartition(1).mapInArrow(fit, "toxic binary, ordinary binary, weights array<double>").first()
+    if found is None:  # Spark starts no task for an empty table
+        return _fitted(_SAMPLE.empty_table())
+    return Model(bytes(found["toxic"]), bytes(found["ordinary"]), tuple(found["weights"]))
+
+
+def _fitted(rows: pa.Table) -> Model:
+    """The model of labelled texts, whatever their order."""
     order = np.argsort(rows["at"].to_numpy(), kind="stable")
     label = rows["label"].to_numpy()[order].astype(np.int64)
     text = rows["text"].take(pa.array(order))

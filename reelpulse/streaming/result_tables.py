@@ -68,6 +68,9 @@ class _Batches:
 class Appended:
     """Rows added by micro-batches, for batch readers and for streams."""
 
+    # Folder names are no columns: a stream that starts before the first batch would not know them.
+    AS_FILES = {"recursiveFileLookup": "true"}
+
     def __init__(self, path: str, schema: T.StructType, rows_per_file: int = 0):
         self.path = path.rstrip("/")
         self.schema = schema
@@ -92,13 +95,13 @@ class Appended:
         return self.path
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self._made(spark)).select(self.schema.names)
+        return spark.read.schema(self.schema).options(**self.AS_FILES).parquet(self._made(spark))
 
     def stream(self, spark: SparkSession, files_per_trigger: int | None = None) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream.schema(self.schema).options(**self.AS_FILES)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-        return reader.parquet(self._made(spark)).select(self.schema.names)
+        return reader.parquet(self._made(spark))
 
 
 class UpsertLog:

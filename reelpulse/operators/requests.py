@@ -33,6 +33,7 @@ from reelpulse.functions import exact_sums
 from reelpulse.functions.ids import id_value, is_decimal_text
 from reelpulse.functions.time_windows import window_start
 from reelpulse.operators.engagement import tumbling_stats
+from reelpulse.session import work_dir
 
 MOVIE_PATH = r"^/movies/([^/]+)$"
 # The four leaderboard routes, matched exactly and case-sensitively.
@@ -46,7 +47,6 @@ COUNTERS = ["start_only", "half", "full"]
 MINUTES_PER_BLOCK = 1440
 # What a title's value is made of: exact sums of scores, as in the batch mean score, and a count.
 SUMS = (*exact_sums.PARTS, "n")
-CUMULATED = tuple(f"cum_{name}" for name in SUMS)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -208,119 +208,137 @@ def answer_movie_requests(requests: DataFrame, views: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ leaderboards
 #
-# A board at time t ranks every title by its value at t.  Time is cut into
-# chunks.  Inside chunk j only the titles touched in that chunk change value,
-# and the order of the others stays as it was at the chunk's start.  Each
-# request is therefore ranked over a bounded candidate set: the first and last
-# k untouched titles plus the titles touched in the chunk, valued at t.  Values at chunk starts are running sums per title over
-# chunks; values at t add the touched titles' events up to t, as a running
-# sum over each (title, chunk) group ordered by time.
+# A board at time t ranks every title by its value at t.  Valuing every title
+# for every request would take titles x requests rows.  Instead, time is cut
+# into days, these into hours, and these into minutes.  Within each, a title's
+# value stays between two bounds, which follow from its value at the start and
+# the views or ratings it gains.  A title whose better bound is behind the worse
+# bounds of k others can't reach the board there, so only the others, the
+# contenders, are looked at in the next smaller span, and in the end at t.
 
 
 def _board_events(views: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Value events: metric, title, at, and what they add to each of SUMS."""
+    """Value events: metric, title, at, the score they bring, and what they add to each of SUMS."""
     view_events = views.select(F.lit("views").alias("metric"), "title", F.col("ts").alias("at"),
+                               F.lit(None).cast("double").alias("score"),
                                *(F.lit(0).cast(kind).alias(name) for name, kind in exact_sums.TYPES.items()),
                                F.lit(1).cast("bigint").alias("n"))
     pair_events = pairs.select(F.lit("score").alias("metric"), "title",
-                               F.greatest("view_ts", "like_ts").alias("at"),
+                               F.greatest("view_ts", "like_ts").alias("at"), "score",
                                *(part.alias(name) for name, part in exact_sums.parts_of(F.col("score")).items()),
                                F.lit(1).cast("bigint").alias("n"))
     return view_events.unionByName(pair_events)
 
 
 def _value() -> Column:
-    return F.when(F.col("metric") == "views", F.col("cum_n").cast("double")) \
-        .otherwise(exact_sums.total({name: F.col(f"cum_{name}") for name in exact_sums.PARTS}) / F.col("cum_n"))
+    """A title's number of views or mean score; null without any."""
+    mean = exact_sums.total({name: F.col(name) for name in exact_sums.PARTS}) / F.nullif("n", F.lit(0))
+    return F.when(F.col("metric") == "views", F.nullif("n", F.lit(0)).cast("double")).otherwise(mean)
+
+
+def _added_up() -> list[Column]:
+    """SUMS of a group, in types that don't grow from sum to sum."""
+    return [F.sum(name).cast("decimal(38,0)" if exact_sums.TYPES.get(name) == exact_sums.WHOLE
+                             else exact_sums.TYPES.get(name, "bigint")).alias(name) for name in SUMS]
+
+
+def _start(second: Column, span: int | None) -> Column:
+    """The first second of the span that holds `second`; all time is one span."""
+    return second - F.pmod(second, F.lit(span)) if span else F.lit(0).cast("bigint")
+
+
+def _contenders(among: DataFrame, changes: DataFrame, asks: DataFrame, outer: int | None, span: int, k: int) -> DataFrame:
+    """Titles that can be on a board within each asked span, with their SUMS at its start.
+
+    ``among`` holds the contenders of the ``outer`` spans, in the same columns:
+    metric, descending, title, start and SUMS.
+    """
+    board, title = ["metric", "descending", "outer"], ["metric", "title", "outer"]
+    among = among.withColumnRenamed("start", "outer")
+    asked = asks.groupBy("metric", "descending", _start(F.col("second"), outer).alias("outer")) \
+        .agg(F.collect_set(_start(F.col("second"), span)).alias("starts"))
+    # What a title has at the outer start comes first, as a row without a start of its own.
+    begun = among.join(asked, board).select(
+        *board, "title", *SUMS, F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "starts")).alias("start"))
+    begun = begun.select(*board, "title", "start", F.col("start").isNotNull().alias("asked"),
+                         *(F.when(F.col("start").isNull(), F.col(name)).otherwise(0).alias(name) for name in SUMS))
+    gained = changes.withColumn("outer", _start(F.col("second"), outer)) \
+        .join(among.select(*title, "descending"), title) \
+        .select(*board, "title", _start(F.col("second"), span).alias("start"), F.lit(False).alias("asked"),
+                *SUMS, "least", "most")
+    steps = begun.unionByName(gained, allowMissingColumns=True).groupBy(*board, "title", "start").agg(
+        F.max("asked").alias("asked"), F.min("least").alias("least"), F.max("most").alias("most"), *_added_up())
+    before = Window.partitionBy(*board, "title").orderBy(F.col("start").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    spans = steps.select("metric", "descending", "title", "start", "asked", "least", "most", F.col("n").alias("more"),
+                         *(F.sum(name).over(before).alias(name) for name in SUMS)) \
+        .where(F.col("asked") & (F.col("n") + F.col("more") > 0)).withColumn("value", _value())
+
+    # A mean moves furthest if all new ratings are the greatest, or the least, of them.
+    share = F.col("more") / (F.col("n") + F.col("more"))
+
+    def reached(score: str) -> Column:
+        return F.coalesce(F.col("value") * (1 - share) + F.col(score) * share, score)
+
+    slack = F.coalesce((F.abs("least") + F.abs("most") + F.coalesce(F.abs("value"), F.lit(0))) * 1e-9,
+                       F.lit(0))  # more than rounding can move a mean
+    is_views = F.col("metric") == "views"
+    low = F.when(is_views, F.coalesce("value", F.lit(1.0))).otherwise(F.least("value", reached("least")) - slack)
+    high = F.when(is_views, (F.col("n") + F.col("more")).cast("double")) \
+        .otherwise(F.greatest("value", reached("most")) + slack)
+    bounds = spans.withColumn("best", F.when(F.col("descending"), high).otherwise(-low)) \
+        .withColumn("worst", F.when(F.col("descending"), low).otherwise(-high))
+
+    # The k-th title of those that exist all along, taken at their worst.
+    order = Window.partitionBy("metric", "descending", "start") \
+        .orderBy((F.col("n") > 0).desc(), F.col("worst").desc(), "title") \
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = F.nth_value(F.when(F.col("n") > 0, F.struct("worst", "title")), k).over(order)
+    return bounds.withColumn("last", last).where(
+        F.col("last").isNull() | (F.col("best") > F.col("last.worst"))
+        | ((F.col("best") == F.col("last.worst")) & (F.col("title") <= F.col("last.title")))) \
+        .select("metric", "descending", "title", "start", *SUMS)
 
 
 def answer_leaderboard_requests(requests: DataFrame, views: DataFrame, pairs: DataFrame,
-                                k: int = 10, chunk_seconds: int = 3600) -> DataFrame:
+                                k: int = 10, spans: tuple[int, ...] = (86_400, 3_600, 60)) -> DataFrame:
     """Per leaderboard request, the k board rows as of its arrival time.
 
     ``pairs`` are the view-like pairs of the interval join; a pair exists
-    from the later of its two timestamps.  Columns: request_id, board, rank,
-    title, score, views (the value the board does not rank by is null).
+    from the later of its two timestamps.  ``spans`` are the lengths in seconds
+    of the spans that narrow the contenders down, each a multiple of the next.
+    Columns: request_id, board, rank, title, score, views (the value the board
+    does not rank by is null).
     """
-    chunk_us = int(chunk_seconds) * 1_000_000
-
-    def chunk_of(ts: Column) -> Column:
-        return F.floor(F.unix_micros(ts) / F.lit(chunk_us))
-
+    work_dir(requests.sparkSession)  # sets a checkpoint folder where none is set
     asks = parse_requests(requests).where(F.col("route") == "leaderboard").select(
-        "request_id", "received_at", "board",
-        F.when(F.col("board").endswith("score"), F.lit("score")).otherwise(F.lit("views"))
-        .alias("metric"),
-        F.col("board").startswith("best").alias("descending"),
-        chunk_of(F.col("received_at")).alias("chunk"))
-    events = _board_events(views, pairs).withColumn("chunk", chunk_of(F.col("at")))
-    asked_chunks = asks.select("metric", "chunk").distinct()
-
-    # Per (metric, title, chunk): increments, then totals through each chunk.
-    per_chunk = events.groupBy("metric", "title", "chunk").agg(
-        *(F.sum(name).alias(f"inc_{name}") for name in SUMS))
-    through = Window.partitionBy("metric", "title").orderBy("chunk") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nxt = Window.partitionBy("metric", "title").orderBy("chunk")
-    totals = per_chunk.select(
-        "metric", "title", "chunk",
-        *(F.sum(f"inc_{name}").over(through).alias(f"cum_{name}") for name in SUMS),
-        F.lead("chunk").over(nxt).alias("next_chunk"))
-    last_asked = asks.select(F.max("chunk")).scalar()
-    # Value at the start of every later chunk up to the next change, kept only
-    # for chunks that some request falls in.
-    carried = totals.select(
-        "metric", "title", *CUMULATED,
-        F.explode(F.sequence(F.col("chunk") + 1,
-                             F.coalesce(F.col("next_chunk"), F.greatest(F.col("chunk") + 1,
-                                                                         last_asked)))).alias("chunk"))
-    at_start = carried.join(asked_chunks, ["metric", "chunk"], "left_semi")
-
-    touched = per_chunk.select("metric", "title", "chunk").join(asked_chunks, ["metric", "chunk"],
-                                                                "left_semi")
-
-    # First and last k untouched titles at each asked chunk start.
-    untouched = at_start.join(touched, ["metric", "chunk", "title"], "left_anti") \
-        .withColumn("value", _value())
-    hi = Window.partitionBy("metric", "chunk").orderBy(F.col("value").desc(), F.col("title"))
-    lo = Window.partitionBy("metric", "chunk").orderBy(F.col("value").asc(), F.col("title"))
-    heads = untouched.select("*", F.row_number().over(hi).alias("r_hi"),
-                             F.row_number().over(lo).alias("r_lo")) \
-        .where((F.col("r_hi") <= k) | (F.col("r_lo") <= k)) \
-        .select("metric", "chunk", "title", *CUMULATED)
-    stable = asks.join(heads, ["metric", "chunk"]).select(
-        "request_id", "board", "descending", "metric", "title", *CUMULATED)
-
-    # Touched titles valued at each request's time: start value plus the
-    # chunk's events up to t, via a running sum over events and probes.
-    start_of_touched = touched.join(at_start, ["metric", "chunk", "title"], "left").select(
-        "metric", "chunk", "title", *(F.coalesce(f"cum_{name}", F.lit(0)).alias(f"base_{name}") for name in SUMS))
-    probes = asks.join(start_of_touched, ["metric", "chunk"])
-    rows = events.join(asked_chunks, ["metric", "chunk"], "left_semi").select(
-        "metric", "chunk", "title", "at", F.lit(0).alias("kind"), *SUMS,
-        F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("string").alias("board"),
-        F.lit(None).cast("boolean").alias("descending"),
-        *(F.lit(None).cast(start_of_touched.schema[f"base_{name}"].dataType).alias(f"base_{name}") for name in SUMS)
-    ).unionByName(probes.select(
-        "metric", "chunk", "title", F.col("received_at").alias("at"), F.lit(1).alias("kind"),
-        *(F.lit(0).cast(events.schema[name].dataType).alias(name) for name in SUMS),
-        "request_id", "board", "descending", *(f"base_{name}" for name in SUMS)))
-    upto = Window.partitionBy("metric", "chunk", "title").orderBy("at", "kind") \
+        "request_id", "received_at", "board", F.unix_seconds("received_at").alias("second"),
+        F.when(F.col("board").endswith("score"), F.lit("score")).otherwise(F.lit("views")).alias("metric"),
+        F.col("board").startswith("best").alias("descending"))
+    events = _board_events(views, pairs).withColumn("start", _start(F.unix_seconds("at"), spans[-1]))
+    changes = events.groupBy("metric", "title", F.col("start").alias("second")).agg(
+        F.min("score").alias("least"), F.max("score").alias("most"), *_added_up()).checkpoint()
+
+    contenders = changes.select("metric", "title").distinct().select(
+        "metric", F.explode(F.array(F.lit(True), F.lit(False))).alias("descending"), "title",
+        _start(F.lit(0), None).alias("start"), *(F.lit(0).cast(changes.schema[name].dataType).alias(name) for name in SUMS))
+    for outer, span in zip((None, *spans), spans):
+        contenders = _contenders(contenders, changes, asks, outer, span, k).checkpoint()
+
+    # Their values at each request's time: a running sum over what they start with, events and requests.
+    title = ["metric", "descending", "title", "start"]
+    moments = asks.withColumn("start", _start(F.col("second"), spans[-1])) \
+        .join(contenders.select(title), ["metric", "descending", "start"]) \
+        .select(*title, F.col("received_at").alias("at"), "request_id", "board")
+    gained = events.join(contenders.select(title), ["metric", "title", "start"]).select(*title, "at", *SUMS)
+    upto = Window.partitionBy(title).orderBy(F.col("at").asc_nulls_first(), F.col("board").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    moving = rows.select(
-        "*", *(F.sum(name).over(upto).alias(f"run_{name}") for name in SUMS)) \
-        .where(F.col("kind") == 1).select(
-            "request_id", "board", "descending", "metric", "title",
-            *((F.col(f"base_{name}") + F.col(f"run_{name}")).alias(f"cum_{name}") for name in SUMS))
-
-    candidates = stable.unionByName(moving).where(F.col("cum_n") > 0) \
-        .withColumn("value", _value())
-    order_desc = Window.partitionBy("request_id").orderBy(F.col("value").desc(), F.col("title"))
-    order_asc = Window.partitionBy("request_id").orderBy(F.col("value").asc(), F.col("title"))
-    ranked = candidates.select(
-        "*", F.when(F.col("descending"), F.row_number().over(order_desc))
-        .otherwise(F.row_number().over(order_asc)).alias("rank")).where(F.col("rank") <= k)
-    return ranked.select(
+    candidates = contenders.unionByName(gained, allowMissingColumns=True).unionByName(moments, allowMissingColumns=True) \
+        .select(*title, "request_id", "board", *(F.sum(name).over(upto).alias(name) for name in SUMS)) \
+        .where(F.col("board").isNotNull() & (F.col("n") > 0)).withColumn("value", _value())
+    order = Window.partitionBy("request_id").orderBy(
+        F.when(F.col("descending"), -F.col("value")).otherwise(F.col("value")), "title")
+    return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "request_id", "board", F.col("rank").cast("int").alias("rank"), "title",
         F.when(F.col("metric") == "score", F.col("value")).alias("score"),
-        F.when(F.col("metric") == "views", F.col("cum_n")).cast("bigint").alias("views"))
+        F.when(F.col("metric") == "views", F.col("n")).cast("bigint").alias("views"))

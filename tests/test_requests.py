@@ -69,10 +69,10 @@ def test_movie_answers_equal_reports_at_arrival(log, views):
     assert answers[10]["_id"] == 9 and answers[10]["past"] is None
 
 
-@pytest.mark.parametrize("chunk_seconds", [60, 3600])
-def test_board_answers_equal_boards_at_arrival(log, views, likes, chunk_seconds):
+@pytest.mark.parametrize("k, spans", [(10, (3600,)), (10, (86_400, 3_600, 60)), (1, (120, 60)), (2, (300, 20))])
+def test_board_answers_equal_boards_at_arrival(log, views, likes, k, spans):
     pairs = ratings.views_likes_interval_join(views, likes)
-    got = requests.answer_leaderboard_requests(log, views, pairs, chunk_seconds=chunk_seconds)
+    got = requests.answer_leaderboard_requests(log, views, pairs, k=k, spans=spans)
     by_request = {}
     for r in got.collect():
         by_request.setdefault(r["request_id"], []).append(
@@ -87,5 +87,5 @@ def test_board_answers_equal_boards_at_arrival(log, views, likes, chunk_seconds)
         per_title = leaderboards.views_per_title(upto_views)
         scores = ratings.mean_score_per_title(upto_pairs)
         want = leaderboards.all_boards(per_title, scores).where(F.col("board") == board)
-        expected = sorted((r["rank"], r["title"], r["score"], r["views"]) for r in want.collect())
+        expected = sorted((r["rank"], r["title"], r["score"], r["views"]) for r in want.collect() if r["rank"] <= k)
         assert sorted(by_request.get(rid, [])) == expected, (rid, board)

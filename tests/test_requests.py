@@ -89,3 +89,22 @@ def test_board_answers_equal_boards_at_arrival(log, views, likes, k, spans):
         want = leaderboards.all_boards(per_title, scores).where(F.col("board") == board)
         expected = sorted((r["rank"], r["title"], r["score"], r["views"]) for r in want.collect() if r["rank"] <= k)
         assert sorted(by_request.get(rid, [])) == expected, (rid, board)
+
+
+def test_few_of_many_changing_titles_are_contenders(spark):
+    """Title i has i + 1 views in the first hour and gets one more in the second."""
+    changes = spark.range(200).select(
+        F.lit("views").alias("metric"), F.format_string("t%03d", "id").alias("title"),
+        F.explode(F.array(F.struct(F.lit(0).alias("second"), (F.col("id") + 1).alias("n")),
+                          F.struct(F.lit(3600).alias("second"), F.lit(1).cast("bigint").alias("n")))).alias("step")) \
+        .select("metric", "title", F.col("step.second").cast("bigint").alias("second"), "step.n",
+                *(F.lit(0).cast("decimal(38,0)").alias(name) for name in ("high", "mid", "low")),
+                F.lit(0.0).alias("rest"), *(F.lit(None).cast("double").alias(name) for name in ("least", "most")))
+    asks = spark.createDataFrame([("views", True, 3700), ("views", False, 3700)],
+                                 "metric string, descending boolean, second long")
+    everyone = changes.where("second = 0").crossJoin(asks.select("descending")).select(
+        "metric", "descending", "title", F.lit(0).cast("bigint").alias("start"),
+        *(F.lit(0).cast(changes.schema[name].dataType).alias(name) for name in requests.SUMS))
+    got = requests._contenders(everyone, changes, asks, None, 3600, k=3).collect()
+    assert {(r["title"], r["n"]) for r in got if r["descending"]} == {(f"t{i}", i + 1) for i in range(196, 200)}
+    assert {(r["title"], r["n"]) for r in got if not r["descending"]} == {("t000", 1), ("t001", 2), ("t002", 3)}

@@ -108,3 +108,9 @@ def test_few_of_many_changing_titles_are_contenders(spark):
     got = requests._contenders(everyone, changes, asks, None, 3600, k=3).collect()
     assert {(r["title"], r["n"]) for r in got if r["descending"]} == {(f"t{i}", i + 1) for i in range(196, 200)}
     assert {(r["title"], r["n"]) for r in got if not r["descending"]} == {("t000", 1), ("t001", 2), ("t002", 3)}
+
+
+def test_boards_without_requests_or_views_are_empty(log, views, likes):
+    pairs = ratings.views_likes_interval_join(views, likes)
+    assert requests.answer_leaderboard_requests(log.limit(0), views, pairs, spans=(60,)).isEmpty()
+    assert requests.answer_leaderboard_requests(log, views.limit(0), pairs.limit(0), spans=(60,)).isEmpty()

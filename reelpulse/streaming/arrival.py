@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from reelpulse.functions.time_windows import window_end
-from reelpulse.operators.lateness import BLOCK_ROWS, with_stream_time
+from reelpulse.operators.lateness import BLOCK_ROWS
 
 SEEN = "partition int, first long, last long, newest timestamp"  # newest: of the whole partition
 
@@ -28,29 +28,56 @@ def _block(seq, block_rows: int):
     return F.floor(seq / F.lit(block_rows))
 
 
+def in_blocks(records: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Distinct records (partition, seq, ts, accepted, ...) dealt out once by blocks of offsets.
+
+    Adds block, run (the same for offsets of a block that follow each other without a
+    gap) and newest (the greatest accepted ts of the block up to the record).  The other
+    functions take records with these columns as they are.
+    """
+    if "run" in records.columns:
+        return records
+    offsets = Window.partitionBy("partition", "block").orderBy("seq")
+    placed = records.withColumn("block", _block(F.col("seq"), block_rows)).select(
+        "*", (F.col("seq") - F.dense_rank().over(offsets)).alias("run"),
+        F.lag("seq").over(offsets).eqNullSafe(F.col("seq")).alias("is_copy"),
+        F.max(F.when(F.col("accepted"), F.col("ts"))).over(
+            offsets.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("newest"))
+    return placed.where(~F.col("is_copy")).drop("is_copy")
+
+
 def unseen(records: DataFrame, seen: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Distinct records (partition, seq, ...) whose offset is in none of the ranges.
 
     Ranges are cut to the offsets that the records span and then to blocks, so that
     each block of records meets only its own.
     """
+    records = in_blocks(records, block_rows)
     spans = records.groupBy("partition").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
     met = seen.join(spans, "partition").where("last >= low and first <= high").select(
         "partition", "first", "last",
         F.explode(F.sequence(_block(F.greatest("first", "low"), block_rows),
                              _block(F.least("last", "high"), block_rows))).alias("block"))
-    r, m = records.dropDuplicates(["partition", "seq"]).alias("r"), met.alias("m")
-    return r.join(m, (F.col("r.partition") == F.col("m.partition"))
-                  & (_block(F.col("r.seq"), block_rows) == F.col("m.block"))
+    r, m = records.alias("r"), met.alias("m")
+    return r.join(m, (F.col("r.partition") == F.col("m.partition")) & (F.col("r.block") == F.col("m.block"))
                   & F.col("r.seq").between(F.col("m.first"), F.col("m.last")), "left_anti")
 
 
 def with_clock(records: DataFrame, seen: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add ``stream_time`` to new records (partition, seq, ts, accepted, ...); null until one was accepted."""
-    before = seen.groupBy("partition").agg(F.max("newest").alias("newest"))
-    timed = with_stream_time(records, block_rows, F.when(F.col("accepted"), F.col("ts")))
-    return (timed.join(before, "partition", "left")
-            .withColumn("stream_time", F.greatest("stream_time", "newest")).drop("newest"))
+    """Add ``stream_time`` to new records (partition, seq, ts, accepted, ...); null until one was accepted.
+
+    It is the greatest of what earlier micro-batches, earlier blocks and the record's
+    own block have reached.  There is one row per block, so records stay where they are.
+    """
+    records = in_blocks(records, block_rows)
+    before = seen.groupBy("partition").agg(F.max("newest").alias("newest_before"))
+    blocks = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = records.groupBy("partition", "block").agg(F.max("newest").alias("reached")).select(
+        "partition", "block", F.max("reached").over(blocks).alias("newest_earlier"))
+    return (records.join(F.broadcast(earlier), ["partition", "block"], "left")
+            .join(F.broadcast(before), "partition", "left")
+            .withColumn("stream_time", F.greatest("newest", "newest_earlier", "newest_before"))
+            .drop("block", "run", "newest", "newest_earlier", "newest_before"))
 
 
 def with_lateness(timed: DataFrame) -> DataFrame:
@@ -65,10 +92,7 @@ def seen_after(records: DataFrame, seen: DataFrame, block_rows: int = BLOCK_ROWS
     Runs of offsets are found within blocks first; a partition then has little more
     than one run per block to join up.
     """
-    offsets = records.groupBy("partition", "seq").agg(
-        F.max(F.when(F.col("accepted"), F.col("ts"))).alias("newest")).withColumn("block", _block(F.col("seq"), block_rows))
-    nth = F.row_number().over(Window.partitionBy("partition", "block").orderBy("seq"))
-    runs = offsets.withColumn("run", F.col("seq") - nth).groupBy("partition", "block", "run").agg(
+    runs = in_blocks(records, block_rows).groupBy("partition", "block", "run").agg(
         F.min("seq").alias("first"), F.max("seq").alias("last"), F.max("newest").alias("newest"))
     ranges = runs.select("partition", "first", "last", "newest").unionByName(seen)
     ordered = Window.partitionBy("partition").orderBy("first", "last")

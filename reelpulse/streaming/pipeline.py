@@ -141,6 +141,8 @@ class AudienceStreams:
             spark.conf.set("spark.sql.streaming.stateStore.providerClass", self.state_store)
             spark.conf.set(
                 "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+            # counting the rows of the state would cost a further lookup for every row written
+            spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
         writer = df.writeStream.queryName(f"{name}_{abs(hash(self.root)) % 10**8}") \
             .option("checkpointLocation", self.checkpoint(name)).trigger(**self.trigger)
         if "foreach_batch" in sink:
@@ -155,8 +157,10 @@ class AudienceStreams:
 
         def arrive(batch: DataFrame, batch_id: int) -> None:
             seen = known.previous(spark, batch_id)
-            seen = spark.createDataFrame([], arrival.SEEN) if seen is None else seen
-            with staged(decode(batch, tombstones=True), name) as records:  # payloads are parsed once
+            if seen is None:  # known to be empty when the job is planned, so nothing is compared with it
+                seen = spark.createDataFrame([], arrival.SEEN).where("false")
+            # payloads are parsed once, and records dealt out once
+            with staged(arrival.in_blocks(decode(batch, tombstones=True)), name) as records:
                 known.replace(arrival.seen_after(records, seen), batch_id)
                 new = arrival.with_clock(arrival.unseen(records, seen), seen)
                 table.write_batch(arrival.with_lateness(new.where(F.col("accepted").isNotNull())), batch_id)

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from reelpulse.plans.tables import written
 from reelpulse.streaming import arrival
 
 START = dt.datetime(2024, 3, 1)
@@ -52,3 +53,12 @@ def test_a_partition_spreads_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert max(in_tasks) <= 700_000 and sum(in_tasks) == 1_000_000
+
+
+def test_arrived_records_are_dealt_out_once(spark):
+    rows = spark.range(1000).selectExpr("0 partition", "id div 2 seq", "timestamp_seconds(id div 2) ts", "true accepted")
+    records = written(spark, arrival.in_blocks(rows, 64), "dealt")
+    nothing = spark.createDataFrame([], arrival.SEEN).where("false")
+    timed = arrival.with_clock(arrival.unseen(records, nothing, 64), nothing, 64)
+    assert timed.where("unix_seconds(stream_time) = seq").count() == timed.count() == 500
+    assert "SortMergeJoin" not in timed._jdf.queryExecution().executedPlan().toString()

@@ -1,9 +1,12 @@
 """The view-like interval join over live topics, without state in memory.
 
-Records are kept as files by the hour of their event time.  A micro-batch adds its
-records, then reads only the hours that its own records touch: new views meet all
+Records are kept as files by the quarter day of their event time.  A micro-batch adds
+its records, then reads only the time that its own records touch: new views meet all
 likes there, and new likes the earlier views.  So every pair comes out once, when
 its second record arrives, however late that is.
+
+Folders are made and moved one after the other, so a backlog of months must not touch
+too many; within a folder, files and their parts are passed over by their times.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from reelpulse.operators.ratings import views_likes_interval_join
 from reelpulse.session import hadoop_path
 from reelpulse.streaming.result_tables import Appended
 
+PERIOD_US = 6 * 3_600_000_000
+
 # Views and likes in one table; a like has no title and category, a view no score.
 RECORDS = T.StructType([
     T.StructField("is_view", T.BooleanType()), T.StructField("key", T.StringType()),
@@ -21,7 +26,7 @@ RECORDS = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("_id", T.LongType()),
     T.StructField("title", T.StringType()), T.StructField("view_category", T.StringType()),
     T.StructField("score", T.DoubleType())])
-STORED = T.StructType(RECORDS.fields + [T.StructField("hour", T.LongType()), T.StructField("batch_id", T.LongType())])
+STORED = T.StructType(RECORDS.fields + [T.StructField("period", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 def records_of(views: DataFrame, likes: DataFrame) -> DataFrame:
@@ -34,8 +39,8 @@ def records_of(views: DataFrame, likes: DataFrame) -> DataFrame:
     return filled(views, True).unionByName(filled(likes, False))
 
 
-def _hour(us: Column) -> Column:
-    return F.floor(us / F.lit(3_600_000_000))
+def _period(us: Column) -> Column:
+    return F.floor(us / F.lit(PERIOD_US))
 
 
 class LiveJoin:
@@ -49,23 +54,26 @@ class LiveJoin:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the records and add their pairs; a retry replaces what a failed try has stored."""
         us, reach = F.unix_micros("ts"), round(self.tolerance_seconds * 1_000_000)
-        hours = [row["hour"] for row in batch.select(
-            F.explode(F.sequence(_hour(us - reach), _hour(us + reach))).alias("hour")).distinct().collect()]
-        if not hours:
+        touched = batch.select(us.alias("us"), F.explode(F.sequence(_period(us - reach), _period(us + reach))).alias("period")) \
+            .groupBy("period").agg(F.min("us").alias("first"), F.max("us").alias("last")).collect()
+        if not touched:
             return
-        (batch.withColumn("hour", _hour(us)).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "hour")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id")
+        (batch.withColumn("period", _period(us)).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "period")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period", "batch_id")
          .parquet(self.path))
-        stored = self.read(batch.sparkSession, hours).where(F.col("batch_id") <= batch_id)
+        first, last = min(row["first"] for row in touched) - reach, max(row["last"] for row in touched) + reach
+        stored = self.read(batch.sparkSession, [row["period"] for row in touched]).where(
+            (F.col("batch_id") <= batch_id)
+            & F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
         is_new = F.col("batch_id") == batch_id
         found = self._matched(stored.where(is_new), stored).unionByName(self._matched(stored.where(~is_new), stored.where(is_new)))
         self.pairs.write_batch(found, batch_id)
 
-    def read(self, spark: SparkSession, hours: list[int]) -> DataFrame:
-        """Stored records of the given hours, with hour and batch_id."""
+    def read(self, spark: SparkSession, periods: list[int]) -> DataFrame:
+        """Stored records of the given periods, with period and batch_id."""
         folders = []
-        for hour in hours:
-            files, folder = hadoop_path(spark, f"{self.path}/hour={hour}")
+        for period in periods:
+            files, folder = hadoop_path(spark, f"{self.path}/period={period}")
             if files.exists(folder):
                 folders.append(folder.toString())
         return spark.read.schema(STORED).option("basePath", self.path).parquet(*folders)

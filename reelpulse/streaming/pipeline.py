@@ -17,8 +17,8 @@
 * **running views** and **running mean** are unbounded aggregates per title
   in update mode; each micro-batch merges its changes into a full snapshot of
   the title table (bounded by the catalog) and refreshes the boards from it.
-* **interval join** keeps records as files by event hour and matches each
-  micro-batch with the hours that it touches (``streaming.live_join``), so
+* **interval join** keeps records as files by event time and matches each
+  micro-batch with the time that it touches (``streaming.live_join``), so
   records may be late by any time and no join state is held.
 
 Every query has its own checkpoint under the job folder, so stopping and

@@ -97,6 +97,15 @@ def result_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark).select("_id", "start_only", "half", "full", "total")
 
 
+def restartable_streams(spark: SparkSession, tables_dir: str, files: int = 50) -> AudienceStreams:
+    """The job with decoded tables of several files, so that it can stop between them.
+
+    Small topics have a file per 1,000 records; larger ones have larger files, not more.
+    """
+    records = tables.view_records(spark, tables_dir).count()
+    return streams_for(spark, tables_dir, "audience_stream", rows_per_file=max(1000, records // files))
+
+
 def audience_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole streaming job, stopped with input still unread and resumed on the same checkpoints.
 
@@ -106,7 +115,7 @@ def audience_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     checksum after each run; those after the second are what a job that never
     stopped gives.
     """
-    job = streams_for(spark, tables_dir, "audience_stream", rows_per_file=1000)
+    job = restartable_streams(spark, tables_dir)
     job.run_until_caught_up(spark, ("views", "likes"))
     replace(job, decoded_files_per_trigger=2).run_one_batch(spark, ("windows", "titles"))
     results = {"window_stats": job.window_stats, "views_per_title": job.views_per_title}

@@ -3,6 +3,7 @@
 import glob
 
 from reelpulse.streaming import live_join
+from reelpulse.streaming.jobs import restartable_streams
 from reelpulse.streaming.pipeline import PAIRS
 from reelpulse.streaming.result_tables import Appended
 
@@ -16,3 +17,14 @@ def test_live_join_keeps_few_folders(spark, scratch):
     join.write_batch(hourly.where("seq % 4 = 3"), 1)  # each like here is exactly 30 seconds after an earlier view
     assert sorted(r.view_seq for r in pairs.read(spark).collect()) == list(range(0, 480, 2))
     assert len(glob.glob(f"{scratch}/matched/*=*")) == 40
+
+
+def test_decoded_files_grow_with_the_topic(spark, scratch):
+    # made-up views, enough for 200 files of 1,000 records
+    views = spark.range(200_000).selectExpr(
+        "'7' key", """'{"_id": 7, "title": "A", "view_category": "full"}' value""", "timestamp_seconds(id) ts", "0 partition", "id seq")
+    views.write.parquet(f"{scratch}/view_records.parquet")
+    job = restartable_streams(spark, scratch)
+    job.run_until_caught_up(spark, ("views",))
+    assert job.decoded_views_table.read(spark).count() == 200_000
+    assert 50 <= len(glob.glob(f"{job.path('decoded_views')}/batch_id=*/*.parquet")) <= 60

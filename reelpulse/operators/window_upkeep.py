@@ -35,9 +35,10 @@ def late_view_repairs(views: DataFrame) -> DataFrame:
 
     Columns: size_seconds, _id, window_start, window_end, title, start_only, half,
     full, total.  What the stream keeps and what it should keep are counted side by
-    side, in one aggregation.
+    side, in one aggregation.  Views that have their stream_time already keep it.
     """
-    sized = with_stream_time(views).select(
+    timed = views if "stream_time" in views.columns else with_stream_time(views)
+    sized = timed.select(
         "_id", "title", "view_category", "ts", "partition", "seq", "stream_time",
         F.explode(F.array(*map(F.lit, SIZES))).alias("size_seconds"))
     sized = sized.select("*", window_start(F.col("ts"), F.col("size_seconds")).alias("window_start"),

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from compare import diff, rows_of_spark
-from reelpulse.operators import engagement
+from reelpulse.operators import engagement, window_upkeep
 from reelpulse.plans import jobs, tables
 from reelpulse.streaming.result_tables import UpsertLog
 
@@ -56,3 +56,9 @@ def test_unrecovered_rejects_stay_in_quarantine(spark, data_root):
     left, = set(glob.glob(f"{work_dir(spark).removeprefix('file:')}/view_rejects_left/*")) - before
     assert recovered > 0
     assert spark.read.parquet(left).count() + recovered == jobs.view_rejects(spark, folder).count()
+
+
+def test_repairs_use_the_stream_time_that_views_have(spark):
+    view = spark.sql("SELECT 7L _id, 'A' title, 'full' view_category, timestamp_seconds(0) ts, 0 partition, 1L seq, "
+                     "timestamp_seconds(100) stream_time")
+    assert [r.size_seconds for r in window_upkeep.late_view_repairs(view).collect()] == [60]

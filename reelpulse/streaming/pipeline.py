@@ -11,9 +11,10 @@
   copies and stamps each view with its partition's stream time and its
   zero-grace lateness (``streaming.arrival``).  It appends whole micro-batches
   that never change, so every downstream read is exactly-once.
-* **window stats** drops late views and aggregates one-minute and
-  five-minute windows in one grouping keyed by size; update mode into an
-  upsert log in order of movie ids, which lookups read a small part of.
+* **window stats** drops late views and counts one-minute and five-minute
+  windows in one grouping keyed by size.  Each micro-batch writes what it adds to
+  them into a log in order of movie ids, which lookups read a small part of; no
+  state is held.
 * **running views** and **running mean** are unbounded aggregates per title
   in update mode; each micro-batch merges its changes into a full snapshot of
   the title table (bounded by the catalog) and refreshes the boards from it.
@@ -37,14 +38,14 @@ from pyspark.sql.streaming import StreamingQuery
 from reelpulse.functions.time_windows import window_start
 from reelpulse.operators import heavy_hitters, leaderboards, reports
 from reelpulse.functions.ids import parse_id_text
-from reelpulse.operators.engagement import arrival_order, counter_aggs, with_total
+from reelpulse.operators.engagement import counter_aggs, with_total
 from reelpulse.operators.ratings import mean_scores, score_sums
 from reelpulse.plans.tables import staged
 from reelpulse.sources import records as rec
 from reelpulse.sources import sinks, topics
 from reelpulse.streaming import arrival
 from reelpulse.streaming.live_join import LiveJoin, records_of
-from reelpulse.streaming.result_tables import Appended, Snapshot, UpsertLog
+from reelpulse.streaming.result_tables import Appended, CounterLog, Snapshot
 
 DECODED_VIEWS = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("ts", T.TimestampType()),
@@ -115,8 +116,8 @@ class AudienceStreams:
         return Appended(self.path("pairs"), PAIRS)
 
     @property
-    def window_table(self) -> UpsertLog:
-        return UpsertLog(self.path("window_stats"), WINDOW_KEYS)
+    def window_table(self) -> CounterLog:
+        return CounterLog(self.path("window_counts"), WINDOW_KEYS, ["start_only", "half", "full", "total"], "arrival")
 
     @property
     def views_table(self) -> Snapshot:
@@ -210,22 +211,30 @@ class AudienceStreams:
         return self._start(titles, "approx_views", foreach_batch=merge, mode="append")
 
     def start_window_stats(self, spark: SparkSession) -> StreamingQuery:
-        """One aggregation for both sizes: each on-time view counts once per size."""
-        views = self.decoded_views(spark)
-        sized = views.select(
-            "_id", "title", "view_category", "ts", "partition", "seq",
-            F.explode(F.array(*[F.struct(F.lit(s).alias("size"), F.col(f"late_{s // 60}m").alias("late"))
-                                for s in SIZES])).alias("s"))
-        on_time = sized.where(~F.col("s.late")).select(
-            "*", F.col("s.size").cast("int").alias("size_seconds"),
-            window_start(F.col("ts"), F.col("s.size")).alias("window_start"))
-        on_time = on_time.withColumn(
-            "window_end", F.timestamp_micros(F.unix_micros("window_start")
-                                             + F.col("size_seconds").cast("long") * 1_000_000))
-        stats = on_time.groupBy(*WINDOW_KEYS, "window_end").agg(
-            F.max_by("title", arrival_order()).alias("title"), *counter_aggs())
-        out = with_total(stats).select("size_seconds", *WINDOW_ROW)
-        return self._start(out, "window_stats", foreach_batch=self.window_table.write_batch)
+        """One aggregation for both sizes: each on-time view counts once per size.
+
+        Views are dealt out once, by movie and five minutes, which hold whole windows of
+        either size.
+        """
+        table = self.window_table
+
+        def add(views: DataFrame, batch_id: int) -> None:
+            dealt = views.withColumn("span", window_start(F.col("ts"), max(SIZES))).repartition("_id", "span")
+            sized = dealt.select("*", F.explode(F.array(*[
+                F.struct(F.lit(s).alias("size_seconds"), F.col(f"late_{s // 60}m").alias("late"),
+                         window_start(F.col("ts"), s).alias("window_start")) for s in SIZES])).alias("w"))
+            on_time = sized.where(~F.col("w.late")).select("*", "w.size_seconds", "w.window_start")
+            stats = on_time.groupBy(*WINDOW_KEYS, "span").agg(  # in the order of the table, so it is sorted once
+                F.max(F.struct("ts", "partition", "seq", "title")).alias("last"), *counter_aggs())
+            table.write_batch(with_total(stats).select(
+                *WINDOW_KEYS, F.timestamp_micros(F.unix_micros("window_start") + F.col("size_seconds").cast("long") * 1_000_000)
+                .alias("window_end"), "last.title", "start_only", "half", "full", "total",
+                F.struct("last.ts", "last.partition", "last.seq").alias("arrival")), batch_id)
+
+        views = self.decoded_views(spark).select(
+            "_id", "title", "view_category", "ts", "partition", "seq", *(f"late_{s // 60}m" for s in SIZES)) \
+            .where("not (late_1m and late_5m)")
+        return self._start(views, "window_counts", foreach_batch=add, mode="append")
 
     def _refresh_boards(self, kept: Snapshot, table: DataFrame, value: str, batch_id: int) -> None:
         boards = None

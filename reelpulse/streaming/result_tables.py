@@ -6,7 +6,7 @@ batch (after a failure or a restart) leaves exactly one copy.  A folder counts
 once its write is complete, which its ``_SUCCESS`` file tells; until then readers
 see the state before it.
 
-Three layouts:
+Four layouts:
 
 ``Appended``
     Each batch adds rows that never change, so that other streams can read them.
@@ -15,7 +15,10 @@ Three layouts:
 ``UpsertLog``
     Each batch writes only the rows it changed.  Readers take the latest row
     per key.  Every few batches the log is folded into one table, and what that
-    replaces is removed.  For key spaces that grow with the data, such as windows.
+    replaces is removed.  For key spaces that grow with the data.
+``CounterLog``
+    The same, but each batch writes only what it adds to the counters of its keys,
+    and readers add up.  The stream then keeps no state.  For windows.
 ``Snapshot``
     Each batch writes the whole current table: the previous snapshot merged
     with the changed rows.  Readers take the newest folder, and the last few are
@@ -131,13 +134,18 @@ class UpsertLog:
                 self.changes.remove_before(spark, folded[-1] + 1)
                 self.folded.remove_before(spark, folded[-1])
 
-    def _latest(self, spark: SparkSession, folded: list[int], changes: list[int]) -> DataFrame:
+    def _log(self, spark: SparkSession, folded: list[int], changes: list[int]) -> DataFrame:
+        """All rows that count, with batch_id and is_repair."""
         repairs = [n for n in self.repairs.finished(spark) if not folded or n >= folded[0]]
         log = None
         for table, ids in ((self.folded, folded), (self.changes, changes), (self.repairs, repairs)):
             if ids:
                 part = table.read(spark, ids).withColumn("is_repair", F.lit(table is self.repairs))
-                log = part if log is None else log.unionByName(part)
+                log = part if log is None else log.unionByName(part, allowMissingColumns=True)
+        return log
+
+    def _latest(self, spark: SparkSession, folded: list[int], changes: list[int]) -> DataFrame:
+        log = self._log(spark, folded, changes)
         values = [c for c in log.columns if c not in (*self.keys, "batch_id", "is_repair")]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.struct("batch_id", "is_repair")).alias("row"))
         return latest.select(*self.keys, *[F.col(f"row.{c}").alias(c) for c in values])
@@ -166,6 +174,34 @@ class UpsertLog:
             .write.mode("overwrite").parquet(out)
 
 
+class CounterLog(UpsertLog):
+    """What each micro-batch adds to the counters of its keys; their sums on read.
+
+    Other columns are those of the row with the greatest ``order``.  A batch has one row
+    per key.  A repair stands for all batches up to its own, and later ones add to it.
+    """
+
+    def __init__(self, path: str, keys: list[str], counters: list[str], order: str, fold_every: int = 20):
+        super().__init__(path, keys, fold_every)
+        self.counters = counters
+        self.order = order
+
+    def _latest(self, spark: SparkSession, folded: list[int], changes: list[int]) -> DataFrame:
+        log = self._log(spark, folded, changes)
+        repairs = self.repairs.finished(spark)
+        if not repairs and len(folded) + len(changes) == 1:
+            return log.drop("batch_id", "is_repair")
+        if repairs:
+            since = log.where("is_repair").groupBy(*self.keys).agg(F.max("batch_id").alias("since"))
+            log = log.join(since, self.keys, "left").where(
+                F.col("since").isNull() | (F.col("batch_id") > F.col("since"))
+                | (F.col("is_repair") & (F.col("batch_id") == F.col("since")))).drop("since")
+        values = [c for c in log.columns if c not in (*self.keys, *self.counters, "batch_id", "is_repair")]
+        last = F.max_by(F.struct(*values), F.struct(self.order, "batch_id")).alias("last")
+        summed = log.groupBy(*self.keys).agg(last, *(F.sum(name).alias(name) for name in self.counters))
+        return summed.select(*self.keys, *(F.col(f"last.{c}").alias(c) for c in values), *self.counters)
+
+
 class Snapshot:
     """The whole current table per micro-batch; the newest folder on read."""
 

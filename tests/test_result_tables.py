@@ -2,7 +2,7 @@
 
 import os
 
-from reelpulse.streaming.result_tables import Snapshot, UpsertLog
+from reelpulse.streaming.result_tables import CounterLog, Snapshot, UpsertLog
 
 
 def rows(table, spark):
@@ -46,3 +46,26 @@ def test_only_the_last_snapshots_stay(spark, scratch):
         table.write_batch(spark, batch(spark, {n: n}), n)
     assert rows(table, spark) == {n: n for n in range(6)}
     assert len(folders(table.batches.path)) == 3
+
+
+def test_counters_add_up_over_folds_retries_and_repairs(spark, scratch):
+    log, want = CounterLog(f"{scratch}/log", ["k"], ["n"], "at", fold_every=3), {}
+
+    def write(n):
+        rows = [(n % 4, f"t{n}", 1, n), (100 + n, f"t{n}", 2, n)]
+        log.write_batch(spark.createDataFrame(rows, "k long, title string, n long, at long"), n)
+        return rows
+
+    def found():
+        return {r.k: (r.title, r.n) for r in log.read(spark).collect()}
+
+    for n in range(8):
+        for k, title, more, _ in write(n):
+            want[k] = (title, want.get(k, ("", 0))[1] + more)
+        assert found() == want
+    write(7)  # a retried batch
+    assert found() == want
+    log.repair(spark.createDataFrame([(0, "late", 50)], "k long, title string, n long"))
+    assert found() == want | {0: ("late", 50)}
+    write(8)  # the stream goes on, on top of the repair
+    assert found() == want | {0: ("t8", 51), 108: ("t8", 2)}

@@ -3,7 +3,7 @@
 import glob
 
 from reelpulse.streaming import live_join
-from reelpulse.streaming.jobs import restartable_streams
+from reelpulse.streaming.jobs import restartable_streams, streams_for
 from reelpulse.streaming.pipeline import PAIRS
 from reelpulse.streaming.result_tables import Appended
 
@@ -28,3 +28,11 @@ def test_decoded_files_grow_with_the_topic(spark, scratch):
     job.run_until_caught_up(spark, ("views",))
     assert job.decoded_views_table.read(spark).count() == 200_000
     assert 50 <= len(glob.glob(f"{job.path('decoded_views')}/batch_id=*/*.parquet")) <= 60
+
+
+def test_window_counts_keep_no_state(spark, data_root):
+    job = streams_for(spark, f"{data_root}/odd", "windows")
+    job.run_until_caught_up(spark, ("views", "windows"))
+    assert job.window_stats(spark).count() > 0
+    assert glob.glob(f"{job.path('_checkpoints')}/window*/commits/0".removeprefix("file:"))
+    assert not glob.glob(f"{job.path('_checkpoints')}/window*/state/*".removeprefix("file:"))

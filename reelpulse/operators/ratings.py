@@ -7,11 +7,10 @@ yields three pairs, so the mean score per title weighs each like by the views
 it matched; it is not the plain mean of likes.
 
 Scale: matching on the key alone would compare every view of a popular movie
-with every like of it.  Event time is cut into buckets one tolerance wide and
-the bucket joins the key: each like is copied to its bucket and the two
-neighbours (pairs can differ by at most one bucket), each view sits in its
-own bucket, so every pair is found exactly once and a hot movie's rows spread
-over all its time buckets.  Adaptive execution splits a bucket that is still
+with every like of it.  Event time is cut into buckets four tolerances wide and
+the bucket joins the key: each like is copied to the one or two buckets that it
+can reach, each view sits in its own bucket, so every pair is found exactly once
+and a hot movie's rows spread over all its time buckets.  Adaptive execution splits a bucket that is still
 skewed.
 """
 
@@ -30,27 +29,31 @@ def _bucket(us, width_us: int):
 
 
 def views_likes_interval_join(views: DataFrame, likes: DataFrame,
-                              tolerance_seconds: float = 30) -> DataFrame:
-    """One row per (view, like) pair of equal key within the tolerance."""
+                              tolerance_seconds: float = 30, new: str | None = None) -> DataFrame:
+    """One row per (view, like) pair of equal key within the tolerance.
+
+    ``new`` names a flag that both tables have; then one of the two must be new.
+    """
     tol_us = int(round(tolerance_seconds * 1_000_000))
     if tol_us < 0:
         raise ValueError("tolerance must be non-negative")
-    width = max(tol_us, 1)
+    width = max(4 * tol_us, 1)
+    us = F.unix_micros("ts")
+    flag = F.lit(True) if new is None else F.col(new)
     v = views.where(F.col("key").isNotNull()).select(
         "key", F.col("partition").alias("view_partition"), F.col("seq").alias("view_seq"),
         "_id", "title", "view_category", F.col("ts").alias("view_ts"),
-        F.unix_micros("ts").alias("view_us"))
-    v = v.withColumn("bucket", _bucket(F.col("view_us"), width))
+        flag.alias("view_is_new"), _bucket(us, width).alias("bucket"))
     lk = likes.where(F.col("key").isNotNull()).select(
         F.col("key").alias("like_key"), F.col("partition").alias("like_partition"),
         F.col("seq").alias("like_seq"), "score", F.col("ts").alias("like_ts"),
-        F.unix_micros("ts").alias("like_us"))
-    home = _bucket(F.col("like_us"), width)
-    lk = lk.withColumn("like_bucket", F.explode(F.array(home - 1, home, home + 1)))
+        flag.alias("like_is_new"),
+        F.explode(F.sequence(_bucket(us - tol_us, width), _bucket(us + tol_us, width))).alias("like_bucket"))
     pairs = v.join(
         lk,
         (v["key"] == lk["like_key"]) & (v["bucket"] == lk["like_bucket"])
-        & (F.abs(v["view_us"] - lk["like_us"]) <= F.lit(tol_us)),
+        & (F.abs(F.unix_micros("view_ts") - F.unix_micros("like_ts")) <= F.lit(tol_us))
+        & (v["view_is_new"] | lk["like_is_new"]),
         "inner")
     return pairs.select(*PAIR_COLUMNS)
 

@@ -1,9 +1,9 @@
 """The view-like interval join over live topics, without state in memory.
 
 Records are kept as files by the quarter day of their event time.  A micro-batch adds
-its records, then reads only the time that its own records touch: new views meet all
-likes there, and new likes the earlier views.  So every pair comes out once, when
-its second record arrives, however late that is.
+its records, then joins only the time that its own records touch, and keeps the pairs
+with a new record.  So every pair comes out once, when its second record arrives,
+however late that is.
 
 Folders are made and moved one after the other, so a backlog of months must not touch
 too many; within a folder, files and their parts are passed over by their times.
@@ -65,9 +65,10 @@ class LiveJoin:
         stored = self.read(batch.sparkSession, [row["period"] for row in touched]).where(
             (F.col("batch_id") <= batch_id)
             & F.col("ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
-        is_new = F.col("batch_id") == batch_id
-        found = self._matched(stored.where(is_new), stored).unionByName(self._matched(stored.where(~is_new), stored.where(is_new)))
-        self.pairs.write_batch(found, batch_id)
+        stored = stored.withColumn("is_new", F.col("batch_id") == batch_id)
+        self.pairs.write_batch(views_likes_interval_join(
+            stored.where("is_view").drop("score"), stored.where("not is_view").drop("title", "view_category"),
+            self.tolerance_seconds, new="is_new"), batch_id)
 
     def read(self, spark: SparkSession, periods: list[int]) -> DataFrame:
         """Stored records of the given periods, with period and batch_id."""
@@ -77,8 +78,3 @@ class LiveJoin:
             if files.exists(folder):
                 folders.append(folder.toString())
         return spark.read.schema(STORED).option("basePath", self.path).parquet(*folders)
-
-    def _matched(self, with_views: DataFrame, with_likes: DataFrame) -> DataFrame:
-        return views_likes_interval_join(with_views.where("is_view").drop("score"),
-                                         with_likes.where("not is_view").drop("title", "view_category"),
-                                         self.tolerance_seconds)

@@ -36,3 +36,10 @@ def test_null_keys_never_match(spark):
     v = topics.views_source(records(spark, v_rows))
     lk = topics.likes_source(records(spark, l_rows))
     assert ratings.views_likes_interval_join(v, lk).count() == 0
+
+
+def test_pairs_of_two_old_records_are_left_out(spark):
+    v = topics.views_source(records(spark, view_rows([(1, 10, 5, "T", "full"), (2, 20, 5, "T", "full")])))
+    lk = topics.likes_source(records(spark, like_rows([(1, 15, 5, 2.0), (2, 25, 5, 2.0)])))
+    got = ratings.views_likes_interval_join(v.withColumn("is_new", v.seq == 2), lk.withColumn("is_new", lk.seq == 2), new="is_new")
+    assert sorted((r.view_seq, r.like_seq) for r in got.collect()) == [(1, 2), (2, 1), (2, 2)]

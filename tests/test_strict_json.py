@@ -94,6 +94,32 @@ def test_decoded_values_keep_text_exactly(spark):
     assert with_decoded_object(df, "v", LIKE_FIELDS).first()["score"] == 3.14159265
 
 
+def test_doubtful_payloads_are_judged_strictly(spark):
+    # made up for the test: payloads that a lenient reader takes for good ones, or the other way round
+    half = '"view_category":"half"'
+    views = ['{"_id":1,"_id":"2","title":"A",%s}', '{"_id":"2","_id":1,"title":"A",%s}', '{"_id":1,"_id":null,"title":"A",%s}',
+             '{"_id":1,"title":true,%s}', '{"_id":1,"title":"true",%s}', '{"_id":1,"title":"1917",%s}', '{"_id":1,"title":-7,%s}',
+             '{"_id":1,"title":{"a":1},%s}', '{"_id":1,"title":["a"],%s}', '{"_id":1,"title":"[A]",%s}', '{"_id":1,"title":"{A}",%s}',
+             '{"_id":1,"title":"A",%s}}', '{"_id":1,"title":"A",%s},{"x":1}', '{"_id":1,"title":"A",%s},',
+             '{"_id":1,"title":"A",%s}],"payloads":[{"_id":2,"title":"B","view_category":"full"}', '{"_id":1,"title":"A",%s,"x":01}']
+    views = [text % half for text in views]
+    likes = ['{"_id":1,"score":"NaN"}', '{"_id":1,"score":"Infinity"}', '{"_id":1,"score":0}', '{"_id":1,"score":0.1}']
+    for payloads, fields in ((views, VIEW_FIELDS), (likes, LIKE_FIELDS)):
+        df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, v string")
+        for row in with_decoded_object(df, "v", fields).collect():
+            assert row["reason"] == python_reason(row["v"], fields), row["v"]
+            if row["reason"] is None:
+                assert {name: row[name] for name in fields} == {name: json.loads(row["v"])[name] for name in fields}
+
+
+def test_good_payloads_need_no_variant(spark):
+    df = spark.createDataFrame([(VIEW_PAYLOADS[0],), (VIEW_PAYLOADS[4],)], "v string")
+    decoded = with_decoded_object(df, "v", VIEW_FIELDS)
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1 and plan.count("parseJson") == 1
+    assert [(r["_id"], r["reason"]) for r in decoded.collect()] == [(1, None), (None, "malformed")]
+
+
 def test_catalog_rules(spark):
     lines = ['{"id":1,"original_title":"  Spaced  ","adult":false,"video":false}',
              '{"id":"2","original_title":"X","adult":false}', '{"id":3,"adult":null,"original_title":"Y"}',
